@@ -158,14 +158,17 @@ def body_rows(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     candidates = lines.where(F.col("line_number") >= layout.first_body_line).select(
         "path", "line_number", text.alias("text")
     )
-    joined = candidates.join(files, "path").where(
-        (F.col("line_number") < F.col("last_line")) & (F.col("text") != F.lit(""))
-    )
+    in_body = F.col("line_number") < F.col("last_line")
+    joined = candidates.join(files, "path").where(in_body & (F.col("text") != F.lit("")))
+    # The cells depend on the file's last line as well as on the text, so a
+    # filter on a parsed cell can never be pushed below this join, where it
+    # would see (and fail on) the footer line.
+    cells = F.when(in_body, null_markers(split_cells(F.col("text")), layout.null_markers))
     return joined.select(
         F.lit(layout.dataset).alias("dataset"),
         "path",
         "line_number",
-        null_markers(split_cells(F.col("text")), layout.null_markers).alias("cells"),
+        cells.alias("cells"),
         "header_cells",
         "file_modified",
     )
