@@ -115,9 +115,22 @@ def enrollment_primary(primary: DataFrame, codes: DataFrame) -> DataFrame:
     its own output row: two codes with one name give two rows with one key,
     and unknown or null codes contribute nothing.
     """
-    per_code = primary.where(F.col("gemeentenummer").isNotNull()).groupBy(
+    return name_code_totals(primary_code_totals(primary), codes)
+
+
+def primary_code_totals(primary: DataFrame) -> DataFrame:
+    """Primary pupils per (year, municipality_code) as ``primary_total``; null codes dropped.
+
+    Works on a static table and on a stream alike (a streaming aggregation
+    keeps one state row per year and code).
+    """
+    return primary.where(F.col("gemeentenummer").isNotNull()).groupBy(
         F.col("peiljaar").alias("year"), F.col("gemeentenummer").alias("municipality_code")
     ).agg(F.sum(primary_pupils(F.col("aantal_leerlingen"))).alias("primary_total"))
+
+
+def name_code_totals(per_code: DataFrame, codes: DataFrame) -> DataFrame:
+    """Attach names to per-code totals: one output row per matching lookup row."""
     return per_code.join(municipality_lookup(codes), "municipality_code", "inner").select(
         "year", "municipality", "primary_total"
     )

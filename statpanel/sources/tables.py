@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -46,7 +46,7 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, hpath = _fs(spark, root)
+    fs, hpath = filesystem(spark, root)
     if not fs.exists(hpath):
         return []
     found = []
@@ -91,3 +91,30 @@ def merge_keyed(
     target = f"{root}/v={(versions[-1] + 1) if versions else 1}"
     winners.select(*combined.columns).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def key_match(left: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi (``how='left_semi'``) or anti join on ``keys`` where null keys match each other."""
+    renamed = keys_df.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how)
+
+
+def replace_keys(
+    spark: SparkSession,
+    root: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    affected: DataFrame,
+) -> DataFrame:
+    """Write a new version of the table at ``root`` in which every row whose key is in
+    ``affected`` is replaced by ``rows`` (keys may repeat); other rows are kept as they are."""
+    current = read_keyed(spark, root)
+    kept = rows if current is None else key_match(current, affected, keys, "left_anti").unionByName(rows)
+    versions = _versions(spark, root)
+    target = f"{root}/v={(versions[-1] + 1) if versions else 1}"
+    kept.select(*rows.columns).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
