@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 PRAKTIJK_LABELS = ("Praktijkonderwijs alle vj",)
 HAVO_VWO_LABELS = ("Brugjaar 1-2", "HAVO/VWO lj 3")
 
-_RULE_UPPER = r"(?U)^(\w{4}) ([A-Z]{2})"
+# Rule 3 captures the word, or (split) the word, its space and the two capitals;
+# rule 4 captures the word. A failed match extracts '', never a real track.
+_RULE_UPPER = r"(?U)^(\w{4}) [A-Z]{2}"
+_RULE_UPPER_SPLIT = r"(?U)^(\w{4} [A-Z]{2})"
 _RULE_LOWER = r"(?U)^(\w{3,4}) [a-z]{2}"
 
 # The five tracks the panel reports as columns, with their column names.
@@ -45,16 +48,17 @@ VMBO_PATHS = {
 
 
 def classify_track(label: Column, split_vmbo: bool = False) -> Column:
-    """Track name of a label, or null when no rule matches (or the label is null)."""
-    if split_vmbo:
-        upper = F.concat_ws(" ", F.regexp_extract(label, _RULE_UPPER, 1), F.regexp_extract(label, _RULE_UPPER, 2))
-    else:
-        upper = F.regexp_extract(label, _RULE_UPPER, 1)
+    """Track name of a label, or null when no rule matches (or the label is null).
+
+    Each regex rule is one ``regexp_extract``: an empty extract means no match.
+    """
+    upper = F.regexp_extract(label, _RULE_UPPER_SPLIT if split_vmbo else _RULE_UPPER, 1)
+    lower = F.regexp_extract(label, _RULE_LOWER, 1)
     return (
         F.when(label.isin(*PRAKTIJK_LABELS), F.lit("PRAKTIJK"))
         .when(label.isin(*HAVO_VWO_LABELS), F.lit("HAVO/VWO"))
-        .when(label.rlike(_RULE_UPPER), upper)
-        .when(label.rlike(_RULE_LOWER), F.regexp_extract(label, _RULE_LOWER, 1))
+        .when(upper != F.lit(""), upper)
+        .when(lower != F.lit(""), lower)
     )
 
 

@@ -180,23 +180,39 @@ def primary_repeated_rows(primary: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- secondary
 
 
-def secondary_classified(secondary: DataFrame, split_vmbo: bool = False) -> DataFrame:
-    """Secondary rows with a grade, a place and a track: year, municipality, grade, track, pupils."""
+def secondary_classified(secondary: DataFrame, split_vmbo: bool = False, pre_aggregate: bool = True) -> DataFrame:
+    """Secondary rows with a grade, a place and a track: year, municipality, grade, track, pupils.
+
+    With ``pre_aggregate`` (the default) pupils are first summed per (year,
+    place, grade, label). That aggregation is combined map-side, so the
+    shuffle and the label rules only see one row per distinct combination,
+    however many fact rows (or however skewed a place) there are. Streams
+    pass ``pre_aggregate=False`` because a streaming query allows one
+    aggregation.
+    """
+    # Null tests on the raw columns reach the Parquet scan; a municipality
+    # derived from a non-null place is never null.
+    present = secondary.where(F.col("leerjaar").isNotNull() & F.col("plaatsnaam_vestiging").isNotNull())
+    pupils = F.coalesce(F.col("aantal_leerlingen"), F.lit(0))
+    if pre_aggregate:
+        present = present.groupBy(
+            "schooljaar", "plaatsnaam_vestiging", "leerjaar", "onderwijstype_vo_en_leer_of_verblijfsjaar"
+        ).agg(F.sum(pupils).alias("aantal_leerlingen"))
     label = F.col("onderwijstype_vo_en_leer_of_verblijfsjaar")
     track = classify_subtrack(label) if split_vmbo else classify_track(label)
-    rows = secondary.select(
+    rows = present.select(
         F.col("schooljaar").alias("year"),
         municipality_from_place(F.col("plaatsnaam_vestiging")).alias("municipality"),
         F.col("leerjaar").alias("grade"),
         track.alias("track"),
-        F.coalesce(F.col("aantal_leerlingen"), F.lit(0)).alias("pupils"),
+        pupils.alias("pupils"),
     )
-    return rows.where(F.col("grade").isNotNull() & F.col("municipality").isNotNull() & F.col("track").isNotNull())
+    return rows.where(F.col("track").isNotNull())
 
 
-def enrollment_secondary(secondary: DataFrame) -> DataFrame:
+def enrollment_secondary(secondary: DataFrame, pre_aggregate: bool = True) -> DataFrame:
     """Secondary pupils per year and municipality, one column per main track plus other_tracks."""
-    rows = secondary_classified(secondary)
+    rows = secondary_classified(secondary, pre_aggregate=pre_aggregate)
     return pivot_sum(rows, PANEL_KEYS, "track", "pupils", MAIN_TRACKS, other="other_tracks")
 
 

@@ -69,7 +69,7 @@ def streaming_secondary_enrollment(
     keys = ("year", "municipality")
     stream = table_stream(spark, folder, "secondary_enrollment", max_files_per_trigger)
     run_until_caught_up(
-        E.enrollment_secondary(stream),
+        E.enrollment_secondary(stream, pre_aggregate=False),
         f"{root}/checkpoint",
         _upsert(spark, f"{root}/totals", keys),
         output_mode="update",
