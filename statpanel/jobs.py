@@ -436,6 +436,15 @@ def enrollment_panel(spark: SparkSession, folder: str) -> DataFrame:
     return _enrollment_panel(spark, folder)
 
 
+def enrollment_panel_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrollment panel with VMBO split into its learning paths."""
+    return E.enrollment_panel_split(
+        E.regional_counts(_regional(spark, folder)),
+        E.enrollment_primary(_primary(spark, folder), _codes(spark, folder)),
+        E.enrollment_secondary_split(_secondary(spark, folder)),
+    )
+
+
 def enrollment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total enrollment per year and municipality, rows without a total dropped."""
     return E.enrollment_totals(_enrollment_panel(spark, folder))

@@ -443,6 +443,38 @@ def enrollment_panel(regional: DataFrame, primary_totals: DataFrame, secondary_w
     )
 
 
+def enrollment_panel_split(regional: DataFrame, primary_totals: DataFrame, secondary_split: DataFrame) -> DataFrame:
+    """As :func:`enrollment_panel` with VMBO split into its learning paths.
+
+    ``secondary_split`` is :func:`enrollment_secondary_split`. ``total`` adds
+    every measure once (``vmbo_all`` is their sum, so it is left out), and
+    ``secondary_total`` uses ``vmbo_all``, so splitting never changes a total.
+    """
+    joined = join_full_outer(join_full_outer(regional, primary_totals, PANEL_KEYS), secondary_split, PANEL_KEYS)
+    paths = tuple(VMBO_PATHS.values())
+    measures = ("primary_total", "mbo1", "mbo2", "hbo", "wo", "praktijk", "havo_vwo", "vmbo", *paths, "havo", "vwo")
+    return joined.select(
+        "year",
+        "municipality",
+        row_sum_min_count(*measures, "other_tracks").alias("total"),
+        row_sum_strict("praktijk", "vmbo_all", "havo", "vwo", "havo_vwo").alias("secondary_total"),
+        "primary_total",
+        "mbo1",
+        "mbo2",
+        row_sum_strict("mbo1", "mbo2").alias("mbo_total"),
+        "hbo",
+        "wo",
+        "havo",
+        "havo_vwo",
+        "praktijk",
+        "vmbo",
+        *paths,
+        "vmbo_all",
+        "vwo",
+        "other_tracks",
+    )
+
+
 def enrollment_totals(panel: DataFrame) -> DataFrame:
     """Only year, municipality and total, for panel rows with a total."""
     return panel.where(F.col("total").isNotNull()).select("year", "municipality", "total")

@@ -55,7 +55,13 @@ FROM primary_enrollment
 GROUP BY peiljaar, leeftijd
 """
 
-SECONDARY_CLASSIFIED = f"""secondary_named AS (
+
+def _classified(split: bool) -> str:
+    upper = r"^({w}{{4}} [A-Z]{{2}})" if split else r"^({w}{{4}}) [A-Z]{{2}}"
+    return upper.format(w=_WORD)
+
+
+SECONDARY_CLASSIFIED_TEMPLATE = """secondary_named AS (
     SELECT schooljaar, leerjaar, aantal_leerlingen,
            onderwijstype_vo_en_leer_of_verblijfsjaar AS label,
            upper(substr(plaatsnaam_vestiging, 1, 1)) || lower(substr(plaatsnaam_vestiging, 2)) AS place
@@ -66,16 +72,18 @@ SECONDARY_CLASSIFIED = f"""secondary_named AS (
            CASE
                WHEN label = 'Praktijkonderwijs alle vj' THEN 'PRAKTIJK'
                WHEN label IN ('Brugjaar 1-2', 'HAVO/VWO lj 3') THEN 'HAVO/VWO'
-               WHEN regexp_matches(label, '^({_WORD}{{4}}) ([A-Z]{{2}})')
-                   THEN regexp_extract(label, '^({_WORD}{{4}}) ([A-Z]{{2}})', 1)
-               WHEN regexp_matches(label, '^({_WORD}{{3,4}}) [a-z]{{2}}')
-                   THEN regexp_extract(label, '^({_WORD}{{3,4}}) [a-z]{{2}}', 1)
+               WHEN regexp_matches(label, '{upper}') THEN regexp_extract(label, '{upper}', 1)
+               WHEN regexp_matches(label, '{lower}') THEN regexp_extract(label, '{lower}', 1)
            END AS track,
            coalesce(aantal_leerlingen, 0) AS pupils
     FROM secondary_named
     WHERE leerjaar IS NOT NULL AND place IS NOT NULL
 )"""
 
+_LOWER = r"^({w}{{3,4}}) [a-z]{{2}}".format(w=_WORD)
+SECONDARY_CLASSIFIED = SECONDARY_CLASSIFIED_TEMPLATE.format(upper=_classified(False), lower=_LOWER)
+SECONDARY_CLASSIFIED_SPLIT = SECONDARY_CLASSIFIED_TEMPLATE.format(upper=_classified(True), lower=_LOWER)
+
 SECONDARY_WIDE = f"""{SECONDARY_CLASSIFIED}, secondary_wide AS (
     SELECT year, municipality,
            CAST(sum(CASE WHEN track = 'PRAKTIJK' THEN pupils ELSE 0 END) AS BIGINT) AS praktijk,
@@ -146,3 +154,62 @@ ENROLLMENT_TOTALS_SQL = f"""
 WITH {ENROLLMENT_PANEL}
 SELECT year, municipality, total FROM enrollment_panel WHERE total IS NOT NULL
 """
+
+_SPLIT_TRACKS = {
+    "praktijk": "PRAKTIJK",
+    "havo_vwo": "HAVO/VWO",
+    "vmbo": "VMBO",
+    "vmbo_bl": "VMBO BL",
+    "vmbo_kl": "VMBO KL",
+    "vmbo_gl": "VMBO GL",
+    "vmbo_tl": "VMBO TL",
+    "havo": "HAVO",
+    "vwo": "VWO",
+}
+
+_SPLIT_SUMS = ",\n           ".join(
+    f"CAST(sum(CASE WHEN track = '{t}' THEN pupils ELSE 0 END) AS BIGINT) AS {c}" for c, t in _SPLIT_TRACKS.items()
+)
+_SPLIT_LISTED = ", ".join(f"'{t}'" for t in _SPLIT_TRACKS.values())
+
+SECONDARY_SPLIT_WIDE = f"""{SECONDARY_CLASSIFIED_SPLIT}, secondary_split_sums AS (
+    SELECT year, municipality,
+           {_SPLIT_SUMS},
+           CAST(sum(CASE WHEN track NOT IN ({_SPLIT_LISTED}) THEN pupils ELSE 0 END) AS BIGINT) AS other_tracks
+    FROM secondary_classified
+    WHERE track IS NOT NULL
+    GROUP BY year, municipality
+), secondary_split AS (
+    SELECT year, municipality, praktijk, havo_vwo, vmbo, vmbo_bl, vmbo_kl, vmbo_gl, vmbo_tl,
+           CAST(vmbo + vmbo_bl + vmbo_kl + vmbo_gl + vmbo_tl AS BIGINT) AS vmbo_all, havo, vwo, other_tracks
+    FROM secondary_split_sums
+)"""
+
+ENROLLMENT_SECONDARY_SPLIT_SQL = f"""
+WITH {SECONDARY_SPLIT_WIDE}
+SELECT * FROM secondary_split
+"""
+
+ENROLLMENT_PANEL_SPLIT_SQL = f"""
+WITH regional AS ({REGIONAL_COUNTS_SQL}), {PRIMARY_NAMED}, {SECONDARY_SPLIT_WIDE},
+regional_primary AS (
+    SELECT coalesce(r.year, p.year) AS year, coalesce(r.municipality, p.municipality) AS municipality,
+           r.mbo1, r.mbo2, r.hbo, r.wo, p.primary_total
+    FROM regional r FULL OUTER JOIN primary_named p ON {_KEY_MATCH.format(a="r", b="p")}
+), joined AS (
+    SELECT coalesce(rp.year, s.year) AS year, coalesce(rp.municipality, s.municipality) AS municipality,
+           rp.mbo1, rp.mbo2, rp.hbo, rp.wo, rp.primary_total, s.* EXCLUDE (year, municipality)
+    FROM regional_primary rp FULL OUTER JOIN secondary_split s ON {_KEY_MATCH.format(a="rp", b="s")}
+)
+SELECT year, municipality,
+       CAST(CASE WHEN coalesce(primary_total, mbo1, mbo2, hbo, wo, praktijk, havo_vwo, vmbo, vmbo_bl, vmbo_kl,
+                               vmbo_gl, vmbo_tl, havo, vwo, other_tracks) IS NOT NULL
+            THEN coalesce(primary_total, 0) + coalesce(mbo1, 0) + coalesce(mbo2, 0) + coalesce(hbo, 0)
+                 + coalesce(wo, 0) + coalesce(praktijk, 0) + coalesce(havo_vwo, 0) + coalesce(vmbo, 0)
+                 + coalesce(vmbo_bl, 0) + coalesce(vmbo_kl, 0) + coalesce(vmbo_gl, 0) + coalesce(vmbo_tl, 0)
+                 + coalesce(havo, 0) + coalesce(vwo, 0) + coalesce(other_tracks, 0) END AS BIGINT) AS total,
+       CAST(praktijk + vmbo_all + havo + vwo + havo_vwo AS BIGINT) AS secondary_total,
+       primary_total, mbo1, mbo2, CAST(mbo1 + mbo2 AS BIGINT) AS mbo_total, hbo, wo,
+       havo, havo_vwo, praktijk, vmbo, vmbo_bl, vmbo_kl, vmbo_gl, vmbo_tl, vmbo_all, vwo, other_tracks
+FROM joined
+"""

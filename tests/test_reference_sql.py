@@ -43,6 +43,8 @@ CASES = {
     ),
     "enrollment_panel": (jobs.enrollment_panel, ES.ENROLLMENT_PANEL_SQL, None),
     "enrollment_totals": (jobs.enrollment_totals, ES.ENROLLMENT_TOTALS_SQL, None),
+    "enrollment_secondary_split": (jobs.enrollment_secondary_split, ES.ENROLLMENT_SECONDARY_SPLIT_SQL, None),
+    "enrollment_panel_split": (jobs.enrollment_panel_split, ES.ENROLLMENT_PANEL_SPLIT_SQL, None),
     "merged_panel": (jobs.merged_panel, PS.MERGED_PANEL_SQL, None),
     "merged_panel_complete": (jobs.merged_panel_complete, PS.MERGED_PANEL_COMPLETE_SQL, None),
     "complete_municipalities": (jobs.complete_municipalities, PS.COMPLETE_MUNICIPALITIES_SQL, None),
