@@ -94,11 +94,18 @@ def report_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Body cells the strict parse rejects, written to a quarantine table."""
+    """Body cells the strict parse rejects, written to a quarantine table.
+
+    The lines without errors are written next to it as clean line tables, so
+    a load can go ahead on everything that parses.
+    """
     lines = _report_lines(spark, folder)
-    errors = FL.parse_errors(lines)
-    target = job_folder(spark, "report_parse_errors", folder) + "/quarantine"
-    return write_table(spark, errors, target)
+    root = job_folder(spark, "report_parse_errors", folder)
+    quarantine = write_table(spark, FL.parse_errors(lines), root + "/quarantine")
+    # The loadable part: every line of each dataset except the body lines with an error.
+    for name, df in lines.items():
+        write_table(spark, FL.rows_without_errors(df, name, quarantine), f"{root}/clean/{name}_report_lines")
+    return quarantine
 
 
 def dataset_file_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
@@ -539,6 +546,11 @@ def report_enrollment_levels(spark: SparkSession, folder: str) -> DataFrame:
     return R.report_enrollment_levels(_enrollment_panel(spark, folder), DEFAULT_CITIES)
 
 
+def report_enrollment_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Total enrollment as a year by chosen municipality matrix."""
+    return R.report_enrollment_matrix(_enrollment_panel(spark, folder), DEFAULT_CITIES)
+
+
 def report_municipal_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Enrollment levels beside spending and poverty for the chosen municipalities."""
     return R.report_municipal_profile(_merged_panel(spark, folder), DEFAULT_CITIES)
