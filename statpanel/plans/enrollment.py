@@ -344,7 +344,14 @@ def school_location_counts(primary: DataFrame, secondary: DataFrame) -> DataFram
 
 
 def school_openings_closings(primary: DataFrame, secondary: DataFrame) -> DataFrame:
-    """Per sector and year: active locations, first appearances and last sightings."""
+    """Per sector and year: active locations, first appearances and last sightings.
+
+    One aggregation per (sector, location) yields its first year, last year
+    and set of years (at most one entry per year, so bounded); exploding the
+    set and counting per (sector, year) gives all three figures from a single
+    scan of each input. The sector's first year opens nothing and its last
+    year closes nothing.
+    """
     prim = primary.select(
         F.lit("primary").alias("sector"),
         F.concat_ws("\x1f", "brin_nummer", "vestigingsnummer").alias("location"),
@@ -353,20 +360,28 @@ def school_openings_closings(primary: DataFrame, secondary: DataFrame) -> DataFr
     sec = secondary.select(
         F.lit("secondary").alias("sector"), F.col("brinvestigingsnummer").alias("location"), F.col("schooljaar").alias("year")
     )
-    # One row per (sector, location, year) first: later steps see a bounded table.
-    seen = prim.unionByName(sec).where(F.col("year").isNotNull()).distinct()
-    spans = seen.groupBy("sector", "location").agg(F.min("year").alias("first"), F.max("year").alias("last"))
-    bounds = seen.groupBy("sector").agg(F.min("year").alias("sector_first"), F.max("year").alias("sector_last"))
-    active = seen.groupBy("sector", "year").agg(F.count("*").alias("active"))
-    opened = spans.groupBy("sector", F.col("first").alias("year")).agg(F.count("*").alias("opened"))
-    closed = spans.groupBy("sector", F.col("last").alias("year")).agg(F.count("*").alias("closed"))
-    out = active.join(opened, ["sector", "year"], "left").join(closed, ["sector", "year"], "left").join(bounds, "sector")
-    return out.select(
+    spans = (
+        prim.unionByName(sec)
+        .where(F.col("year").isNotNull())
+        .groupBy("sector", "location")
+        .agg(F.min("year").alias("first"), F.max("year").alias("last"), F.collect_set("year").alias("years"))
+    )
+    per_year = (
+        spans.select("sector", "first", "last", F.explode("years").alias("year"))
+        .groupBy("sector", "year")
+        .agg(
+            F.count("*").alias("active"),
+            F.sum(F.when(F.col("year") == F.col("first"), 1).otherwise(0)).alias("opened"),
+            F.sum(F.when(F.col("year") == F.col("last"), 1).otherwise(0)).alias("closed"),
+        )
+    )
+    sector = Window.partitionBy("sector")
+    return per_year.select(
         "sector",
         "year",
         "active",
-        F.when(F.col("year") == F.col("sector_first"), F.lit(0)).otherwise(F.coalesce("opened", F.lit(0))).cast("bigint").alias("opened"),
-        F.when(F.col("year") == F.col("sector_last"), F.lit(0)).otherwise(F.coalesce("closed", F.lit(0))).cast("bigint").alias("closed"),
+        F.when(F.col("year") == F.min("year").over(sector), F.lit(0)).otherwise(F.col("opened")).cast("bigint").alias("opened"),
+        F.when(F.col("year") == F.max("year").over(sector), F.lit(0)).otherwise(F.col("closed")).cast("bigint").alias("closed"),
     )
 
 

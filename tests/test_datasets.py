@@ -172,3 +172,20 @@ def test_complete_means_every_measure_in_one_row(spark):
     complete = P.merged_panel_complete(panel)
     assert [(r.year, r.municipality) for r in complete.collect()] == [(2020, "A")]
     assert [tuple(r) for r in P.complete_municipalities(complete).collect()] == [("A", 1, 2020, 2020)]
+
+
+def test_openings_and_closings(spark):
+    primary = spark.createDataFrame(
+        [
+            (2019, "A", "00", "s", 1, "X", "bo", 5, 1),
+            (2020, "A", "00", "s", 1, "X", "bo", 5, 1),
+            (2020, "A", "00", "s", 1, "X", "bo", 6, 1),  # two rows of one location in one year
+            (2021, "A", "00", "s", 1, "X", "bo", 5, 1),
+            (2020, "B", "00", "s", 1, "X", "bo", 5, 1),
+            (2021, "C", "00", "s", 1, "X", "bo", 5, 1),
+        ],
+        PRIMARY,
+    )
+    secondary = secondary_rows(spark, [])
+    got = sorted(tuple(r) for r in E.school_openings_closings(primary, secondary).collect())
+    assert got == [("primary", 2019, 1, 0, 0), ("primary", 2020, 2, 1, 1), ("primary", 2021, 2, 1, 0)]
