@@ -518,7 +518,7 @@ def panel_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_years(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted years per source and for the panel."""
-    return P.panel_years(_source_names(spark, folder), _merged_panel(spark, folder))
+    return P.panel_years(_source_names(spark, folder))
 
 
 def panel_year_over_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,14 @@ def connected_components(edges: DataFrame, node: str, attribute: str) -> DataFra
     Returns (node, component).
     """
     checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(node).alias("node"), F.col(attribute).alias("attr")).where(F.col("node").isNotNull()).distinct()
+    # The edge list is read in every round: write it once (reliable checkpoint),
+    # so rounds read the small distinct pairs instead of rescanning the input.
+    pairs = (
+        edges.select(F.col(node).alias("node"), F.col(attribute).alias("attr"))
+        .where(F.col("node").isNotNull())
+        .distinct()
+        .checkpoint()
+    )
     links = pairs.where(F.col("attr").isNotNull())
     labels = pairs.select("node").distinct().withColumn("component", F.col("node"))
     for round_no in range(1, MAX_ROUNDS + 1):

@@ -169,9 +169,15 @@ def panel_gaps(names: DataFrame) -> DataFrame:
     )
 
 
-def panel_years(names: DataFrame, panel: DataFrame) -> DataFrame:
-    """Ascending distinct years per source and for the panel itself."""
-    rows = names.select("source", "year").unionByName(panel.select(F.lit("panel").alias("source"), "year"))
+def panel_years(names: DataFrame) -> DataFrame:
+    """Ascending distinct years per source and for the panel itself.
+
+    The panel aligns its inputs with full outer joins, so its keys are exactly
+    the union of theirs; its years are the years of all sources together and
+    need no second computation of the panel.
+    """
+    per_source = names.select("source", "year")
+    rows = per_source.unionByName(per_source.select(F.lit("panel").alias("source"), "year"))
     distinct_years = rows.where(F.col("year").isNotNull()).distinct()
     return distinct_years.groupBy("source").agg(
         F.array_sort(F.collect_list("year")).alias("years"),
