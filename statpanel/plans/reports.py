@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.operators.joins import join_semi_entities
+from statpanel.operators.keys import filter_not_equal, first_appearance_ordinal
 from statpanel.operators.reshape import unpivot_measures
 from statpanel.plans.spending import SUBTOTAL_TASK
 
@@ -82,16 +83,12 @@ def report_task_breakdown(budget_rows: DataFrame, cities: Sequence[str] = DEFAUL
     ``year + 0.25 * ordinal`` and the group centre at
     ``year + 0.25 * (tasks - 1) / 2``.
     """
-    rows = join_semi_entities(budget_rows, "municipality", cities).where(
-        ~F.col("task").eqNullSafe(F.lit(SUBTOTAL_TASK))
-    )
-    firsts = rows.groupBy("municipality", "task").agg(F.min("year").alias("first_year"))
-    order = Window.partitionBy("municipality").orderBy(F.col("first_year"), F.col("task").asc_nulls_last())
-    ordinals = firsts.select(
+    rows = filter_not_equal(join_semi_entities(budget_rows, "municipality", cities), "task", SUBTOTAL_TASK)
+    ordinals = first_appearance_ordinal(rows, "municipality", "task").select(
         F.col("municipality").alias("o_municipality"),
         F.col("task").alias("o_task"),
-        (F.row_number().over(order) - 1).cast("int").alias("ordinal"),
-        F.count("*").over(Window.partitionBy("municipality")).alias("tasks"),
+        "ordinal",
+        F.col("categories").alias("tasks"),
     )
     joined = rows.join(
         ordinals,
