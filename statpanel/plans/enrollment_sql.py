@@ -69,6 +69,7 @@ SECONDARY_CLASSIFIED_TEMPLATE = """secondary_named AS (
 ), secondary_classified AS (
     SELECT CAST(schooljaar AS INTEGER) AS year,
            CASE WHEN place = 'Utrecht' THEN 'Utrecht (gemeente)' ELSE place END AS municipality,
+           CAST(leerjaar AS INTEGER) AS grade,
            CASE
                WHEN label = 'Praktijkonderwijs alle vj' THEN 'PRAKTIJK'
                WHEN label IN ('Brugjaar 1-2', 'HAVO/VWO lj 3') THEN 'HAVO/VWO'
@@ -213,3 +214,165 @@ SELECT year, municipality,
        havo, havo_vwo, praktijk, vmbo, vmbo_bl, vmbo_kl, vmbo_gl, vmbo_tl, vmbo_all, vwo, other_tracks
 FROM joined
 """
+
+TRACK_SHARES_SQL = f"""
+WITH {SECONDARY_WIDE}, based AS (
+    SELECT *, praktijk + havo_vwo + vmbo + havo + vwo AS base FROM secondary_wide
+)
+SELECT year, municipality,
+       CASE WHEN base <> 0 THEN praktijk / base END AS praktijk_share,
+       CASE WHEN base <> 0 THEN havo_vwo / base END AS havo_vwo_share,
+       CASE WHEN base <> 0 THEN vmbo / base END AS vmbo_share,
+       CASE WHEN base <> 0 THEN havo / base END AS havo_share,
+       CASE WHEN base <> 0 THEN vwo / base END AS vwo_share
+FROM based
+"""
+
+_MAIN_TRACKS = {"praktijk": "PRAKTIJK", "havo_vwo": "HAVO/VWO", "vmbo": "VMBO", "havo": "HAVO", "vwo": "VWO"}
+_MAIN_SUMS = ",\n       ".join(
+    f"CAST(sum(CASE WHEN track = '{t}' THEN pupils ELSE 0 END) AS BIGINT) AS {c}" for c, t in _MAIN_TRACKS.items()
+)
+
+ENROLLMENT_SECONDARY_BY_GRADE_SQL = f"""
+WITH {SECONDARY_CLASSIFIED}
+SELECT year, municipality, grade,
+       {_MAIN_SUMS},
+       CAST(sum(CASE WHEN track NOT IN ('PRAKTIJK', 'HAVO/VWO', 'VMBO', 'HAVO', 'VWO') THEN pupils ELSE 0 END)
+            AS BIGINT) AS other_tracks
+FROM secondary_classified
+WHERE track IS NOT NULL
+GROUP BY year, municipality, grade
+"""
+
+BOARD_ENROLLMENT_SQL = """
+WITH boards AS (
+    SELECT CAST(schooljaar AS INTEGER) AS year, bevoegd_gezag AS board, min(naam_bevoegd_gezag) AS board_name,
+           count(DISTINCT brinvestigingsnummer) AS locations,
+           CAST(coalesce(sum(aantal_leerlingen), 0) AS BIGINT) AS pupils
+    FROM secondary_enrollment
+    GROUP BY schooljaar, bevoegd_gezag
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY pupils DESC, board ASC NULLS FIRST) AS INTEGER) AS rank
+FROM boards
+"""
+
+SCHOOL_LOCATION_COUNTS_SQL = """
+SELECT 'primary' AS sector, CAST(peiljaar AS INTEGER) AS year, CAST(gemeentenummer AS VARCHAR) AS area,
+       count(DISTINCT (brin_nummer, vestigingsnummer)) AS locations
+FROM primary_enrollment GROUP BY peiljaar, gemeentenummer
+UNION ALL
+SELECT 'secondary', CAST(schooljaar AS INTEGER), plaatsnaam_vestiging, count(DISTINCT brinvestigingsnummer)
+FROM secondary_enrollment GROUP BY schooljaar, plaatsnaam_vestiging
+"""
+
+SECONDARY_PLACE_NAMES_SQL = """
+WITH places AS (
+    SELECT plaatsnaam_vestiging AS place, count(*) AS rows,
+           upper(substr(plaatsnaam_vestiging, 1, 1)) || lower(substr(plaatsnaam_vestiging, 2)) AS capitalised
+    FROM secondary_enrollment WHERE plaatsnaam_vestiging IS NOT NULL GROUP BY plaatsnaam_vestiging
+), named AS (
+    SELECT place, rows,
+           CASE WHEN capitalised = 'Utrecht' THEN 'Utrecht (gemeente)' ELSE capitalised END AS municipality
+    FROM places
+), known AS (
+    SELECT DISTINCT CASE WHEN gemeente_name = 'Utrecht' THEN 'Utrecht (gemeente)' ELSE gemeente_name END AS name
+    FROM municipality_codes
+)
+SELECT place, municipality, rows, municipality IN (SELECT name FROM known) AS in_lookup FROM named
+"""
+
+TRACK_LABEL_CATALOG_SQL = """
+WITH labels AS (
+    SELECT onderwijstype_vo_en_leer_of_verblijfsjaar AS label, count(*) AS rows,
+           CAST(coalesce(sum(aantal_leerlingen), 0) AS BIGINT) AS pupils,
+           CAST(min(schooljaar) AS INTEGER) AS first_year, CAST(max(schooljaar) AS INTEGER) AS last_year
+    FROM secondary_enrollment GROUP BY onderwijstype_vo_en_leer_of_verblijfsjaar
+)
+SELECT label,
+       CASE WHEN label = 'Praktijkonderwijs alle vj' THEN 'PRAKTIJK'
+            WHEN label IN ('Brugjaar 1-2', 'HAVO/VWO lj 3') THEN 'HAVO/VWO'
+            WHEN regexp_matches(label, '{upper}') THEN regexp_extract(label, '{upper}', 1)
+            WHEN regexp_matches(label, '{lower}') THEN regexp_extract(label, '{lower}', 1) END AS track,
+       CASE WHEN label = 'Praktijkonderwijs alle vj' THEN 'PRAKTIJK'
+            WHEN label IN ('Brugjaar 1-2', 'HAVO/VWO lj 3') THEN 'HAVO/VWO'
+            WHEN regexp_matches(label, '{split}') THEN regexp_extract(label, '{split}', 1)
+            WHEN regexp_matches(label, '{lower}') THEN regexp_extract(label, '{lower}', 1) END AS split_track,
+       rows, pupils, first_year, last_year
+FROM labels
+""".format(upper=_classified(False), split=_classified(True), lower=_LOWER)
+
+SCHOOL_SIZE_QUANTILES_SQL = """
+WITH sizes AS (
+    SELECT schooljaar AS year, brinvestigingsnummer, coalesce(sum(aantal_leerlingen), 0) AS size
+    FROM secondary_enrollment GROUP BY schooljaar, brinvestigingsnummer
+), ranked AS (
+    SELECT year, size, row_number() OVER (PARTITION BY year ORDER BY size) AS r, count(*) OVER (PARTITION BY year) AS n
+    FROM sizes
+)
+SELECT CAST(year AS INTEGER) AS year, max(n) AS locations,
+       CAST(min(CASE WHEN r >= 0.25 * n THEN size END) AS BIGINT) AS q1,
+       CAST(min(CASE WHEN r >= 0.5 * n THEN size END) AS BIGINT) AS median,
+       CAST(min(CASE WHEN r >= 0.75 * n THEN size END) AS BIGINT) AS q3
+FROM ranked GROUP BY year
+"""
+
+LOOKUP_DUPLICATE_CODES_SQL = """
+SELECT 'code' AS kind, CAST(gemeente_code AS VARCHAR) AS value, count(*) AS rows,
+       count(DISTINCT gemeente_name) AS distinct_names, list_sort(list_distinct(list(jaar))) AS years
+FROM municipality_codes GROUP BY gemeente_code HAVING count(*) > 1
+UNION ALL
+SELECT 'name', gemeente_name, count(*), 1, list_sort(list_distinct(list(jaar)))
+FROM municipality_codes GROUP BY gemeente_name HAVING count(DISTINCT gemeente_code) >= 2
+"""
+
+MUNICIPALITY_DIMENSION_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY gemeente_code ORDER BY jaar DESC NULLS LAST, gemeente_name ASC) AS pick,
+           count(*) OVER (PARTITION BY gemeente_code) AS rows
+    FROM municipality_codes
+)
+SELECT gemeente_code AS code,
+       CASE WHEN gemeente_name = 'Utrecht' THEN 'Utrecht (gemeente)' ELSE gemeente_name END AS name,
+       provincie_name AS province, CAST(jaar AS INTEGER) AS snapshot_year, rows
+FROM ranked WHERE pick = 1
+"""
+
+PRIMARY_UNKNOWN_CODES_SQL = """
+SELECT CAST(peiljaar AS INTEGER) AS year, gemeentenummer AS municipality_code, count(*) AS rows,
+       CAST(sum(CASE WHEN aantal_leerlingen = -1 THEN 0 ELSE aantal_leerlingen END) AS BIGINT) AS pupils,
+       count(DISTINCT (brin_nummer, vestigingsnummer)) AS locations
+FROM primary_enrollment
+WHERE gemeentenummer IS NULL OR gemeentenummer NOT IN (SELECT gemeente_code FROM municipality_codes)
+GROUP BY peiljaar, gemeentenummer
+"""
+
+PRIMARY_REPEATED_ROWS_SQL = """
+SELECT CAST(peiljaar AS INTEGER) AS year, brin_nummer, vestigingsnummer, CAST(leeftijd AS INTEGER) AS age,
+       gemeentenummer AS municipality_code, count(*) AS occurrences,
+       CAST((count(*) - 1) * CASE WHEN aantal_leerlingen = -1 THEN 0 ELSE aantal_leerlingen END AS BIGINT)
+           AS extra_pupils
+FROM primary_enrollment
+GROUP BY peiljaar, brin_nummer, vestigingsnummer, instellingsnaam_vestiging, gemeentenummer, gemeentenaam, soort_po,
+         leeftijd, aantal_leerlingen
+HAVING count(*) > 1
+"""
+
+SCHOOL_OPENINGS_CLOSINGS_SQL = """
+WITH seen AS (
+    SELECT DISTINCT 'primary' AS sector, brin_nummer || chr(31) || vestigingsnummer AS location, peiljaar AS year
+    FROM primary_enrollment WHERE peiljaar IS NOT NULL
+    UNION
+    SELECT DISTINCT 'secondary', brinvestigingsnummer, schooljaar FROM secondary_enrollment WHERE schooljaar IS NOT NULL
+), spans AS (
+    SELECT sector, location, min(year) AS first, max(year) AS last FROM seen GROUP BY sector, location
+), bounds AS (
+    SELECT sector, min(year) AS sector_first, max(year) AS sector_last FROM seen GROUP BY sector
+)
+SELECT s.sector, CAST(s.year AS INTEGER) AS year, count(*) AS active,
+       CAST(CASE WHEN s.year = b.sector_first THEN 0 ELSE sum(CASE WHEN s.year = p.first THEN 1 ELSE 0 END) END
+            AS BIGINT) AS opened,
+       CAST(CASE WHEN s.year = b.sector_last THEN 0 ELSE sum(CASE WHEN s.year = p.last THEN 1 ELSE 0 END) END
+            AS BIGINT) AS closed
+FROM seen s JOIN spans p USING (sector, location) JOIN bounds b USING (sector)
+GROUP BY s.sector, s.year, b.sector_first, b.sector_last
+"""

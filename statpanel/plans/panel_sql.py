@@ -48,3 +48,63 @@ SELECT municipality, count(*) AS complete_years, min(year) AS first_year, max(ye
 FROM merged_panel WHERE {_ALL_PRESENT}
 GROUP BY municipality
 """
+
+SPENDING_PER_PUPIL_SQL = f"""
+WITH {MERGED_PANEL}
+SELECT year, municipality, education_expenses, total_enrollment,
+       CASE WHEN total_enrollment <> 0
+            THEN CAST(education_expenses AS DOUBLE) * 1000.0 / CAST(total_enrollment AS DOUBLE) END AS euros_per_pupil
+FROM merged_panel
+WHERE education_expenses IS NOT NULL AND total_enrollment IS NOT NULL
+"""
+
+NATIONAL_TOTALS_BY_YEAR_SQL = f"""
+WITH {MERGED_PANEL}
+SELECT year, count(DISTINCT municipality) AS municipalities,
+       CAST(sum(total_enrollment) AS BIGINT) AS total_enrollment, CAST(sum(primary_total) AS BIGINT) AS primary_total,
+       CAST(sum(secondary_total) AS BIGINT) AS secondary_total, CAST(sum(mbo_total) AS BIGINT) AS mbo_total,
+       CAST(sum(hbo) AS BIGINT) AS hbo, CAST(sum(wo) AS BIGINT) AS wo,
+       CAST(sum(education_expenses) AS DECIMAL(18,3)) AS education_expenses,
+       avg(child_poverty_rate) AS mean_child_poverty_rate
+FROM merged_panel WHERE year IS NOT NULL
+GROUP BY year
+"""
+
+PANEL_COVERAGE_SQL = f"""
+WITH {MERGED_PANEL}
+SELECT municipality, count(DISTINCT year) AS years,
+       count(DISTINCT CASE WHEN primary_total IS NOT NULL THEN year END) AS primary_years,
+       count(DISTINCT CASE WHEN coalesce(secondary_total, havo, havo_vwo, praktijk, vmbo, vwo, other_tracks) IS NOT NULL
+                           THEN year END) AS secondary_years,
+       count(DISTINCT CASE WHEN coalesce(mbo1, mbo2, hbo, wo) IS NOT NULL THEN year END) AS regional_years,
+       count(DISTINCT CASE WHEN education_expenses IS NOT NULL THEN year END) AS spending_years,
+       count(DISTINCT CASE WHEN child_poverty_rate IS NOT NULL THEN year END) AS poverty_years,
+       count(DISTINCT CASE WHEN {_ALL_PRESENT} THEN year END) AS complete_years
+FROM merged_panel WHERE municipality IS NOT NULL
+GROUP BY municipality
+"""
+
+MERGED_PANEL_LONG_SQL = f"""
+WITH {MERGED_PANEL}, typed AS (
+    SELECT year, municipality, {", ".join(f"CAST({m.strip()} AS DOUBLE) AS {m.strip()}" for m in MEASURES.split(","))}
+    FROM merged_panel
+)
+SELECT year, municipality, measure, value
+FROM typed UNPIVOT (value FOR measure IN ({MEASURES}))
+"""
+
+PANEL_YEAR_OVER_YEAR_SQL = f"""
+WITH {MERGED_PANEL}, reduced AS (
+    SELECT year, municipality, sum(total_enrollment) AS total_enrollment,
+           CAST(sum(education_expenses) AS DECIMAL(18,3)) AS education_expenses,
+           max(child_poverty_rate) AS child_poverty_rate
+    FROM merged_panel WHERE year IS NOT NULL AND municipality IS NOT NULL
+    GROUP BY year, municipality
+)
+SELECT year, municipality, lag(year) OVER w AS prev_year,
+       CAST(total_enrollment - lag(total_enrollment) OVER w AS BIGINT) AS enrollment_change,
+       CAST(education_expenses - lag(education_expenses) OVER w AS DECIMAL(18,3)) AS expenses_change,
+       child_poverty_rate - lag(child_poverty_rate) OVER w AS poverty_rate_change
+FROM reduced
+WINDOW w AS (PARTITION BY municipality ORDER BY year)
+"""

@@ -149,3 +149,84 @@ FROM poverty_detail
 WHERE year IS NOT NULL AND income_threshold IS NOT NULL
 GROUP BY year, income_threshold
 """
+
+TOP_BUDGET_MUNICIPALITIES_SQL = f"""
+WITH {SPENDING_CTES}, ranked AS (
+    SELECT year, municipality, total,
+           row_number() OVER (PARTITION BY year ORDER BY total DESC, municipality COLLATE "binary" ASC) AS rank
+    FROM spending_subtotals WHERE report_type = 'Begroting'
+)
+SELECT year, CAST(rank AS INTEGER) AS rank, municipality, total FROM ranked WHERE rank <= 10
+"""
+
+TOP_POVERTY_MUNICIPALITIES_SQL = f"""
+WITH {POVERTY_DETAIL}, best AS (
+    SELECT year, municipality, max(child_poverty_rate) AS child_poverty_rate
+    FROM poverty_detail
+    WHERE income_threshold = 'Inkomen tot lage-inkomensgrens'
+      AND year IS NOT NULL AND municipality IS NOT NULL AND child_poverty_rate IS NOT NULL
+    GROUP BY year, municipality
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY year ORDER BY child_poverty_rate DESC, municipality ASC) AS rank
+    FROM best
+)
+SELECT year, CAST(rank AS INTEGER) AS rank, municipality, child_poverty_rate FROM ranked WHERE rank <= 10
+"""
+
+POVERTY_THRESHOLD_MATRIX_SQL = f"""
+WITH {POVERTY_DETAIL}
+SELECT year, municipality,
+       max(CASE WHEN income_threshold = 'Inkomen tot lage-inkomensgrens' THEN child_poverty_rate END) AS rate_low,
+       max(CASE WHEN income_threshold = 'Inkomen tot 120% van lage-inkomensgrens' THEN child_poverty_rate END)
+           AS rate_120,
+       max(CASE WHEN income_threshold = 'Langdurig tot lage-inkomensgrens' THEN child_poverty_rate END) AS rate_long,
+       max(CASE WHEN income_threshold = 'Inkomen tot lage-inkomensgrens' THEN children END) AS children_low
+FROM poverty_detail
+WHERE income_threshold IN ('Inkomen tot lage-inkomensgrens', 'Inkomen tot 120% van lage-inkomensgrens',
+                           'Langdurig tot lage-inkomensgrens')
+GROUP BY year, municipality
+"""
+
+BUDGET_VS_ACTUAL_SQL = f"""
+WITH {SPENDING_CTES}, rows AS (
+    SELECT year, municipality, report_type, task, total FROM spending_detail
+    UNION ALL
+    SELECT year, municipality, report_type, '4.T TOTAL', total FROM spending_subtotals
+), grouped AS (
+    SELECT year, municipality, task,
+           CAST(sum(CASE WHEN report_type = 'Begroting' THEN total END) AS DECIMAL(18,3)) AS budget,
+           CAST(sum(CASE WHEN report_type = 'Jaarrekening' THEN total END) AS DECIMAL(18,3)) AS actual
+    FROM rows
+    WHERE year IS NOT NULL AND municipality IS NOT NULL AND task IS NOT NULL
+    GROUP BY year, municipality, task
+)
+SELECT year, municipality, task, budget, actual, CAST(actual - budget AS DECIMAL(18,3)) AS difference,
+       CASE WHEN budget <> 0 THEN CAST(actual AS DOUBLE) / CAST(budget AS DOUBLE) END AS ratio
+FROM grouped WHERE budget IS NOT NULL OR actual IS NOT NULL
+"""
+
+SPENDING_FILE_YEARS_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+       CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^Gemeenten_([0-9]{4})_', 1) AS INTEGER) AS year,
+       max(file_modified) AS file_modified
+FROM spending_report_lines
+WHERE starts_with(regexp_extract(path, '[^/]*$'), 'Gemeenten_') AND ends_with(path, '.csv')
+GROUP BY path
+"""
+
+REPORT_HEADERS_SQL = f"""
+WITH header_lines AS (
+    SELECT 'spending' AS dataset, path, {CELL_SPLIT.format(text=CLEAN_TEXT)} AS cells, ['municipality', 'report_type', 'task'] AS keys
+    FROM spending_report_lines
+    WHERE line_number = 5 AND starts_with(regexp_extract(path, '[^/]*$'), 'Gemeenten_') AND ends_with(path, '.csv')
+    UNION ALL
+    SELECT 'regional', path, {CELL_SPLIT.format(text=CLEAN_TEXT)}, ['year', 'municipality']
+    FROM regional_report_lines WHERE line_number = 4
+    UNION ALL
+    SELECT 'poverty', path, {CELL_SPLIT.format(text=CLEAN_TEXT)}, ['year', 'municipality', 'income_threshold']
+    FROM poverty_report_lines WHERE line_number = 5
+)
+SELECT dataset, path, CAST(i - 1 AS INTEGER) AS position, cells[i] AS raw_name,
+       CASE WHEN i <= length(keys) THEN keys[i] ELSE cells[i] END AS name
+FROM header_lines, range(1, length(cells) + 1) AS r(i)
+"""

@@ -45,6 +45,29 @@ CASES = {
     "enrollment_totals": (jobs.enrollment_totals, ES.ENROLLMENT_TOTALS_SQL, None),
     "enrollment_secondary_split": (jobs.enrollment_secondary_split, ES.ENROLLMENT_SECONDARY_SPLIT_SQL, None),
     "enrollment_panel_split": (jobs.enrollment_panel_split, ES.ENROLLMENT_PANEL_SPLIT_SQL, None),
+    "top_budget_municipalities": (jobs.top_budget_municipalities, RS.TOP_BUDGET_MUNICIPALITIES_SQL, None),
+    "top_poverty_municipalities": (jobs.top_poverty_municipalities, RS.TOP_POVERTY_MUNICIPALITIES_SQL, None),
+    "poverty_threshold_matrix": (jobs.poverty_threshold_matrix, RS.POVERTY_THRESHOLD_MATRIX_SQL, None),
+    "budget_vs_actual": (jobs.budget_vs_actual, RS.BUDGET_VS_ACTUAL_SQL, None),
+    "spending_file_years": (jobs.spending_file_years, RS.SPENDING_FILE_YEARS_SQL, None),
+    "report_headers": (jobs.report_headers, RS.REPORT_HEADERS_SQL, None),
+    "track_shares": (jobs.track_shares, ES.TRACK_SHARES_SQL, None),
+    "enrollment_secondary_by_grade": (jobs.enrollment_secondary_by_grade, ES.ENROLLMENT_SECONDARY_BY_GRADE_SQL, None),
+    "board_enrollment": (jobs.board_enrollment, ES.BOARD_ENROLLMENT_SQL, None),
+    "school_location_counts": (jobs.school_location_counts, ES.SCHOOL_LOCATION_COUNTS_SQL, None),
+    "secondary_place_names": (jobs.secondary_place_names, ES.SECONDARY_PLACE_NAMES_SQL, None),
+    "track_label_catalog": (jobs.track_label_catalog, ES.TRACK_LABEL_CATALOG_SQL, None),
+    "school_size_quantiles": (jobs.school_size_quantiles, ES.SCHOOL_SIZE_QUANTILES_SQL, None),
+    "lookup_duplicate_codes": (jobs.lookup_duplicate_codes, ES.LOOKUP_DUPLICATE_CODES_SQL, None),
+    "municipality_dimension": (jobs.municipality_dimension, ES.MUNICIPALITY_DIMENSION_SQL, None),
+    "primary_unknown_codes": (jobs.primary_unknown_codes, ES.PRIMARY_UNKNOWN_CODES_SQL, None),
+    "primary_repeated_rows": (jobs.primary_repeated_rows, ES.PRIMARY_REPEATED_ROWS_SQL, None),
+    "school_openings_closings": (jobs.school_openings_closings, ES.SCHOOL_OPENINGS_CLOSINGS_SQL, None),
+    "spending_per_pupil": (jobs.spending_per_pupil, PS.SPENDING_PER_PUPIL_SQL, None),
+    "national_totals_by_year": (jobs.national_totals_by_year, PS.NATIONAL_TOTALS_BY_YEAR_SQL, None),
+    "panel_coverage": (jobs.panel_coverage, PS.PANEL_COVERAGE_SQL, None),
+    "merged_panel_long": (jobs.merged_panel_long, PS.MERGED_PANEL_LONG_SQL, None),
+    "panel_year_over_year": (jobs.panel_year_over_year, PS.PANEL_YEAR_OVER_YEAR_SQL, None),
     "merged_panel": (jobs.merged_panel, PS.MERGED_PANEL_SQL, None),
     "merged_panel_complete": (jobs.merged_panel_complete, PS.MERGED_PANEL_COMPLETE_SQL, None),
     "complete_municipalities": (jobs.complete_municipalities, PS.COMPLETE_MUNICIPALITIES_SQL, None),
