@@ -376,3 +376,46 @@ SELECT s.sector, CAST(s.year AS INTEGER) AS year, count(*) AS active,
 FROM seen s JOIN spans p USING (sector, location) JOIN bounds b USING (sector)
 GROUP BY s.sector, s.year, b.sector_first, b.sector_last
 """
+
+REGIONAL_PRIMARY_OUTER_JOIN_SQL = f"""
+WITH regional AS ({REGIONAL_COUNTS_SQL}), {PRIMARY_NAMED}
+SELECT coalesce(r.year, p.year) AS year, coalesce(r.municipality, p.municipality) AS municipality,
+       r.mbo1, r.mbo2, r.hbo, r.wo, p.primary_total
+FROM regional r FULL OUTER JOIN primary_named p ON {_KEY_MATCH.format(a="r", b="p")}
+"""
+
+CHOSEN_CITIES = "('Amsterdam', 'Eindhoven', 'Utrecht (gemeente)')"
+
+REPORT_ENROLLMENT_LEVELS_SQL = f"""
+WITH {ENROLLMENT_PANEL}
+SELECT year, municipality, primary_total, secondary_total, mbo_total, hbo, wo
+FROM enrollment_panel WHERE municipality IN {CHOSEN_CITIES}
+"""
+
+# Every secondary column but the row id: rows equal in all of them are copies.
+SECONDARY_CONTENT = (
+    "schooljaar, bevoegd_gezag, naam_bevoegd_gezag, denominatie_bg, brin_nummer, vestigingsnummer, "
+    "brinvestigingsnummer, instellingsnaam_vestiging, plaatsnaam_vestiging, provincie_vestiging, "
+    "denominatie_vestiging, indicatie_vo_vavo, onderwijstype_vo_en_leer_of_verblijfsjaar, vmbo_sector, afdeling, "
+    "leerjaar, aantal_leerlingen"
+)
+
+SECONDARY_DUPLICATE_DELIVERIES_SQL = f"""
+WITH groups AS (
+    SELECT min(_id) AS keep_id, list_sort(list(_id)) AS ids, count(*) AS copies,
+           any_value(schooljaar) AS year, any_value(brinvestigingsnummer) AS location,
+           any_value(aantal_leerlingen) AS pupils
+    FROM secondary_enrollment
+    GROUP BY {SECONDARY_CONTENT}
+)
+SELECT keep_id, ids[2:] AS dropped_ids, copies, CAST(year AS INTEGER) AS year, location, pupils
+FROM groups WHERE copies >= 2
+"""
+
+SECONDARY_DEDUPLICATED_SQL = f"""
+SELECT _id AS row_id, CAST(schooljaar AS INTEGER) AS year, brinvestigingsnummer AS location,
+       plaatsnaam_vestiging AS place, onderwijstype_vo_en_leer_of_verblijfsjaar AS label,
+       CAST(leerjaar AS INTEGER) AS grade, aantal_leerlingen AS pupils
+FROM secondary_enrollment
+QUALIFY row_number() OVER (PARTITION BY {SECONDARY_CONTENT} ORDER BY _id) = 1
+"""

@@ -108,3 +108,94 @@ SELECT year, municipality, lag(year) OVER w AS prev_year,
 FROM reduced
 WINDOW w AS (PARTITION BY municipality ORDER BY year)
 """
+
+CHOSEN_CITIES = "('Amsterdam', 'Eindhoven', 'Utrecht (gemeente)')"
+
+REPORT_MUNICIPAL_PROFILE_SQL = f"""
+WITH {MERGED_PANEL}
+SELECT year, municipality, primary_total, secondary_total, mbo_total, hbo, wo, education_expenses, child_poverty_rate
+FROM merged_panel WHERE municipality IN {CHOSEN_CITIES}
+"""
+
+REPORT_TRACK_TRENDS_SQL = f"""
+WITH {MERGED_PANEL}, chosen AS (
+    SELECT year, municipality, child_poverty_rate, primary_total, praktijk, vmbo, havo, vwo, havo_vwo, mbo_total, hbo, wo
+    FROM merged_panel WHERE municipality IN {CHOSEN_CITIES}
+)
+SELECT year, municipality, child_poverty_rate, level, CAST(pupils AS BIGINT) AS pupils
+FROM chosen UNPIVOT INCLUDE NULLS (pupils FOR level IN
+    (primary_total, praktijk, vmbo, havo, vwo, havo_vwo, mbo_total, hbo, wo))
+"""
+
+# The names each source uses after its own cleaning, as (source, municipality, year).
+SOURCE_NAMES = f"""{ENROLLMENT_PANEL},
+budget AS ({EXPENSES_BUDGET_TOTALS_SQL}),
+poverty AS ({POVERTY_RATE_SQL}),
+source_names AS (
+    SELECT 'regional' AS source, municipality, year FROM regional
+    UNION ALL SELECT 'primary', municipality, year FROM primary_named
+    UNION ALL SELECT 'secondary', municipality, year FROM secondary_wide
+    UNION ALL SELECT 'spending', municipality, year FROM budget
+    UNION ALL SELECT 'poverty', municipality, year FROM poverty
+)"""
+
+UNMATCHED_MUNICIPALITY_NAMES_SQL = f"""
+WITH {SOURCE_NAMES}, per_name AS (
+    SELECT municipality, list_sort(list(DISTINCT source)) AS sources
+    FROM source_names WHERE municipality IS NOT NULL GROUP BY municipality
+)
+SELECT municipality, sources,
+       list_sort(list_filter(['poverty', 'primary', 'regional', 'secondary', 'spending'],
+                             lambda s: NOT list_contains(sources, s))) AS missing
+FROM per_name
+WHERE length(sources) < 5
+"""
+
+PANEL_YEARS_SQL = f"""
+WITH {SOURCE_NAMES}, all_years AS (
+    SELECT source, year FROM source_names
+    UNION ALL
+    SELECT 'panel', year FROM ({MERGED_PANEL_SQL})
+)
+SELECT source, list_sort(list(DISTINCT year)) AS years, min(year) AS first_year, max(year) AS last_year
+FROM all_years WHERE year IS NOT NULL GROUP BY source
+"""
+
+PANEL_GAPS_SQL = f"""
+WITH {SOURCE_NAMES}, present AS (
+    SELECT DISTINCT source, municipality, year FROM source_names
+    WHERE municipality IS NOT NULL AND year IS NOT NULL
+), spans AS (
+    SELECT source, municipality, year AS prev_year, lead(year) OVER (PARTITION BY source, municipality ORDER BY year)
+           AS next_year
+    FROM present
+)
+SELECT source, municipality, CAST(missing AS INTEGER) AS missing_year, prev_year, next_year
+FROM spans, range(prev_year + 1, next_year) AS r(missing)
+WHERE next_year - prev_year > 1
+"""
+
+_YEARLY_TOTALS = f"""{ENROLLMENT_PANEL}, yearly AS (
+    SELECT year, municipality, sum(total) AS total FROM enrollment_panel
+    WHERE total IS NOT NULL GROUP BY year, municipality
+), fitted AS (
+    SELECT municipality, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+           regr_slope(total, year) AS slope, regr_intercept(total, year) AS intercept, avg(total) AS mean_total
+    FROM yearly WHERE year IS NOT NULL GROUP BY municipality HAVING count(*) >= 2
+)"""
+
+ENROLLMENT_TREND_SLOPE_SQL = f"""
+WITH {_YEARLY_TOTALS}
+SELECT municipality, years, first_year, last_year, slope, mean_total FROM fitted
+"""
+
+ENROLLMENT_FORECAST_SQL = f"""
+WITH {_YEARLY_TOTALS}, residuals AS (
+    SELECT f.municipality, sqrt(avg(power(y.total - (f.intercept + f.slope * y.year), 2))) AS residual_sd
+    FROM fitted f JOIN yearly y ON y.municipality IS NOT DISTINCT FROM f.municipality AND y.year IS NOT NULL
+    GROUP BY f.municipality
+)
+SELECT f.municipality, f.last_year, CAST(f.last_year + 1 AS INTEGER) AS forecast_year,
+       f.intercept + f.slope * (f.last_year + 1) AS forecast, r.residual_sd
+FROM fitted f JOIN residuals r ON r.municipality IS NOT DISTINCT FROM f.municipality
+"""

@@ -230,3 +230,144 @@ SELECT dataset, path, CAST(i - 1 AS INTEGER) AS position, cells[i] AS raw_name,
        CASE WHEN i <= length(keys) THEN keys[i] ELSE cells[i] END AS name
 FROM header_lines, range(1, length(cells) + 1) AS r(i)
 """
+
+# Body rows with their header, year and file time, as the spending jobs see them.
+SPENDING_ROWS = """spending_rows AS (
+    SELECT b.path, b.line_number, b.cells, b.header, l.file_year AS year, f.file_modified
+    FROM spending_body b
+    JOIN (SELECT DISTINCT path, file_year FROM spending_lines) l USING (path)
+    JOIN (SELECT path, max(file_modified) AS file_modified FROM spending_lines GROUP BY path) f USING (path)
+)"""
+
+AMOUNT_MAP = """map(header[4:], list_transform(range(4, length(header) + 1),
+                lambda i: CAST(cells[i] AS DECIMAL(18,3))))"""
+ROW_TOTAL = """CAST(coalesce(list_sum(list_transform(range(4, length(header) + 1),
+                lambda i: coalesce(CAST(cells[i] AS DECIMAL(18,3)), 0))), 0) AS DECIMAL(18,3))"""
+
+EXPENSES_DETAIL_SQL = f"""
+WITH {SPENDING_CTES}, {SPENDING_ROWS}
+SELECT year, cells[1] AS municipality, cells[2] AS report_type, cells[3] AS task, {ROW_TOTAL} AS total,
+       {AMOUNT_MAP} AS amounts
+FROM spending_rows
+UNION ALL
+SELECT year, municipality, report_type, '4.T TOTAL', total, NULL FROM spending_subtotals
+"""
+
+EXPENSES_BUDGET_SQL = f"""
+WITH {SPENDING_CTES}, {SPENDING_ROWS}
+SELECT year, cells[1] AS municipality, cells[3] AS task, {ROW_TOTAL} AS total, {AMOUNT_MAP} AS amounts
+FROM spending_rows WHERE cells[2] = 'Begroting'
+UNION ALL
+SELECT year, municipality, '4.T TOTAL', total, NULL FROM spending_subtotals WHERE report_type = 'Begroting'
+"""
+
+NEGATIVE_SPENDING_CELLS_SQL = f"""
+WITH {SPENDING_LINES}, {SPENDING_BODY}, cells AS (
+    SELECT CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^Gemeenten_([0-9]{{4}})_', 1) AS INTEGER) AS year,
+           path, CAST(line_number AS INTEGER) AS line_number, cells[1] AS municipality, cells[2] AS report_type,
+           cells[3] AS task, header[i] AS category, CAST(cells[i] AS DECIMAL(18,3)) AS amount
+    FROM spending_body, range(4, length(header) + 1) AS r(i)
+)
+SELECT * FROM cells WHERE amount < 0
+"""
+
+SPENDING_CATEGORY_CATALOG_SQL = f"""
+WITH {SPENDING_LINES}, header_rows AS (
+    SELECT path, any_value(file_year) AS year, {CELL_SPLIT.format(text=CLEAN_TEXT)} AS header
+    FROM spending_lines WHERE line_number = 5 GROUP BY path, line
+), per_year AS (
+    SELECT year, header[i] AS category, CAST(min(i - 4) AS INTEGER) AS position, count(DISTINCT path) AS files
+    FROM header_rows, range(4, length(header) + 1) AS r(i)
+    GROUP BY year, header[i]
+)
+SELECT year, category, position, files, min(year) OVER (PARTITION BY category) AS first_year,
+       year = min(year) OVER (PARTITION BY category) AS new_this_year
+FROM per_year
+"""
+
+SPENDING_CATEGORY_SHARES_SQL = f"""
+WITH {SPENDING_LINES}, {SPENDING_BODY}, header_rows AS (
+    SELECT path, any_value(file_year) AS year, {CELL_SPLIT.format(text=CLEAN_TEXT)} AS header
+    FROM spending_lines WHERE line_number = 5 GROUP BY path, line
+), catalog AS (
+    SELECT DISTINCT year, header[i] AS category FROM header_rows, range(4, length(header) + 1) AS r(i)
+), cells AS (
+    SELECT CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^Gemeenten_([0-9]{{4}})_', 1) AS INTEGER) AS year,
+           header[i] AS category, CAST(cells[i] AS DECIMAL(18,3)) AS amount
+    FROM spending_body, range(4, length(header) + 1) AS r(i)
+    WHERE cells[2] = 'Begroting'
+), sums AS (
+    SELECT c.year, c.category, CAST(coalesce(sum(x.amount), 0) AS DECIMAL(18,3)) AS amount, count(x.amount) AS cells
+    FROM catalog c LEFT JOIN cells x ON c.year = x.year AND c.category = x.category
+    GROUP BY c.year, c.category
+)
+SELECT year, category, amount, cells,
+       CASE WHEN sum(amount) OVER (PARTITION BY year) <> 0
+            THEN CAST(amount AS DOUBLE) / CAST(sum(amount) OVER (PARTITION BY year) AS DOUBLE) END AS share
+FROM sums
+"""
+
+SPENDING_REVISION_DIFF_SQL = f"""
+WITH {SPENDING_CTES}, {SPENDING_ROWS}, per_file AS (
+    SELECT year, cells[1] AS municipality, cells[2] AS report_type, cells[3] AS task, path, file_modified,
+           CAST(sum({ROW_TOTAL}) AS DECIMAL(18,3)) AS total
+    FROM spending_rows
+    WHERE cells[1] IS NOT NULL AND cells[2] IS NOT NULL AND cells[3] IS NOT NULL AND year IS NOT NULL
+    GROUP BY ALL
+), per_key AS (
+    SELECT year, municipality, report_type, task, count(*) AS files,
+           arg_min(total, (file_modified, path)) AS original_total,
+           arg_max(total, (file_modified, path)) AS revised_total
+    FROM per_file GROUP BY year, municipality, report_type, task
+)
+SELECT year, municipality, report_type, task, original_total, revised_total,
+       CAST(revised_total - original_total AS DECIMAL(18,3)) AS change, files
+FROM per_key WHERE files >= 2
+"""
+
+SPENDING_REVISION_UPSERT_SQL = f"""
+WITH {SPENDING_CTES}, {SPENDING_ROWS}, keyed AS (
+    SELECT year, cells[1] AS municipality, cells[2] AS report_type, cells[3] AS task, path, file_modified,
+           line_number, {ROW_TOTAL} AS total, {AMOUNT_MAP} AS amounts
+    FROM spending_rows
+    WHERE cells[1] IS NOT NULL AND cells[2] IS NOT NULL AND cells[3] IS NOT NULL AND year IS NOT NULL
+)
+SELECT year, municipality, report_type, task, path, file_modified, total, amounts
+FROM keyed
+QUALIFY row_number() OVER (PARTITION BY year, municipality, report_type, task
+                           ORDER BY file_modified DESC, path DESC, line_number DESC) = 1
+"""
+
+DATASET_FILE_BY_PREFIX_SQL = """
+SELECT 'Regionale_kerncijfers_' AS prefix, min(path) AS path, count(DISTINCT path) AS matches
+FROM regional_report_lines WHERE starts_with(regexp_extract(path, '[^/]*$'), 'Regionale_kerncijfers_')
+UNION ALL
+SELECT 'Laag_en_langdurig_laag_inkomen_', min(path), count(DISTINCT path)
+FROM poverty_report_lines WHERE starts_with(regexp_extract(path, '[^/]*$'), 'Laag_en_langdurig_laag_inkomen_')
+"""
+
+
+def _inventory(dataset: str, table: str, preamble: int, body: str) -> str:
+    split = CELL_SPLIT.format(text=CLEAN_TEXT)
+    return f"""SELECT '{dataset}' AS dataset, l.path, count(*) AS lines,
+       coalesce(any_value(b.body_rows), 0) AS body_rows,
+       CAST(length(max(CASE WHEN l.line_number = {preamble + 1} THEN {split} END)) AS INTEGER) AS header_cells,
+       coalesce(any_value(b.width_mismatches), 0) AS width_mismatches,
+       max(l.file_modified) AS file_modified,
+       coalesce(bool_or(l.line_number = 1 AND starts_with(l.line, chr(65279))), false) AS has_bom,
+       bool_and(ends_with(l.line, chr(13))) AS crlf
+FROM {table} l LEFT JOIN (
+    SELECT path, count(*) AS body_rows, sum(CASE WHEN length(cells) <> length(header) THEN 1 ELSE 0 END) AS width_mismatches
+    FROM {body} GROUP BY path
+) b USING (path)
+GROUP BY l.path"""
+
+
+REPORT_FILE_INVENTORY_SQL = f"""
+WITH {SPENDING_LINES}, {SPENDING_BODY}, {REGIONAL_BODY}, {POVERTY_BODY}
+{_inventory("spending", "spending_report_lines", 4, "spending_body")}
+UNION ALL
+{_inventory("regional", "regional_report_lines", 3, "regional_body")}
+UNION ALL
+{_inventory("poverty", "poverty_report_lines", 4, "poverty_body")}
+"""

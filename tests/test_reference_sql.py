@@ -20,11 +20,30 @@ from tests.rows import difference, duckdb_rows, spark_rows
 CASES = {
     "report_body_rows": (jobs.report_body_rows, RS.REPORT_BODY_ROWS_SQL, None),
     "spending_cells": (jobs.spending_cells, RS.SPENDING_CELLS_SQL, None),
-    "expenses_detail": (
-        jobs.expenses_detail,
-        RS.EXPENSES_DETAIL_KEYS_SQL,
-        ["year", "municipality", "report_type", "task", "total"],
+    "expenses_detail": (jobs.expenses_detail, RS.EXPENSES_DETAIL_SQL, None),
+    "expenses_budget": (jobs.expenses_budget, RS.EXPENSES_BUDGET_SQL, None),
+    "negative_spending_cells": (jobs.negative_spending_cells, RS.NEGATIVE_SPENDING_CELLS_SQL, None),
+    "spending_category_catalog": (jobs.spending_category_catalog, RS.SPENDING_CATEGORY_CATALOG_SQL, None),
+    "spending_category_shares": (jobs.spending_category_shares, RS.SPENDING_CATEGORY_SHARES_SQL, None),
+    "spending_revision_diff": (jobs.spending_revision_diff, RS.SPENDING_REVISION_DIFF_SQL, None),
+    "spending_revision_upsert": (jobs.spending_revision_upsert, RS.SPENDING_REVISION_UPSERT_SQL, None),
+    "dataset_file_by_prefix": (jobs.dataset_file_by_prefix, RS.DATASET_FILE_BY_PREFIX_SQL, None),
+    "report_file_inventory": (jobs.report_file_inventory, RS.REPORT_FILE_INVENTORY_SQL, None),
+    "regional_primary_outer_join": (jobs.regional_primary_outer_join, ES.REGIONAL_PRIMARY_OUTER_JOIN_SQL, None),
+    "report_enrollment_levels": (jobs.report_enrollment_levels, ES.REPORT_ENROLLMENT_LEVELS_SQL, None),
+    "secondary_duplicate_deliveries": (
+        jobs.secondary_duplicate_deliveries,
+        ES.SECONDARY_DUPLICATE_DELIVERIES_SQL,
+        None,
     ),
+    "secondary_deduplicated": (jobs.secondary_deduplicated, ES.SECONDARY_DEDUPLICATED_SQL, None),
+    "report_municipal_profile": (jobs.report_municipal_profile, PS.REPORT_MUNICIPAL_PROFILE_SQL, None),
+    "report_track_trends": (jobs.report_track_trends, PS.REPORT_TRACK_TRENDS_SQL, None),
+    "unmatched_municipality_names": (jobs.unmatched_municipality_names, PS.UNMATCHED_MUNICIPALITY_NAMES_SQL, None),
+    "panel_years": (jobs.panel_years, PS.PANEL_YEARS_SQL, None),
+    "panel_gaps": (jobs.panel_gaps, PS.PANEL_GAPS_SQL, None),
+    "enrollment_trend_slope": (jobs.enrollment_trend_slope, PS.ENROLLMENT_TREND_SLOPE_SQL, None),
+    "enrollment_forecast": (jobs.enrollment_forecast, PS.ENROLLMENT_FORECAST_SQL, None),
     "expenses_totals": (jobs.expenses_totals, RS.EXPENSES_TOTALS_SQL, None),
     "expenses_budget_totals": (jobs.expenses_budget_totals, RS.EXPENSES_BUDGET_TOTALS_SQL, None),
     "regional_counts": (jobs.regional_counts, RS.REGIONAL_COUNTS_SQL, None),
