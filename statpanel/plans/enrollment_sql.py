@@ -419,3 +419,47 @@ SELECT _id AS row_id, CAST(schooljaar AS INTEGER) AS year, brinvestigingsnummer
 FROM secondary_enrollment
 QUALIFY row_number() OVER (PARTITION BY {SECONDARY_CONTENT} ORDER BY _id) = 1
 """
+
+REPORT_ENROLLMENT_MATRIX_SQL = f"""
+WITH {ENROLLMENT_PANEL}
+SELECT year,
+       sum(CASE WHEN municipality = 'Amsterdam' THEN total END) AS "Amsterdam",
+       sum(CASE WHEN municipality = 'Eindhoven' THEN total END) AS "Eindhoven",
+       sum(CASE WHEN municipality = 'Utrecht (gemeente)' THEN total END) AS "Utrecht (gemeente)"
+FROM enrollment_panel WHERE municipality IN {CHOSEN_CITIES}
+GROUP BY year
+"""
+
+# Codes linked through shared names, closed transitively: every code reaches the
+# codes of its component; the component id is the smallest of them.
+CODE_LINEAGE = """links AS (
+    SELECT DISTINCT a.gemeente_code AS code, b.gemeente_code AS other
+    FROM municipality_codes a JOIN municipality_codes b ON a.gemeente_name = b.gemeente_name
+), reach AS (
+    SELECT code, other FROM links
+    UNION
+    SELECT r.code, l.other FROM reach r JOIN links l ON r.other = l.code
+), lineage AS (
+    SELECT code, min(other) AS lineage_id FROM reach GROUP BY code
+), per_lineage AS (
+    SELECT l.lineage_id, count(DISTINCT c.gemeente_code) AS lineage_size,
+           arg_max(c.gemeente_code, (c.jaar, c.gemeente_code)) AS current_code,
+           list_sort(list(DISTINCT c.gemeente_name)) AS names
+    FROM municipality_codes c JOIN lineage l ON c.gemeente_code = l.code
+    GROUP BY l.lineage_id
+)"""
+
+MUNICIPALITY_CODE_LINEAGE_SQL = f"""
+WITH RECURSIVE {CODE_LINEAGE}
+SELECT l.code, l.lineage_id, p.lineage_size, p.current_code, p.names
+FROM lineage l JOIN per_lineage p USING (lineage_id)
+"""
+
+PRIMARY_BY_LINEAGE_SQL = f"""
+WITH RECURSIVE {CODE_LINEAGE}, {PRIMARY_PER_CODE}, dimension AS ({MUNICIPALITY_DIMENSION_SQL})
+SELECT CAST(pc.year AS INTEGER) AS year, p.current_code, d.name AS municipality,
+       CAST(sum(pc.primary_total) AS BIGINT) AS primary_total
+FROM per_code pc JOIN lineage l ON pc.municipality_code = l.code JOIN per_lineage p USING (lineage_id)
+LEFT JOIN dimension d ON d.code = p.current_code
+GROUP BY pc.year, p.current_code, d.name
+"""

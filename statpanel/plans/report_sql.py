@@ -371,3 +371,44 @@ UNION ALL
 UNION ALL
 {_inventory("poverty", "poverty_report_lines", 4, "poverty_body")}
 """
+
+REPORT_TASK_BREAKDOWN_SQL = f"""
+WITH {SPENDING_CTES}, {SPENDING_ROWS}, budget AS (
+    SELECT year, cells[1] AS municipality, cells[3] AS task, {ROW_TOTAL} AS total
+    FROM spending_rows
+    WHERE cells[2] = 'Begroting' AND cells[1] IN ('Amsterdam', 'Utrecht (gemeente)', 'Eindhoven')
+      AND (cells[3] IS NULL OR cells[3] <> '4.T TOTAL')
+), firsts AS (
+    SELECT municipality, task, min(year) AS first_year FROM budget GROUP BY municipality, task
+), ordinals AS (
+    SELECT municipality, task,
+           row_number() OVER (PARTITION BY municipality ORDER BY first_year, task ASC NULLS LAST) - 1 AS ordinal,
+           count(*) OVER (PARTITION BY municipality) AS tasks
+    FROM firsts
+)
+SELECT b.year, b.municipality, b.task, b.total, CAST(o.ordinal AS INTEGER) AS ordinal,
+       CAST(b.year + 0.25 * o.ordinal AS DOUBLE) AS bar_position,
+       CAST(b.year + 0.25 * (o.tasks - 1) / 2 AS DOUBLE) AS group_centre
+FROM budget b JOIN ordinals o ON b.municipality = o.municipality AND b.task IS NOT DISTINCT FROM o.task
+"""
+
+
+def _measure_errors(dataset: str, body: str, measure: str, edit: str) -> str:
+    return f"""SELECT '{dataset}' AS dataset, path, CAST(line_number AS INTEGER) AS line_number,
+       CAST(i - 1 AS INTEGER) AS position, cells[i] AS value, 'not_a_number' AS reason
+FROM {body}, range(1, length(cells) + 1) AS r(i)
+WHERE ({measure}) AND cells[i] IS NOT NULL AND NOT regexp_full_match({edit}, '[+-]?[0-9]+([.][0-9]+)?')
+UNION ALL
+SELECT '{dataset}', path, CAST(line_number AS INTEGER), NULL, NULL, 'width'
+FROM {body} WHERE length(cells) <> length(header)"""
+
+
+REPORT_PARSE_ERRORS_SQL = f"""
+WITH {SPENDING_LINES}, {SPENDING_BODY}, {REGIONAL_BODY}, {POVERTY_BODY}
+{_measure_errors("spending", "spending_body", "i >= 4", "cells[i]")}
+UNION ALL
+{_measure_errors("regional", "regional_body", "i = 1 OR i >= 3", "cells[i]")}
+UNION ALL
+{_measure_errors("poverty", "poverty_body", "i IN (1, 4, 5)",
+                 "CASE WHEN i = 1 THEN replace(cells[i], '*', '') ELSE replace(cells[i], ',', '.') END")}
+"""

@@ -87,6 +87,11 @@ CASES = {
     "panel_coverage": (jobs.panel_coverage, PS.PANEL_COVERAGE_SQL, None),
     "merged_panel_long": (jobs.merged_panel_long, PS.MERGED_PANEL_LONG_SQL, None),
     "panel_year_over_year": (jobs.panel_year_over_year, PS.PANEL_YEAR_OVER_YEAR_SQL, None),
+    "report_task_breakdown": (jobs.report_task_breakdown, RS.REPORT_TASK_BREAKDOWN_SQL, None),
+    "report_parse_errors": (jobs.report_parse_errors, RS.REPORT_PARSE_ERRORS_SQL, None),
+    "report_enrollment_matrix": (jobs.report_enrollment_matrix, ES.REPORT_ENROLLMENT_MATRIX_SQL, None),
+    "municipality_code_lineage": (jobs.municipality_code_lineage, ES.MUNICIPALITY_CODE_LINEAGE_SQL, None),
+    "primary_by_lineage": (jobs.primary_by_lineage, ES.PRIMARY_BY_LINEAGE_SQL, None),
     "merged_panel": (jobs.merged_panel, PS.MERGED_PANEL_SQL, None),
     "merged_panel_complete": (jobs.merged_panel_complete, PS.MERGED_PANEL_COMPLETE_SQL, None),
     "complete_municipalities": (jobs.complete_municipalities, PS.COMPLETE_MUNICIPALITIES_SQL, None),

@@ -79,3 +79,43 @@ def test_numbers_parse_strictly(spark):
         spark.range(1).select(parse_decimal_comma(F.lit("1.234,5"))).collect()
     with pytest.raises(PySparkException):
         spark.range(1).select(parse_money(F.lit("12 k"))).collect()
+
+
+def test_parse_errors_are_quarantined(spark):
+    from statpanel.plans import files as FL
+
+    # Made-up report lines with bad cells: text in an amount, a thousands
+    # separator, a '.' in a poverty rate, and a row wider than its header.
+    spending = report_lines(
+        spark,
+        {
+            "iv3/Gemeenten_2020_a.csv": spending_file(
+                "t",
+                ["1.1 Wages", "3.8 Goods"],
+                [["Aa", "Begroting", "4.1", "12 k", "1"], ["Bb", "Begroting", "4.1", "1.234,5", "."],
+                 ["Cc", "Begroting", "4.1", "1", "2", "3"]],
+            )
+        },
+    )
+    poverty = report_lines(
+        spark,
+        {
+            "stat/Laag_en_langdurig_laag_inkomen_x.csv": [
+                '"t"', '"s"', '""', '"u"',
+                '"";"";"";"Minderjarige kinderen";"Minderjarige kinderen relatief"',
+                '"Perioden";"Regio\'s";"Inkomensgrens huishouden";"x 1 000";"%"',
+                '"2022*";"Aa";"Inkomen tot lage-inkomensgrens";"1,5";"."',
+                '"Bron"',
+            ]
+        },
+    )
+    errors = FL.parse_errors({"spending": spending, "poverty": poverty})
+    got = sorted((r.dataset, r.line_number, r.position, r.value, r.reason) for r in errors.collect())
+    assert got == [
+        ("poverty", 7, 4, ".", "not_a_number"),
+        ("spending", 7, 3, "12 k", "not_a_number"),
+        ("spending", 8, 3, "1.234,5", "not_a_number"),
+        ("spending", 9, None, None, "width"),
+    ]
+    clean = FL.rows_without_errors(spending, "spending", errors)
+    assert clean.count() == spending.count() - 3
