@@ -62,15 +62,17 @@ ENROLLMENT_PANEL_COLUMNS = (
 # ---------------------------------------------------------------- regional
 
 
-def regional_counts(lines: DataFrame) -> DataFrame:
+def regional_counts(lines: DataFrame, with_path: bool = False) -> DataFrame:
     """MBO, HBO and WO students per body row of the regional report (repeats kept).
 
     Measure columns are found by header name in each file; the report's own
     secondary-school column is never used (secondary pupils come from the
-    school file, so using both would count them twice).
+    school file, so using both would count them twice). ``with_path`` keeps
+    the file path as a first column.
     """
     body = body_rows(lines, REGIONAL)
     return body.select(
+        *(["path"] if with_path else []),
         parse_int(cell(0)).alias("year"),
         cell(1).alias("municipality"),
         *[parse_count(cell_named(header)).alias(name) for name, header in REGIONAL_MEASURES.items()],

@@ -21,13 +21,15 @@ THRESHOLD_COLUMNS = {
 }
 
 
-def poverty_detail(lines: DataFrame) -> DataFrame:
+def poverty_detail(lines: DataFrame, with_path: bool = False) -> DataFrame:
     """One row per body row: year, municipality, income_threshold, children, child_poverty_rate.
 
     A '.' is not a missing marker in these files, so it fails the strict parse.
+    ``with_path`` keeps the file path as a first column.
     """
     body = body_rows(lines, POVERTY)
     return body.select(
+        *(["path"] if with_path else []),
         parse_flagged_year(cell(0)).alias("year"),
         cell(1).alias("municipality"),
         cell(2).alias("income_threshold"),
@@ -36,12 +38,12 @@ def poverty_detail(lines: DataFrame) -> DataFrame:
     )
 
 
-def poverty_rate(lines: DataFrame) -> DataFrame:
+def poverty_rate(lines: DataFrame, with_path: bool = False) -> DataFrame:
     """The rate at the low-income threshold: a slice of the detail, never a sum."""
     return (
-        poverty_detail(lines)
+        poverty_detail(lines, with_path)
         .where(F.col("income_threshold") == F.lit(LOW_INCOME))
-        .select("year", "municipality", "child_poverty_rate")
+        .select(*(["path"] if with_path else []), "year", "municipality", "child_poverty_rate")
     )
 
 

@@ -1,48 +1,50 @@
 """Incremental refresh of the merged (year, municipality) panel from six inputs.
 
 Every input table is read as a stream: the three report tables as whole files,
-the school tables and the code lookup as rows. Each micro-batch is staged
-(written below the job folder, one folder per batch, so a replay overwrites
-it), then the batch's *affected keys* are worked out: the (year,
-municipality) pairs whose panel rows can change because of it. Only those
-keys are recomputed, from everything staged so far, and replaced in the panel
-table; all other rows are carried over unchanged.
-
-Affected keys per input:
-
-* report files: the keys in the body rows of files the batch completes;
-* primary rows: their (year, code) pairs, named through the staged lookup;
-* lookup rows: the years in which staged primary facts carry their codes;
-* secondary rows: their (year, derived municipality) pairs.
-
-A key's rows are recomputed whenever any input touching it arrives, so once
-every input is processed the table equals the batch panel over all inputs.
-The key restriction is a semi join on the grouping keys of each per-key
-input, which the optimizer pushes below the aggregations.
+the school tables and the code lookup as rows. Each micro-batch leaves a
+*contribution* in a folder of its own (so a replayed batch overwrites it
+instead of adding to it):
+
+* school rows: their partial sums per (year, code) or (year, municipality);
+  sums are exact, so the current value of a key is the sum of its partials;
+* report lines: the lines are staged, and every file the batch completes is
+  parsed into its rows (regional counts, poverty rates, budget sums per file);
+  a file delivered again replaces its earlier contribution;
+* lookup rows: staged as they are (the lookup is small).
+
+The batch's *affected keys* are the (year, municipality) pairs whose panel
+rows it can change. Only those rows are rebuilt, from the per-key tables that
+the contributions add up to, and replaced in the panel table; all other rows
+are carried over. Per-batch work therefore grows with the batch and with the
+per-key tables, never with all facts seen so far. A key is rebuilt whenever an
+input touching it arrives, so once every input is processed the table equals
+the batch panel over all inputs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from statpanel.functions.numbers import parse_flagged_year, parse_int
+from statpanel.functions.numbers import MONEY
 from statpanel.plans import enrollment as E
 from statpanel.plans import panel as P
 from statpanel.plans import poverty as PV
 from statpanel.plans import spending as S
 from statpanel.session import job_folder
-from statpanel.sources.reports import POVERTY, REGIONAL, body_rows, cell
-from statpanel.sources.tables import key_match, read_keyed, read_table, replace_keys
+from statpanel.sources.tables import filesystem, key_match, read_keyed, read_table, replace_keys
 from statpanel.streaming.runner import read_staged, run_until_caught_up, stage_batch, table_stream
-from statpanel.streaming.spending import complete_files, newest_lines
+from statpanel.streaming.spending import complete_files, file_budget_sums, newest_lines
 
 KEYS = ("year", "municipality")
 REPORT_TABLES = ("spending_report_lines", "regional_report_lines", "poverty_report_lines")
 ROW_TABLES = ("municipality_codes", "primary_enrollment", "secondary_enrollment")
+SECONDARY_SUMS = (*E.TRACK_COLUMNS, "other_tracks")
 
 
 class PanelRefresh:
-    """The staged inputs and the panel table of one refresh job rooted at ``root``."""
+    """Staged inputs, per-batch contributions and the panel table of one job rooted at ``root``."""
 
     def __init__(self, spark: SparkSession, folder: str, root: str):
         self.spark = spark
@@ -50,7 +52,7 @@ class PanelRefresh:
         self.root = root
         self.schemas = {t: read_table(spark, folder, t).schema for t in (*REPORT_TABLES, *ROW_TABLES)}
 
-    # ------------------------------------------------------------ staged inputs
+    # ------------------------------------------------------------ storage
 
     def staging(self, table: str) -> str:
         return f"{self.root}/staging/{table}"
@@ -58,53 +60,114 @@ class PanelRefresh:
     def staged(self, table: str) -> DataFrame:
         return read_staged(self.spark, self.staging(table), self.schemas[table])
 
-    def ready_lines(self, table: str, paths: DataFrame | None = None) -> DataFrame:
-        """Staged lines of complete files (optionally only of ``paths``), newest copy per line."""
-        lines = self.staged(table)
-        if table == "spending_report_lines":
-            lines = S.spending_lines(lines)
-        if paths is not None:
-            lines = lines.join(paths, "path", "left_semi")
-        lines = newest_lines(lines)
-        return lines.join(complete_files(lines), "path", "left_semi")
+    def contribution_root(self, name: str) -> str:
+        return f"{self.root}/contributions/{name}"
+
+    def add_contribution(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write this batch's contribution (replacing a replayed one) and return it as written."""
+        stage_batch(self.spark, self.contribution_root(name), rows, batch_id)
+        return self.spark.read.parquet(f"{self.contribution_root(name)}/batch_id={batch_id}")
+
+    def contributions(self, name: str, schema: StructType) -> DataFrame:
+        """All contributions so far, with the ``batch_id`` that wrote each."""
+        root = self.contribution_root(name)
+        fs, hpath = filesystem(self.spark, root)
+        if not fs.exists(hpath):
+            return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+        return self.spark.read.parquet(root)
+
+    # ------------------------------------------------------------ per-key tables
+
+    def file_rows(self, name: str, schema: StructType) -> DataFrame:
+        """Parsed report rows, each file from its newest delivery only."""
+        rows = self.contributions(name, schema)
+        newest = F.max("batch_id").over(Window.partitionBy("path"))
+        return rows.withColumn("__newest", newest).where(F.col("batch_id") == F.col("__newest")).drop("__newest")
+
+    def regional(self) -> DataFrame:
+        return self.file_rows("regional", self._regional_schema).drop("path", "batch_id")
+
+    def poverty(self) -> DataFrame:
+        return self.file_rows("poverty", self._poverty_schema).drop("path", "batch_id")
+
+    def budget(self) -> DataFrame:
+        per_file = self.file_rows("spending", self._spending_schema)
+        return per_file.groupBy(*KEYS).agg(F.sum("total").cast(MONEY).alias("total"))
 
-    # ------------------------------------------------------------ panel rows
+    def primary_per_code(self) -> DataFrame:
+        partials = self.contributions("primary", self._primary_schema)
+        return partials.groupBy("year", "municipality_code").agg(F.sum("primary_total").alias("primary_total"))
+
+    def secondary(self) -> DataFrame:
+        partials = self.contributions("secondary", self._secondary_schema)
+        return partials.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SECONDARY_SUMS])
 
     def panel_rows(self, affected: DataFrame) -> DataFrame:
-        """Merged panel rows for the ``affected`` keys, from everything staged."""
+        """Merged panel rows for the ``affected`` keys, from the per-key tables."""
 
         def only(df: DataFrame) -> DataFrame:
             return key_match(df, affected, KEYS, "left_semi")
 
-        regional = only(E.regional_counts(self.ready_lines("regional_report_lines")))
-        primary = only(E.enrollment_primary(self.staged("primary_enrollment"), self.staged("municipality_codes")))
-        secondary = only(E.enrollment_secondary(self.staged("secondary_enrollment")))
-        budget = only(S.expenses_budget_totals(self.ready_lines("spending_report_lines")))
-        poverty = only(PV.poverty_rate(self.ready_lines("poverty_report_lines")))
-        return P.merged_panel(E.enrollment_panel(regional, primary, secondary), budget, poverty)
+        primary = E.name_code_totals(self.primary_per_code(), self.staged("municipality_codes"))
+        enrollment = E.enrollment_panel(only(self.regional()), only(primary), only(self.secondary()))
+        return P.merged_panel(enrollment, only(self.budget()), only(self.poverty()))
 
-    # ------------------------------------------------------------ affected keys
+    # ------------------------------------------------------------ contributions of one batch
 
-    def affected_keys(self, table: str, batch: DataFrame) -> DataFrame:
-        """(year, municipality) pairs whose panel rows the staged ``batch`` of ``table`` can change."""
+    def contribute(self, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch's contribution for ``table``; return the (year, municipality) keys it affects."""
         if table in REPORT_TABLES:
-            lines = self.ready_lines(table, batch.select("path").distinct())
+            touched = batch.select("path").distinct()
+            lines = self.staged(table)
             if table == "spending_report_lines":
-                keys = S.detail_rows(lines).select("year", "municipality")
-            else:
-                layout = REGIONAL if table == "regional_report_lines" else POVERTY
-                body = body_rows(lines, layout)
-                year = parse_flagged_year(cell(0)) if layout is POVERTY else parse_int(cell(0))
-                keys = body.select(year.alias("year"), cell(1).alias("municipality"))
-        elif table == "primary_enrollment":
-            per_code = E.primary_code_totals(batch).select("year", "municipality_code")
-            keys = per_code.join(E.municipality_lookup(self.staged("municipality_codes")), "municipality_code")
-        elif table == "municipality_codes":
-            per_code = E.primary_code_totals(self.staged("primary_enrollment")).select("year", "municipality_code")
-            keys = per_code.join(E.municipality_lookup(batch), "municipality_code")
-        else:
-            keys = E.secondary_classified(batch).select("year", "municipality")
-        return keys.select(*KEYS).distinct()
+                lines = S.spending_lines(lines)
+            lines = newest_lines(lines.join(touched, "path", "left_semi"))
+            ready = lines.join(complete_files(lines), "path", "left_semi")
+            name, rows = self._parse(table, ready)
+            written = self.add_contribution(name, rows, batch_id)
+            # Keys of earlier deliveries of the same files may lose rows, so they count too.
+            earlier = self.contributions(name, rows.schema).join(written.select("path").distinct(), "path", "left_semi")
+            return written.select(*KEYS).unionByName(earlier.select(*KEYS))
+        if table == "primary_enrollment":
+            written = self.add_contribution("primary", E.primary_code_totals(batch), batch_id)
+            lookup = E.municipality_lookup(self.staged("municipality_codes"))
+            return written.join(lookup, "municipality_code").select(*KEYS)
+        if table == "secondary_enrollment":
+            return self.add_contribution("secondary", E.enrollment_secondary(batch), batch_id).select(*KEYS)
+        # Lookup rows: name every year in which primary facts carry their codes.
+        per_code = self.primary_per_code().select("year", "municipality_code")
+        return per_code.join(E.municipality_lookup(batch), "municipality_code").select(*KEYS)
+
+    def _parse(self, table: str, lines: DataFrame) -> tuple[str, DataFrame]:
+        """Rows of complete report files, each tagged with its path."""
+        if table == "spending_report_lines":
+            return "spending", file_budget_sums(lines)
+        if table == "regional_report_lines":
+            return "regional", E.regional_counts(lines, with_path=True)
+        return "poverty", PV.poverty_rate(lines, with_path=True)
+
+    def _empty(self, table: str) -> DataFrame:
+        return self.spark.createDataFrame([], self.schemas[table])
+
+    @property
+    def _regional_schema(self) -> StructType:
+        return self._parse("regional_report_lines", self._empty("regional_report_lines"))[1].schema
+
+    @property
+    def _poverty_schema(self) -> StructType:
+        return self._parse("poverty_report_lines", self._empty("poverty_report_lines"))[1].schema
+
+    @property
+    def _spending_schema(self) -> StructType:
+        return self._parse("spending_report_lines", self._empty("spending_report_lines"))[1].schema
+
+    @property
+    def _primary_schema(self) -> StructType:
+        return E.primary_code_totals(self._empty("primary_enrollment")).schema
+
+    @property
+    def _secondary_schema(self) -> StructType:
+        return E.enrollment_secondary(self._empty("secondary_enrollment")).schema
 
     # ------------------------------------------------------------ batches
 
@@ -115,7 +178,7 @@ class PanelRefresh:
                 f"{self.staging(table)}/batch_id={batch_id}"
             )
             affected_root = f"{self.root}/affected/{table}/batch_id={batch_id}"
-            self.affected_keys(table, staged_batch).write.mode("overwrite").parquet(affected_root)
+            self.contribute(table, staged_batch, batch_id).distinct().write.mode("overwrite").parquet(affected_root)
             affected = self.spark.read.parquet(affected_root)
             replace_keys(self.spark, f"{self.root}/panel", self.panel_rows(affected), KEYS, affected)
 
