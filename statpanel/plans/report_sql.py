@@ -93,13 +93,6 @@ WITH {SPENDING_CTES}
 SELECT year, municipality, total FROM spending_subtotals WHERE report_type = 'Begroting'
 """
 
-EXPENSES_DETAIL_KEYS_SQL = f"""
-WITH {SPENDING_CTES}
-SELECT year, municipality, report_type, task, total FROM spending_detail
-UNION ALL
-SELECT year, municipality, report_type, '4.T TOTAL', total FROM spending_subtotals
-"""
-
 SPENDING_CELLS_SQL = f"""
 WITH {SPENDING_LINES}, {SPENDING_BODY}
 SELECT CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^Gemeenten_([0-9]{{4}})_', 1) AS INTEGER) AS year,
