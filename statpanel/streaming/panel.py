@@ -23,7 +23,7 @@ the batch panel over all inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,8 +81,9 @@ class PanelRefresh:
     def file_rows(self, name: str, schema: StructType) -> DataFrame:
         """Parsed report rows, each file from its newest delivery only."""
         rows = self.contributions(name, schema)
-        newest = F.max("batch_id").over(Window.partitionBy("path"))
-        return rows.withColumn("__newest", newest).where(F.col("batch_id") == F.col("__newest")).drop("__newest")
+        # One row per file (its newest batch), joined back: no file's rows meet in one task.
+        newest = rows.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(newest, ["path", "batch_id"], "left_semi")
 
     def regional(self) -> DataFrame:
         return self.file_rows("regional", self._regional_schema).drop("path", "batch_id")
