@@ -468,15 +468,10 @@ def regional_primary_outer_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship panel, written as a table and returned from it."""
-    for name in (
-        "regional_report_lines",
-        "primary_enrollment",
-        "municipality_codes",
-        "secondary_enrollment",
-        "spending_report_lines",
-        "poverty_report_lines",
-    ):
+    for name in ("regional_report_lines", "primary_enrollment", "municipality_codes", "secondary_enrollment"):
         require_rows(_t(spark, folder, name), name)
+    require_rows(S.spending_lines(_spending(spark, folder)), "spending reports")
+    require_rows(_poverty(spark, folder), "poverty reports")
     target = job_folder(spark, "merged_panel", folder) + "/panel"
     return write_table(spark, _merged_panel(spark, folder), target)
 

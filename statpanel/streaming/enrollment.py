@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statpanel.plans import enrollment as E
 from statpanel.session import job_folder
 from statpanel.sources.tables import merge_keyed, read_keyed, read_table, table_path
-from statpanel.streaming.runner import run_until_caught_up, table_stream, with_batch
+from statpanel.streaming.runner import empty_like, run_until_caught_up, table_stream, with_batch
 
 
 def _upsert(spark: SparkSession, root: str, keys: tuple[str, ...]):
@@ -43,7 +43,7 @@ def primary_totals_stream(
     )
     totals = read_keyed(spark, f"{state_root}/totals")
     if totals is None:
-        return E.primary_code_totals(read_table(spark, folder, "primary_enrollment").limit(0))
+        return E.primary_code_totals(empty_like(spark, read_table(spark, folder, "primary_enrollment")))
     return totals.drop("batch_id")
 
 
@@ -76,5 +76,5 @@ def streaming_secondary_enrollment(
     )
     totals = read_keyed(spark, f"{root}/totals")
     if totals is None:
-        return E.enrollment_secondary(read_table(spark, folder, "secondary_enrollment").limit(0))
+        return E.enrollment_secondary(empty_like(spark, read_table(spark, folder, "secondary_enrollment")))
     return totals.drop("batch_id")

@@ -83,3 +83,8 @@ def read_staged(spark: SparkSession, root: str, schema: StructType) -> DataFrame
 def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
     """Tag rows with the id of the batch that produced them (newest batch wins in keyed tables)."""
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """An empty DataFrame with the schema of ``df`` (to give an empty result its columns)."""
+    return spark.createDataFrame([], df.schema)

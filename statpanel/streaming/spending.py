@@ -19,7 +19,7 @@ from statpanel.functions.numbers import MONEY
 from statpanel.plans import spending as S
 from statpanel.session import job_folder
 from statpanel.sources.tables import merge_keyed, read_keyed, read_table, table_path
-from statpanel.streaming.runner import read_staged, run_until_caught_up, stage_batch, table_stream, with_batch
+from statpanel.streaming.runner import empty_like, read_staged, run_until_caught_up, stage_batch, table_stream, with_batch
 
 KEYS = ("year", "municipality")
 FILE_KEYS = ("path", "year", "municipality")
@@ -83,7 +83,7 @@ def budget_totals_stream(
     run_until_caught_up(stream, f"{root}/checkpoint", handle)
     totals = read_keyed(spark, result_root)
     if totals is None:
-        return S.expenses_budget_totals(read_table(spark, folder, "spending_report_lines").limit(0))
+        return S.expenses_budget_totals(empty_like(spark, read_table(spark, folder, "spending_report_lines")))
     return totals.select(*KEYS, "total")
 
 

@@ -71,3 +71,14 @@ def test_streaming_secondary_enrollment(spark, data_root, scratch_dir):
 
 def test_streaming_panel_refresh(spark, data_root, scratch_dir):
     check(streaming_panel_refresh, jobs.merged_panel, spark, os.path.join(data_root, "sf0.001"), scratch_dir, 2)
+
+
+def test_streaming_jobs_on_empty_inputs_give_empty_typed_results(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.001")
+    for name in TABLES:
+        df = read_table(spark, source, name)
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    primary = streaming_primary_enrollment(spark, scratch_dir)
+    budget = streaming_budget_totals(spark, scratch_dir)
+    assert primary.count() == 0 and primary.columns == ["year", "municipality", "primary_total"]
+    assert budget.count() == 0 and budget.columns == ["year", "municipality", "total"]
