@@ -33,6 +33,7 @@ from statpanel.functions.cells import (
     null_markers,
     split_cells,
 )
+from statpanel.session import checkpoint_root
 
 LINE_COLUMNS = ("path", "line_number", "line", "file_modified")
 
@@ -87,7 +88,8 @@ def read_report_lines(spark: SparkSession, root: str, pattern: str = "*.csv") ->
     Files are read line by line in ordinary splits, so a large file is spread
     over many tasks. Line numbers are made exact by numbering lines within
     each split and adding the line counts of the file's earlier splits, taken
-    from a small per-split table.
+    from a small per-split table. The numbered lines are checkpointed once, so
+    a recomputed task can never renumber them.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -101,6 +103,10 @@ def read_report_lines(spark: SparkSession, root: str, pattern: str = "*.csv") ->
             F.col("value").alias("line"),
         )
     )
+    # Both branches below must see the same row ids: materialise them once in
+    # the cluster's checkpoint folder (this also cuts the lineage to the files).
+    checkpoint_root(spark)
+    raw = raw.checkpoint()
     blocks = raw.groupBy("path", "block_start").agg(
         F.min("row_id").alias("block_first_id"), F.count("*").alias("block_lines")
     )
