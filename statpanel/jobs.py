@@ -190,6 +190,11 @@ def report_expense_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return R.report_expense_matrix(S.expenses_totals(_spending(spark, folder)))
 
 
+def report_budget_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget subtotals as a year by municipality matrix."""
+    return R.report_expense_matrix(S.expenses_totals(_spending(spark, folder)), budget_only=True)
+
+
 def report_task_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Budget per task for chosen municipalities with bar positions."""
     return R.report_task_breakdown(S.expenses_budget(_spending(spark, folder)), TASK_CITIES)

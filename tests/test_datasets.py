@@ -189,3 +189,14 @@ def test_openings_and_closings(spark):
     secondary = secondary_rows(spark, [])
     got = sorted(tuple(r) for r in E.school_openings_closings(primary, secondary).collect())
     assert got == [("primary", 2019, 1, 0, 0), ("primary", 2020, 2, 1, 1), ("primary", 2021, 2, 1, 0)]
+
+
+def test_budget_matrix_round_trips_to_budget_totals(spark, sf_small):
+    from statpanel import jobs
+
+    matrix = jobs.report_budget_matrix(spark, sf_small)
+    names = [c for c in matrix.columns if c != "year"]
+    long = matrix.unpivot(["year"], names, "municipality", "total").where("total is not null")
+    got = sorted((r.year, r.municipality, r.total) for r in long.collect())
+    expected = sorted(tuple(r) for r in jobs.expenses_budget_totals(spark, sf_small).collect())
+    assert got == expected
