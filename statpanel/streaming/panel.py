@@ -34,7 +34,14 @@ from statpanel.plans import poverty as PV
 from statpanel.plans import spending as S
 from statpanel.session import job_folder
 from statpanel.sources.tables import filesystem, key_match, read_keyed, read_table, replace_keys
-from statpanel.streaming.runner import read_staged, run_until_caught_up, stage_batch, table_stream
+from statpanel.streaming.runner import (
+    read_staged,
+    run_until_caught_up,
+    stage_batch,
+    stage_lines,
+    staged_lines_of,
+    table_stream,
+)
 from statpanel.streaming.spending import complete_files, file_budget_sums, newest_lines
 
 KEYS = ("year", "municipality")
@@ -116,13 +123,17 @@ class PanelRefresh:
     # ------------------------------------------------------------ contributions of one batch
 
     def contribute(self, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's contribution for ``table``; return the (year, municipality) keys it affects."""
+        """Write the batch's contribution for ``table``; return the (year, municipality) keys it affects.
+
+        For report tables ``batch`` is the batch's distinct paths (the lines are staged already);
+        for the other tables it is the batch's rows.
+        """
         if table in REPORT_TABLES:
-            touched = batch.select("path").distinct()
-            lines = self.staged(table)
+            # ``batch`` holds the distinct paths the batch delivered lines for.
+            lines = staged_lines_of(self.spark, self.staging(table), batch, self.schemas[table])
             if table == "spending_report_lines":
                 lines = S.spending_lines(lines)
-            lines = newest_lines(lines.join(touched, "path", "left_semi"))
+            lines = newest_lines(lines)
             ready = lines.join(complete_files(lines), "path", "left_semi")
             name, rows = self._parse(table, ready)
             written = self.add_contribution(name, rows, batch_id)
@@ -174,10 +185,13 @@ class PanelRefresh:
 
     def handler(self, table: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
-            stage_batch(self.spark, self.staging(table), batch, batch_id)
-            staged_batch = self.spark.read.schema(self.schemas[table]).parquet(
-                f"{self.staging(table)}/batch_id={batch_id}"
-            )
+            if table in REPORT_TABLES:
+                staged_batch = stage_lines(self.spark, self.staging(table), batch, batch_id)
+            else:
+                stage_batch(self.spark, self.staging(table), batch, batch_id)
+                staged_batch = self.spark.read.schema(self.schemas[table]).parquet(
+                    f"{self.staging(table)}/batch_id={batch_id}"
+                )
             affected_root = f"{self.root}/affected/{table}/batch_id={batch_id}"
             self.contribute(table, staged_batch, batch_id).distinct().write.mode("overwrite").parquet(affected_root)
             affected = self.spark.read.parquet(affected_root)

@@ -88,3 +88,30 @@ def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     """An empty DataFrame with the schema of ``df`` (to give an empty result its columns)."""
     return spark.createDataFrame([], df.schema)
+
+
+def stage_lines(spark: SparkSession, root: str, lines: DataFrame, batch_id: int) -> DataFrame:
+    """Stage one batch of report lines and its path index; return the batch's distinct paths.
+
+    Lines go to ``root/lines/batch_id=N``; the distinct paths of the batch go
+    to ``root/index/batch_id=N``. Both are overwritten when a batch is
+    replayed.
+    """
+    stage_batch(spark, f"{root}/lines", lines, batch_id)
+    paths = spark.read.parquet(f"{root}/lines/batch_id={batch_id}").select("path").distinct()
+    stage_batch(spark, f"{root}/index", paths, batch_id)
+    return spark.read.parquet(f"{root}/index/batch_id={batch_id}")
+
+
+def staged_lines_of(spark: SparkSession, root: str, paths: DataFrame, schema: StructType) -> DataFrame:
+    """Every staged line of the files in ``paths``, reading only the batches that hold them.
+
+    The index (one row per path and batch) says which batch folders to open,
+    so the cost follows the touched files, not everything staged so far.
+    """
+    index = spark.read.parquet(f"{root}/index")
+    batches = sorted(r.batch_id for r in index.join(paths, "path", "left_semi").select("batch_id").distinct().collect())
+    if not batches:
+        return spark.createDataFrame([], schema)
+    folders = [f"{root}/lines/batch_id={b}" for b in batches]
+    return spark.read.schema(schema).parquet(*folders).join(paths, "path", "left_semi")

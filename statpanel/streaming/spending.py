@@ -19,7 +19,14 @@ from statpanel.functions.numbers import MONEY
 from statpanel.plans import spending as S
 from statpanel.session import job_folder
 from statpanel.sources.tables import merge_keyed, read_keyed, read_table, table_path
-from statpanel.streaming.runner import empty_like, read_staged, run_until_caught_up, stage_batch, table_stream, with_batch
+from statpanel.streaming.runner import (
+    empty_like,
+    run_until_caught_up,
+    stage_lines,
+    staged_lines_of,
+    table_stream,
+    with_batch,
+)
 
 KEYS = ("year", "municipality")
 FILE_KEYS = ("path", "year", "municipality")
@@ -58,17 +65,15 @@ def budget_totals_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bring the budget totals kept at ``root`` up to date with the spending lines table."""
-    staging = f"{root}/lines"
+    staging = f"{root}/staged"
     per_file_root = f"{root}/file_sums"
     result_root = f"{root}/totals"
     stream = table_stream(spark, folder, "spending_report_lines", max_files_per_trigger)
     line_schema = stream.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = S.spending_lines(batch)
-        stage_batch(spark, staging, batch, batch_id)
-        touched = spark.read.parquet(f"{staging}/batch_id={batch_id}").select("path").distinct()
-        lines = newest_lines(read_staged(spark, staging, line_schema).join(touched, "path", "left_semi"))
+        touched = stage_lines(spark, staging, S.spending_lines(batch), batch_id)
+        lines = newest_lines(staged_lines_of(spark, staging, touched, line_schema))
         ready = lines.join(complete_files(lines), "path", "left_semi")
         sums = with_batch(file_budget_sums(ready), batch_id)
         per_file = merge_keyed(spark, per_file_root, sums, FILE_KEYS, ("batch_id",))
