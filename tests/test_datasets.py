@@ -200,3 +200,14 @@ def test_budget_matrix_round_trips_to_budget_totals(spark, sf_small):
     got = sorted((r.year, r.municipality, r.total) for r in long.collect())
     expected = sorted(tuple(r) for r in jobs.expenses_budget_totals(spark, sf_small).collect())
     assert got == expected
+
+
+def test_expense_matrix_round_trips_to_subtotals(spark, sf_small):
+    from statpanel import jobs
+
+    matrix = jobs.report_expense_matrix(spark, sf_small)
+    names = [c for c in matrix.columns if c != "year"]
+    long = matrix.unpivot(["year"], names, "series", "total").where("total is not null")
+    got = sorted((r.year, *r.series.split("__"), r.total) for r in long.collect())
+    expected = sorted(tuple(r) for r in jobs.expenses_totals(spark, sf_small).collect())
+    assert got == expected
