@@ -195,7 +195,8 @@ class PanelRefresh:
             affected_root = f"{self.root}/affected/{table}/batch_id={batch_id}"
             self.contribute(table, staged_batch, batch_id).distinct().write.mode("overwrite").parquet(affected_root)
             affected = self.spark.read.parquet(affected_root)
-            replace_keys(self.spark, f"{self.root}/panel", self.panel_rows(affected), KEYS, affected)
+            if affected.head(1):
+                replace_keys(self.spark, f"{self.root}/panel", self.panel_rows(affected), KEYS, affected)
 
         return handle
 
