@@ -153,6 +153,11 @@ def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return S.budget_vs_actual(_spending(spark, folder))
 
 
+def budget_task_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each task's share of a municipality's yearly budget and its change against the year before."""
+    return S.budget_task_shares(_spending(spark, folder))
+
+
 def negative_spending_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Spending cells below zero, for review."""
     return S.negative_spending_cells(_spending(spark, folder))

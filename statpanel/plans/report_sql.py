@@ -198,6 +198,27 @@ SELECT year, municipality, task, budget, actual, CAST(actual - budget AS DECIMAL
 FROM grouped WHERE budget IS NOT NULL OR actual IS NOT NULL
 """
 
+BUDGET_TASK_SHARES_SQL = f"""
+WITH {SPENDING_CTES}, budget AS (
+    SELECT year, municipality, task, total FROM spending_detail
+    WHERE report_type = 'Begroting' AND year IS NOT NULL AND municipality IS NOT NULL
+), year_budget AS (
+    SELECT year, municipality, CAST(sum(total) AS DECIMAL(18,3)) AS year_budget FROM budget GROUP BY year, municipality
+), tasks AS (
+    SELECT year, municipality, task, CAST(sum(total) AS DECIMAL(18,3)) AS budget
+    FROM budget WHERE task IS NOT NULL GROUP BY year, municipality, task
+), shares AS (
+    SELECT t.year, t.municipality, t.task, t.budget, y.year_budget,
+           CASE WHEN y.year_budget <> 0 THEN CAST(t.budget AS DOUBLE) / CAST(y.year_budget AS DOUBLE) END AS share
+    FROM tasks t JOIN year_budget y ON t.year = y.year AND t.municipality = y.municipality
+)
+SELECT s.year, s.municipality, s.task, s.budget, s.year_budget, s.share,
+       p.budget AS previous_budget, CAST(s.budget - p.budget AS DECIMAL(18,3)) AS change,
+       p.share AS previous_share, s.share - p.share AS share_change
+FROM shares s LEFT JOIN shares p
+  ON p.municipality = s.municipality AND p.task = s.task AND p.year = s.year - 1
+"""
+
 SPENDING_FILE_YEARS_SQL = """
 SELECT path, regexp_extract(path, '[^/]*$') AS file_name, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
        CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^Gemeenten_([0-9]{4})_', 1) AS INTEGER) AS year,

@@ -299,3 +299,58 @@ def top_budget_municipalities(lines: DataFrame, n: int = 10) -> DataFrame:
     order = Window.partitionBy("year").orderBy(F.col("total").desc(), F.col("municipality").asc())
     ranked = totals.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= n).select("year", F.col("rank").cast("int"), "municipality", "total")
+
+
+def budget_task_shares(lines: DataFrame) -> DataFrame:
+    """Each task's share of a municipality's yearly budget, with the change against the year before.
+
+    Budget detail rows are summed per (year, municipality, task); repeated
+    rows count, as they do in the subtotal. ``year_budget`` is the
+    municipality's budget subtotal for the year (rows without a task
+    included), so the shares of named tasks leave out the part of the
+    budget that has no task. ``previous_budget`` and ``previous_share``
+    belong to the calendar year before (null when that year has no figure
+    for the task); ``change`` and ``share_change`` are the differences.
+
+    The budget is summed once per (year, municipality, task), null task
+    included, with map-side pre-aggregation; the yearly subtotal and the
+    previous year are windows over those sums, whose groups hold one row per
+    task or per year, so the lines are read once and no group of raw rows
+    meets in one task.
+    """
+    detail = (
+        detail_rows(lines)
+        .where((F.col("report_type") == F.lit(BUDGET)) & F.col("year").isNotNull() & F.col("municipality").isNotNull())
+        .select("year", "municipality", "task", "total")
+    )
+    sums = detail.groupBy("year", "municipality", "task").agg(F.sum("total").cast(MONEY).alias("budget"))
+    year_budget = F.sum("budget").over(Window.partitionBy("year", "municipality")).cast(MONEY)
+    shares = (
+        sums.select("year", "municipality", "task", "budget", year_budget.alias("year_budget"))
+        .where(F.col("task").isNotNull())
+        .select(
+            "year",
+            "municipality",
+            "task",
+            "budget",
+            "year_budget",
+            F.when(
+                F.col("year_budget") != 0, F.col("budget").cast("double") / F.col("year_budget").cast("double")
+            ).alias("share"),
+        )
+    )
+    year_before = Window.partitionBy("municipality", "task").orderBy("year").rangeBetween(-1, -1)
+    previous_budget = F.max("budget").over(year_before)
+    previous_share = F.max("share").over(year_before)
+    return shares.select(
+        "year",
+        "municipality",
+        "task",
+        "budget",
+        "year_budget",
+        "share",
+        previous_budget.cast(MONEY).alias("previous_budget"),
+        (F.col("budget") - previous_budget).cast(MONEY).alias("change"),
+        previous_share.alias("previous_share"),
+        (F.col("share") - previous_share).alias("share_change"),
+    )

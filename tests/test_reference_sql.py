@@ -68,6 +68,7 @@ CASES = {
     "top_poverty_municipalities": (jobs.top_poverty_municipalities, RS.TOP_POVERTY_MUNICIPALITIES_SQL, None),
     "poverty_threshold_matrix": (jobs.poverty_threshold_matrix, RS.POVERTY_THRESHOLD_MATRIX_SQL, None),
     "budget_vs_actual": (jobs.budget_vs_actual, RS.BUDGET_VS_ACTUAL_SQL, None),
+    "budget_task_shares": (jobs.budget_task_shares, RS.BUDGET_TASK_SHARES_SQL, None),
     "spending_file_years": (jobs.spending_file_years, RS.SPENDING_FILE_YEARS_SQL, None),
     "report_headers": (jobs.report_headers, RS.REPORT_HEADERS_SQL, None),
     "track_shares": (jobs.track_shares, ES.TRACK_SHARES_SQL, None),
