@@ -158,6 +158,11 @@ def budget_task_shares(spark: SparkSession, folder: str) -> DataFrame:
     return S.budget_task_shares(_spending(spark, folder))
 
 
+def spending_category_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending detail rows with one amount column per cost category over all years."""
+    return S.spending_category_wide(_spending(spark, folder))
+
+
 def negative_spending_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Spending cells below zero, for review."""
     return S.negative_spending_cells(_spending(spark, folder))

@@ -12,6 +12,8 @@ All functions take the spending *lines table* (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -354,3 +356,27 @@ def budget_task_shares(lines: DataFrame) -> DataFrame:
         previous_share.alias("previous_share"),
         (F.col("share") - previous_share).alias("share_change"),
     )
+
+
+WIDE_KEYS = ("year", "path", "line_number", "municipality", "report_type", "task", "total")
+
+
+def spending_category_wide(lines: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
+    """Spending detail with one decimal column per cost category, over all years.
+
+    Each body row keeps its keys, file, line number and total, and gets one
+    column per category named in any year's header; a category the row's file
+    does not have, or a cell without an amount, is null. The column list
+    (``categories``, default: every header category, sorted) comes from the
+    header lines only, so it is bounded by the number of category names, not
+    by the data; each column is a lookup in the row's amount map, which needs
+    no shuffle.
+    """
+    if categories is None:
+        catalog = spending_category_catalog(lines).where(F.col("category").isNotNull())
+        categories = [r[0] for r in catalog.select("category").distinct().orderBy("category").collect()]
+    clashes = sorted(set(categories) & set(WIDE_KEYS))
+    if clashes:
+        raise ValueError(f"category names clash with key columns: {clashes}")
+    detail = detail_rows(lines)
+    return detail.select(*WIDE_KEYS, *[F.col("amounts").getItem(c).alias(c) for c in categories])

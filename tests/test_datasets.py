@@ -211,3 +211,20 @@ def test_expense_matrix_round_trips_to_subtotals(spark, sf_small):
     got = sorted((r.year, *r.series.split("__"), r.total) for r in long.collect())
     expected = sorted(tuple(r) for r in jobs.expenses_totals(spark, sf_small).collect())
     assert got == expected
+
+
+def test_category_wide_round_trips_to_cells(spark, sf_small):
+    from statpanel import jobs
+
+    wide = jobs.spending_category_wide(spark, sf_small)
+    keys = ["year", "path", "line_number", "municipality", "report_type", "task"]
+    names = [c for c in wide.columns if c not in (*keys, "total")]
+    assert names == sorted(names)
+    # Category names hold dots, so the unpivot quotes them.
+    values = [wide[f"`{n}`"] for n in names]
+    long = wide.unpivot(keys, values, "category", "amount").where("amount is not null")
+    got = sorted(tuple(r) for r in long.collect())
+    cells = jobs.spending_cells(spark, sf_small).where("amount is not null")
+    expected = sorted(tuple(r) for r in cells.select(*keys, "category", "amount").collect())
+    assert got == expected
+    assert wide.count() == jobs.expenses_detail(spark, sf_small).where("amounts is not null").count()
