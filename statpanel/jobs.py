@@ -491,6 +491,15 @@ def merged_panel(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, _merged_panel(spark, folder), target)
 
 
+def merged_panel_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged panel with VMBO split into its learning paths, beside spending and poverty."""
+    return P.merged_panel_split(
+        enrollment_panel_split(spark, folder),
+        S.expenses_budget_totals(_spending(spark, folder)),
+        PV.poverty_rate(_poverty(spark, folder)),
+    )
+
+
 def merged_panel_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows with every measure present."""
     return P.merged_panel_complete(_merged_panel(spark, folder))

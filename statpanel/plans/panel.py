@@ -52,6 +52,24 @@ def merged_panel(enrollment: DataFrame, budget_totals: DataFrame, poverty_rates:
     return joined.select(*PANEL_COLUMNS)
 
 
+def merged_panel_split(enrollment_split: DataFrame, budget_totals: DataFrame, poverty_rates: DataFrame) -> DataFrame:
+    """As :func:`merged_panel` over the split enrollment panel.
+
+    ``enrollment_split`` is the enrollment panel with VMBO split into its
+    learning paths; its columns come first (``total`` becomes
+    ``total_enrollment``), then ``education_expenses`` and
+    ``child_poverty_rate``. Splitting changes no total: every column shared
+    with the merged panel is equal, except that ``vmbo`` keeps only VMBO
+    without a learning path and ``vmbo_all`` equals the merged panel's ``vmbo``.
+    """
+    e = enrollment_split.withColumnRenamed("total", "total_enrollment")
+    b = budget_totals.select(*PANEL_KEYS, F.col("total").alias("education_expenses"))
+    p = poverty_rates.select(*PANEL_KEYS, "child_poverty_rate")
+    joined = join_full_outer(join_full_outer(e, b, PANEL_KEYS), p, PANEL_KEYS)
+    enrollment_columns = [c for c in e.columns if c not in PANEL_KEYS]
+    return joined.select(*PANEL_KEYS, *enrollment_columns, "education_expenses", "child_poverty_rate")
+
+
 def all_present(columns) -> Column:
     """True when every listed column is non-null (an explicit conjunction, so Catalyst can use it)."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])

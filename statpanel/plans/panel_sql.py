@@ -6,7 +6,7 @@ under their own names; tests compare the Spark jobs with it.
 
 from __future__ import annotations
 
-from statpanel.plans.enrollment_sql import ENROLLMENT_PANEL
+from statpanel.plans.enrollment_sql import ENROLLMENT_PANEL, ENROLLMENT_PANEL_SPLIT_SQL
 from statpanel.plans.report_sql import EXPENSES_BUDGET_TOTALS_SQL, POVERTY_RATE_SQL
 
 _KEY_MATCH = "{a}.year IS NOT DISTINCT FROM {b}.year AND {a}.municipality IS NOT DISTINCT FROM {b}.municipality"
@@ -35,6 +35,20 @@ WITH {MERGED_PANEL}
 SELECT year, municipality, {MEASURES} FROM merged_panel
 """
 
+MERGED_PANEL_SPLIT_SQL = f"""
+WITH enrollment_split AS ({ENROLLMENT_PANEL_SPLIT_SQL}),
+budget AS ({EXPENSES_BUDGET_TOTALS_SQL}),
+poverty AS ({POVERTY_RATE_SQL}),
+enrollment_budget AS (
+    SELECT coalesce(e.year, b.year) AS year, coalesce(e.municipality, b.municipality) AS municipality,
+           e.* EXCLUDE (year, municipality) RENAME (total AS total_enrollment), b.total AS education_expenses
+    FROM enrollment_split e FULL OUTER JOIN budget b ON {_KEY_MATCH.format(a="e", b="b")}
+)
+SELECT coalesce(eb.year, p.year) AS year, coalesce(eb.municipality, p.municipality) AS municipality,
+       eb.* EXCLUDE (year, municipality), p.child_poverty_rate
+FROM enrollment_budget eb FULL OUTER JOIN poverty p ON {_KEY_MATCH.format(a="eb", b="p")}
+"""
+
 _ALL_PRESENT = " AND ".join(f"{m.strip()} IS NOT NULL" for m in MEASURES.split(","))
 
 MERGED_PANEL_COMPLETE_SQL = f"""

@@ -228,3 +228,15 @@ def test_category_wide_round_trips_to_cells(spark, sf_small):
     expected = sorted(tuple(r) for r in cells.select(*keys, "category", "amount").collect())
     assert got == expected
     assert wide.count() == jobs.expenses_detail(spark, sf_small).where("amounts is not null").count()
+
+
+def test_split_panel_keeps_the_merged_panel(spark, sf_small):
+    from statpanel import jobs
+    from statpanel.plans.panel import PANEL_COLUMNS
+
+    # In the split panel vmbo keeps only VMBO without a learning path; vmbo_all is the whole of VMBO.
+    shared = [c if c != "vmbo" else "vmbo_all" for c in PANEL_COLUMNS]
+    split = jobs.merged_panel_split(spark, sf_small)
+    got = sorted(split.select(*shared).collect(), key=tuple)
+    expected = sorted(jobs.merged_panel(spark, sf_small).select(*PANEL_COLUMNS).collect(), key=tuple)
+    assert [tuple(r) for r in got] == [tuple(r) for r in expected]

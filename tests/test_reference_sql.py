@@ -64,6 +64,7 @@ CASES = {
     "enrollment_totals": (jobs.enrollment_totals, ES.ENROLLMENT_TOTALS_SQL, None),
     "enrollment_secondary_split": (jobs.enrollment_secondary_split, ES.ENROLLMENT_SECONDARY_SPLIT_SQL, None),
     "enrollment_panel_split": (jobs.enrollment_panel_split, ES.ENROLLMENT_PANEL_SPLIT_SQL, None),
+    "merged_panel_split": (jobs.merged_panel_split, PS.MERGED_PANEL_SPLIT_SQL, None),
     "top_budget_municipalities": (jobs.top_budget_municipalities, RS.TOP_BUDGET_MUNICIPALITIES_SQL, None),
     "top_poverty_municipalities": (jobs.top_poverty_municipalities, RS.TOP_POVERTY_MUNICIPALITIES_SQL, None),
     "poverty_threshold_matrix": (jobs.poverty_threshold_matrix, RS.POVERTY_THRESHOLD_MATRIX_SQL, None),
