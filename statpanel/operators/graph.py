@@ -1,12 +1,10 @@
-"""Connected components of a bipartite node–attribute graph, as Spark joins.
-
-Nodes sharing an attribute value are linked; components are the transitive
-closure. Labels propagate by alternating two aggregations (smallest node
-label per attribute, smallest attribute label per node) until no label
-changes. Each round is a pair of shuffles over the edge table; the number of
-rounds grows with the component diameter, not with the data size. Lineage
-is cut with ``checkpoint()`` (into the cluster's checkpoint folder) every few
-rounds so plans stay small.
+"""Connected components as Spark joins.
+
+Labels start as each node's smallest neighbour. Every round passes the smallest
+label along the links and then lets each node take the label of its label, so
+the labelled distance doubles and the number of rounds grows with the logarithm
+of the longest chain, not with the data. Lineage is cut with ``checkpoint()``
+into the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,39 +14,42 @@ from pyspark.sql import functions as F
 
 from statpanel.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 100
+
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of the undirected ``links``; a component is its smallest node.
+
+    Links with a null end are ignored; a node linked to itself is its own component.
+    """
+    checkpoint_root(links.sparkSession)
+    ends = links.select(F.col(a).alias("node"), F.col(b).alias("other")).where("node is not null and other is not null")
+    both = ends.union(ends.select(F.col("other"), F.col("node"))).distinct().checkpoint()
+    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
+    while True:
+        near = both.join(labels.select(F.col("node").alias("other"), "component"), "other")
+        lowest = near.groupBy("node").agg(F.min("component").alias("lowest"))
+        passed = labels.join(lowest, "node").select(
+            "node", F.col("component").alias("before"), F.least("component", "lowest").alias("component")
+        )
+        next_label = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
+        moved = passed.join(next_label, "component").select(
+            "node", F.least("component", "further").alias("component"), "before"
+        )
+        moved = moved.checkpoint()
+        labels = moved.select("node", "component")
+        if moved.where("component != before").isEmpty():
+            return labels
 
 
 def connected_components(edges: DataFrame, node: str, attribute: str) -> DataFrame:
     """Component id (the smallest node of the component) for every node in ``edges``.
 
-    ``edges`` holds (node, attribute) pairs; nulls in ``attribute`` link nothing.
-    Returns (node, component).
+    ``edges`` holds (node, attribute) pairs; nodes that share an attribute value
+    are linked, and nulls in ``attribute`` link nothing. Returns (node, component).
     """
-    checkpoint_root(edges.sparkSession)
-    # The edge list is read in every round: write it once (reliable checkpoint),
-    # so rounds read the small distinct pairs instead of rescanning the input.
-    pairs = (
-        edges.select(F.col(node).alias("node"), F.col(attribute).alias("attr"))
-        .where(F.col("node").isNotNull())
-        .distinct()
-        .checkpoint()
+    pairs = edges.select(F.col(node).alias("node"), F.col(attribute).alias("attr")).where("node is not null").distinct()
+    # Each holder of a value is linked to the value's smallest holder.
+    first = pairs.where("attr is not null").groupBy("attr").agg(F.min("node").alias("first"))
+    found = link_components(pairs.join(first, "attr"), "node", "first")
+    return pairs.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
     )
-    links = pairs.where(F.col("attr").isNotNull())
-    labels = pairs.select("node").distinct().withColumn("component", F.col("node"))
-    for round_no in range(1, MAX_ROUNDS + 1):
-        attr_label = links.join(labels, "node").groupBy("attr").agg(F.min("component").alias("attr_component"))
-        proposed = links.join(attr_label, "attr").groupBy("node").agg(F.min("attr_component").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("proposed"), F.col("component"))).alias("component")
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "before"), "node").where(
-            F.col("component") != F.col("before")
-        )
-        if not changed.head(1):
-            return updated
-        labels = updated
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
