@@ -3,9 +3,10 @@
 Every five-word shingle is hashed once. The top bits of a hash choose one of
 256 bins, and each bin keeps its smallest hash. An empty bin takes the value of
 another one, found by a probe sequence of its own that is the same for every
-document (optimal densification). Of each value only the four lowest bits are
+document (optimal densification). Of each value only four low-order bits are
 stored, so a fingerprint is 16 longs; chance agreements of such short values are
-subtracted when two fingerprints are compared.
+subtracted when two fingerprints are compared. Which four depends on the bin,
+so that a value lent to several bins does not agree by chance in all of them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ SHINGLE_WORDS = 5
 BINS = 256
 BITS = 4
 BIN_SHIFT = 63 - 8  # hashes have 63 bits, of which the top 8 name the bin
+LOW_GROUPS = 11  # groups of four bits to choose from, all far below the bits that are small in a smallest hash
 PER_LONG = 64 // BITS
 LOW_BITS = 0x1111111111111111
 
@@ -36,7 +38,7 @@ def _shingle_hashes(words: Column) -> Column:
 
 
 def _bin_values(hashes: Column) -> Column:
-    """The low bits of the smallest hash of each bin, null for an empty bin.
+    """The smallest hash of each bin, null for an empty bin.
 
     Each bin also gets its largest possible hash as a marker, so that every bin
     occurs in the sorted list; a bin that starts with its marker is empty.
@@ -45,12 +47,14 @@ def _bin_values(hashes: Column) -> Column:
     bin_of = lambda x: F.shiftright(x, BIN_SHIFT)
     smallest = lambda s: F.filter(s, lambda x, k: (k == 0) | (bin_of(x) != bin_of(F.get(s, k - 1))))
     empty = lambda x: x.bitwiseAND((1 << BIN_SHIFT) - 1) == (1 << BIN_SHIFT) - 1
-    low = lambda x: F.when(~empty(x), x.bitwiseAND((1 << BITS) - 1))
-    return F.transform(_with(F.sort_array(F.concat(hashes, markers)), smallest), low)
+    return F.transform(_with(F.sort_array(F.concat(hashes, markers)), smallest), lambda x: F.when(~empty(x), x))
 
 
 def _densified(values: Column) -> Column:
-    """Fill each null from the first filled bin on its probe sequence, which visits every bin."""
+    """Each bin's stored bits; an empty bin has those of the first filled one on its probe sequence.
+
+    A sequence visits every bin, so one is always found.
+    """
 
     def probe(k: Column, first: int, last: int) -> Column:
         step = ((k * 59 + 17) % (BINS // 2)) * 2 + 1
@@ -58,8 +62,9 @@ def _densified(values: Column) -> Column:
         steps = F.sequence(F.lit(first), F.lit(last))
         return F.aggregate(steps, F.lit(None).cast("long"), lambda found, t: F.coalesce(found, F.get(values, at(t))))
 
-    fill = lambda x, k: F.coalesce(x, probe(k, 1, 6), probe(k, 7, 32), probe(k, 33, BINS))
-    return F.transform(values, fill)
+    full = lambda x, k: F.coalesce(x, probe(k, 1, 6), probe(k, 7, 32), probe(k, 33, BINS))
+    stored = lambda x, k: F.call_function("shiftright", x, k % LOW_GROUPS * BITS).bitwiseAND((1 << BITS) - 1)
+    return F.transform(values, lambda x, k: stored(full(x, k), k))
 
 
 def _packed(values: Column) -> Column:

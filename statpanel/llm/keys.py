@@ -13,8 +13,8 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in columns])
 
 
-def _flagged(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``rows`` with ``_likely``: false where ``key`` surely does not occur in ``keys``.
+def split_wide(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` probably occurs in ``keys``, and those whose key surely does not.
 
     The test is a bitmap of 2**18 words of 64 bits whatever the number of keys,
     so it can always be broadcast; once it is full it rules nothing out.
@@ -23,8 +23,9 @@ def _flagged(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     bitmap = keys.select(place.alias("_place"), bit.alias("_bit")).groupBy("_place").agg(
         F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")
     )
-    flagged = rows.withColumn("_place", place).join(F.broadcast(bitmap), "_place", "left")
-    return flagged.withColumn("_likely", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_place", "_bits")
+    marked = rows.withColumn("_place", place).join(F.broadcast(bitmap), "_place", "left")
+    probable = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    return marked.where(probable).select(*rows.columns), marked.where(~probable).select(*rows.columns)
 
 
 def join_wide(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -33,8 +34,6 @@ def join_wide(rows: DataFrame, details: DataFrame, key: str, how: str = "inner")
     Like ``rows.join(details, key, how)`` for an inner, left_semi or left join,
     but rows that surely have no match are not shuffled.
     """
-    flagged = _flagged(rows, details, key)
-    joined = flagged.where("_likely").drop("_likely").join(details, key, how)
-    if how != "left":
-        return joined
-    return joined.unionByName(flagged.where("not _likely").drop("_likely"), allowMissingColumns=True)
+    probable, other = split_wide(rows, details, key)
+    joined = probable.join(details, key, how)
+    return joined.unionByName(other, allowMissingColumns=True) if how == "left" else joined

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statpanel.llm.keys import join_wide, row_key
+from statpanel.llm.keys import join_wide, row_key, split_wide
 from statpanel.llm.words import Words, coefficients, find_words, list_column, mix, text_slices, word_hashes
 from statpanel.operators.graph import link_components
 from statpanel.session import checkpoint_root
@@ -185,19 +185,9 @@ def _may_link(size_a: str, size_b: str, own_a: str, own_b: str) -> Column:
     return near & (7 * F.greatest(own_a, own_b) <= sizes)
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: its id, ``n_shingles`` and ``component_id``.
-
-    ``component_id`` is the smallest id in the row's group of texts linked by a
-    Jaccard similarity of 3/4 or more; a text on its own has its own id. Null
-    and empty texts have no shingles and link with nothing. Equal texts are
-    always in one group. Repeated rows give repeated result rows. An empty
-    table gives an empty result.
-    """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(
-        F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text")
-    )
+def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For rows (id, row, text): those without a partner as (row, size), the others as (row, size, component)."""
+    checkpoint_root(texts.sparkSession)
     alone = _without_partner(texts).checkpoint()
     rows = texts.select("id", "row")
     left = rows.join(alone, "row", "left_anti")
@@ -245,7 +235,23 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     member = sets.select("row", "size", "set_id").distinct().join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left"
     )
-    member = member.select("row", "size", F.coalesce("component", "set_id").alias("component"))
+    return alone, member.select("row", "size", F.coalesce("component", "set_id").alias("component")).checkpoint()
+
+
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per input row: its id, ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest id in the row's group of texts linked by a
+    Jaccard similarity of 3/4 or more; a text on its own has its own id. Null
+    and empty texts have no shingles and link with nothing. Equal texts are
+    always in one group. Repeated rows give repeated result rows. An empty
+    table gives an empty result.
+    """
+    texts = docs.select(
+        F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text")
+    )
+    alone, member = _members(texts)
+    rows = texts.select("id", "row")
     known = rows.join(alone.withColumn("component", F.lit(None).cast("long")).unionByName(member), "row", "left")
     linked = F.col("component").isNotNull() & (F.col("size") > 0)
     smallest = rows.join(member.where("size > 0"), "row").groupBy("component").agg(F.min("id").alias("first_id"))
@@ -254,3 +260,26 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         F.col("size").cast("long").alias("n_shingles"),
         F.when(linked, F.col("first_id")).otherwise(F.col("id")).alias("component_id"),
     )
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
+
+    Of repeated rows one stays, too; rows with null or empty texts all stay,
+    except that repeated ones are kept once.
+    """
+    keyed = docs.withColumn("_row", row_key(id_column, text_column))
+    _, member = _members(keyed.select(F.col(id_column).alias("id"), F.col("_row").alias("row"), F.col(text_column).alias("text")))
+    rows = keyed.select(F.col(id_column).alias("id"), F.col("_row").alias("row"))
+    grouped = rows.join(member, "row")
+    first = grouped.where("size > 0").groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias("first"))
+    # Only texts that may have a partner are looked at: repeated rows are among them.
+    found = grouped.join(first, "component", "left").select(
+        F.col("row").alias("_row"), F.coalesce(F.col("row") == F.col("first"), F.lit(True)).alias("_stays")
+    )
+    found = found.distinct().checkpoint()
+    some, others = split_wide(keyed, found, "_row")
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy(F.lit(0)))
+    some = some.join(found, "_row", "left").withColumn("_copy", copy)
+    some = some.where("_stays is null or (_stays and _copy = 1)")
+    return some.select(*docs.columns).unionByName(others.select(*docs.columns))

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from statpanel.llm.near_duplicates import near_duplicate_groups
+from statpanel.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -87,3 +87,13 @@ def test_documents(spark, data_root, folder):
     rows = [tuple(r) for r in docs.collect()]
     got = sorted((tuple(r) for r in near_duplicate_groups(docs).collect()), key=str)
     assert got == brute_force(rows)
+
+
+def test_one_of_each_group_stays(spark):
+    long = " ".join(f"w{k}" for k in range(40))
+    rows = [(4, long, "d"), (2, long + " x", "b"), (2, long + " x", "b"), (7, "other text of few words", "o"), (None, long, "n"),
+            (8, None, "e"), (9, "", "f"), (9, "", "f"), (None, "alone and without id here", "m")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _label string")
+    got = sorted((tuple(r) for r in one_of_each_group(docs).collect()), key=str)
+    assert got == sorted([rows[1], rows[3], rows[5], rows[6], rows[8]], key=str)
+    assert one_of_each_group(docs.limit(0)).count() == 0
