@@ -10,7 +10,7 @@ carries the range of words that its making depended on.
 1. Symbols of the last round are counted over the corpus. A window of words
    that holds all that a symbol depended on, while the symbol occurs nowhere
    else, cannot occur elsewhere either. In most texts this settles everything.
-2. The windows that are left are compared by a 128-bit hash of their words.
+2. The windows that are left are compared by a 96-bit hash of their words.
 
 Counting looks for what occurs once, so a passage shared by any number of
 texts stays one row per task and no group of copies is gathered anywhere.
@@ -30,6 +30,7 @@ from statpanel.llm.words import coefficients, find_words, list_column, mix, text
 from statpanel.session import checkpoint_root
 
 ROUNDS = 5
+SPARE_BITS = np.uint64(16)  # symbols are counted by 48 bits; two that agree by chance only leave more windows to compare
 WINDOW_WORDS = 35
 
 
@@ -87,7 +88,7 @@ def _symbols(window: int) -> Callable:
                         pa.array(np.concatenate([row[text], row[long]])),
                         pa.array(np.concatenate([sizes[text], sizes[long]])),
                         pa.array(np.concatenate([span, np.full(len(long), -1)])),
-                        pa.array(np.concatenate([symbols.astype(np.int64), row[long]])),
+                        pa.array(np.concatenate([(symbols >> SPARE_BITS).astype(np.int64), row[long]])),
                     ],
                     ["row", "words", "span", "symbol"],
                 )
@@ -155,7 +156,7 @@ def _window_hashes(window: int) -> Callable:
                         pa.array(np.repeat(row, [len(s) for s in starts])),
                         pa.array(np.concatenate(starts).astype(np.int32)),
                         pa.array(mix(a).astype(np.int64)),
-                        pa.array(mix(b).astype(np.int64)),
+                        pa.array((mix(b) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     ],
                     ["row", "start", "a", "b"],
                 )
@@ -201,7 +202,7 @@ def repeated_words(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         F.max("words").alias("words"), F.collect_list("span").alias("spans")
     )
     candidates = own.mapInArrow(_open_windows(window), "row long, open array<int>").checkpoint()
-    windows = join_wide(texts, candidates, "row").mapInArrow(_window_hashes(window), "row long, start int, a long, b long")
+    windows = join_wide(texts, candidates, "row").mapInArrow(_window_hashes(window), "row long, start int, a long, b int")
     alone = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("start").alias("start"))
     alone = alone.where("n = 1").groupBy("row").agg(F.collect_list("start").alias("alone"))
     return candidates.join(alone, "row", "left").mapInArrow(_covered(window), "row long, repeated array<int>")
