@@ -39,11 +39,11 @@ from statpanel.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SKETCH_LONGS = 8
-# log2 of the number of parts for sets of 4**band shingles and more. Small sets
-# get a part per shingle; from 1,024 on there are twice as many parts as the
-# band's smallest set has shingles, which leaves each set clearly more filled
+# log2 of the number of parts for sets of 4**band shingles and more. Sets of less
+# than 64 get a part per shingle; from there on there are twice as many parts as
+# the band's smallest set has shingles, which leaves each set clearly more filled
 # parts than a partner may differ in.
-PART_BITS = np.array([20, 20, 20, 10, 10, *range(11, 64, 2)], dtype=np.uint64)
+PART_BITS = np.array([20, 20, 20, *range(7, 64, 2)], dtype=np.uint64)
 
 
 def shingle_sets(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +95,18 @@ def _parts_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for piece in text_slices(batch, "text"):
             hashes, offsets = shingle_sets(find_words(piece.column("text"), lower=True))
             owner, band, key = sketch_parts(hashes, offsets)
-            order = np.argsort(owner, kind="stable")
-            owner, sizes = owner[order], np.diff(offsets)
-            row = piece.column("row").to_numpy()[owner]
+            # A part that several of these texts share is one row already here.
+            _, first, holders = np.unique(key, return_index=True, return_counts=True)
+            order = np.lexsort((first, owner[first]))
+            first, sizes = first[order], np.diff(offsets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array(sizes[owner] * 64 + band[order]), pa.array(key[order].astype(np.int64))],
-                ["row", "size_band", "part"],
+                [
+                    pa.array(piece.column("row").to_numpy()[owner[first]]),
+                    pa.array(sizes[owner[first]] * 64 + band[first]),
+                    pa.array(key[first].astype(np.int64)),
+                    pa.array(holders[order].astype(np.int32)),
+                ],
+                ["row", "size_band", "part", "holders"],
             )
 
 
@@ -111,38 +117,47 @@ def _bit_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _sets_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An id for each text's shingle set, the same for equal sets."""
+    for batch in batches:
+        for piece in text_slices(batch, "text"):
+            hashes, offsets = shingle_sets(find_words(piece.column("text"), lower=True))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
+            sizes = np.diff(offsets)
+            ids = mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes.astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("row"), pa.array(ids.astype(np.int64)), pa.array(sizes)], ["row", "set_id", "size"]
+            )
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_slices(batch, "text"):
             hashes, offsets = shingle_sets(find_words(piece.column("text"), lower=True))
             owner, band, key = sketch_parts(hashes, offsets)
             order = np.argsort(owner, kind="stable")
             n = piece.num_rows
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
-            same = mix((sums[offsets[1:]] - sums[offsets[:-1]]) + np.diff(offsets).astype(np.uint64))
             tagged = (key[order].astype(np.int64) << 6) | band[order]
             yield pa.RecordBatch.from_arrays(
                 [
-                    piece.column("row"),
-                    pa.array(same.astype(np.int64)),
+                    piece.column("set_id"),
                     pa.array(np.diff(offsets)),
                     list_column(hashes.astype(np.int64), offsets),
                     list_column(tagged, np.searchsorted(owner[order], np.arange(n + 1))),
                     list_column(_bit_sketches(hashes, offsets), np.arange(n + 1) * SKETCH_LONGS),
                 ],
-                ["row", "set_id", "size", "shingles", "parts", "bits"],
+                ["set_id", "size", "shingles", "parts", "bits"],
             )
 
 
 def _without_partner(texts: DataFrame) -> DataFrame:
     """Rows (row, size) of texts with too many parts of their own to have a near duplicate."""
-    parts = texts.mapInArrow(_parts_of_texts, "row long, size_band long, part long")
-    alone = parts.groupBy("part").agg(
-        F.count("*").alias("n"), F.min("row").alias("row"), F.min("size_band").alias("size_band")
-    )
+    # Nearly all parts occur once, so there is nothing to gain from aggregating them before the shuffle.
+    parts = texts.mapInArrow(_parts_of_texts, "row long, size_band long, part long, holders int")
+    alone = parts.withColumn("holders", F.sum("holders").over(Window.partitionBy("part"))).where("holders = 1")
     size = F.shiftright("size_band", 6)
     bands = F.when(F.floor(size * 4 / 3) >= F.pow(F.lit(4), (F.col("size_band") % 64) + 1), 2).otherwise(1)
-    per_band = alone.where("n = 1").groupBy("row", "size_band").agg(F.count("*").alias("own_parts"))
+    per_band = alone.groupBy("row", "size_band").agg(F.count("*").alias("own_parts"))
     per_band = per_band.where(F.col("own_parts") > F.floor(size / 3)).select("row", size.alias("size"), "size_band")
     # A set sketched for two bands is done when neither has a partner for it.
     per_text = per_band.groupBy("row", "size").agg(F.count("*").alias("done"), F.max(bands).alias("bands"))
@@ -155,8 +170,9 @@ def _similar(size_a: Column, size_b: Column, common: Column) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose similarity is 3/4 or more."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("in_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("in_b"))
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    needed = join_wide(sets.select("set_id", "shingles"), ends, "set_id", "left_semi")
+    left, right = needed.toDF("a", "in_a"), needed.toDF("b", "in_b")
     common = F.size(F.array_intersect("in_a", "in_b"))
     both = pairs.join(left, "a").join(right, "b")
     return both.where(_similar(F.size("in_a"), F.size("in_b"), common)).select("a", "b")
@@ -191,12 +207,18 @@ def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     alone = _without_partner(texts).checkpoint()
     rows = texts.select("id", "row")
     left = rows.join(alone, "row", "left_anti")
-    sets = join_wide(texts.select("row", "text"), left.select("row").distinct(), "row", "left_semi").mapInArrow(
-        _sets_of_texts,
-        "row long, set_id long, size long, shingles array<long>, parts array<long>, bits array<long>",
+    texts = texts.select("row", "text")
+    sets = join_wide(texts, left.select("row").distinct(), "row", "left_semi").mapInArrow(
+        _set_ids, "row long, set_id long, size long"
+    )
+    sets = sets.distinct().checkpoint()
+    # Of equal sets only one text is read again.
+    one = sets.where("size > 0").groupBy("set_id").agg(F.min("row").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(0)))
+    distinct = join_wide(texts, one, "row").withColumn("copy", copy).where("copy = 1").mapInArrow(
+        _sets, "set_id long, size long, shingles array<long>, parts array<long>, bits array<long>"
     )
-    sets = sets.checkpoint()
-    distinct = sets.where("size > 0").dropDuplicates(["set_id"]).drop("row").checkpoint()
+    distinct = distinct.checkpoint()
     rare = _rare_parts(distinct).checkpoint()
 
     typical = rare.groupBy("part").agg(F.min(F.struct("own", "set_id", "size")).alias("t"))
@@ -232,9 +254,7 @@ def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest = _verified(rest.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct(), distinct)
     groups = link_components(links.union(rest), "a", "b")
 
-    member = sets.select("row", "size", "set_id").distinct().join(
-        groups.withColumnRenamed("node", "set_id"), "set_id", "left"
-    )
+    member = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return alone, member.select("row", "size", F.coalesce("component", "set_id").alias("component")).checkpoint()
 
 
