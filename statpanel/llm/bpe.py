@@ -33,7 +33,7 @@ PIECE = regex.compile(
 )
 NO_PAIR = np.iinfo(np.int64).max
 CELLS_AT_ONCE = 1 << 21
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 20
 
 
 def vocabulary_json(path: str | None = None) -> str:

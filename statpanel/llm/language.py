@@ -27,6 +27,7 @@ from statpanel.llm.words import Words, find_words, mix, text_slices, word_hashes
 UNKNOWN = "und"
 FEATURES = 1 << 18
 EDGE = 12  # n-grams come from a word's first and last 12 bytes; longer words also have their lexicon feature
+AT_ONCE = 1 << 14
 PASSAGE_WORDS = 40
 PASSAGES_PER_TEXT = 4
 
@@ -66,14 +67,14 @@ def _word_scores(model: LanguageModel, words: Words) -> np.ndarray:
     hashes = word_hashes(words)
     _, pick, inverse = np.unique(hashes, return_index=True, return_inverse=True)
     scores = np.empty((len(pick), len(model.languages)))
-    for k in range(0, len(pick), 1 << 14):
-        part = pick[k : k + (1 << 14)]
+    for k in range(0, len(pick), AT_ONCE):
+        part = pick[k : k + AT_ONCE]
         scores[k : k + len(part)] = model.weights[word_features(words, part, hashes)].sum(axis=1)
     return scores[inverse]
 
 
 def fit_language_model(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "lang", max_texts: int = 3000, seed: int = 0
+    labelled: DataFrame, text_column: str = "text", label_column: str = "lang", max_texts: int = 2000, seed: int = 0
 ) -> LanguageModel:
     """Fit on at most about ``max_texts`` of the labelled texts, chosen by a hash of the text.
 
@@ -105,7 +106,9 @@ def fit_language_model(
     # Half of the passages are joined in pairs, so that changes of language are seen.
     half = len(passages) // 4 * 2
     offsets = np.concatenate([found.offsets[:half:2], found.offsets[half:]])
-    features = word_features(found, np.arange(len(found.starts)), word_hashes(found))
+    hashes, every = word_hashes(found), np.arange(len(found.starts))
+    parts = [word_features(found, every[k : k + AT_ONCE], hashes).astype(np.int32) for k in range(0, len(every), AT_ONCE)]
+    features = np.concatenate(parts) if parts else np.zeros((0, 1), np.int32)
     weights, transitions = crf.train(features, labels, offsets, FEATURES, len(languages), epochs=4, seed=seed)
     return LanguageModel(languages, weights.astype(np.float32), transitions)
 
