@@ -37,10 +37,8 @@ DEFAULT_NULL_MARKERS = (
 # The statistics office writes '.' for a suppressed or unknown figure.
 DOT_MARKER = "."
 
-# One cell: a double-quoted run (with "" as a literal quote) or an unquoted run
-# without separators. The look-behind anchors each cell at the line start or just
-# after a separator, so empty cells are kept and separators inside quotes are not split.
-_CELL_PATTERN = r'(?<=^|;)("(?:[^"]|"")*"|[^;"]*)'
+# Stands for a separator outside quotes while a line is split; it occurs in no text.
+_SEPARATOR = "\x1f"
 
 
 def clean_line(line: Column) -> Column:
@@ -49,9 +47,16 @@ def clean_line(line: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """Split a cleaned ';'-separated line into unquoted cell texts (array<string>)."""
-    raw = F.regexp_extract_all(line, F.lit(_CELL_PATTERN), 1)
-    return F.transform(raw, unquote)
+    """Split a cleaned ';'-separated line into unquoted cell texts (array<string>).
+
+    Between quotes, which are every second part of the line when it is cut at
+    its quotes, ';' does not separate. After an unclosed quote the rest of the
+    line is one cell, so no text is lost.
+    """
+    parts = F.transform(
+        F.split(line, '"', -1), lambda part, k: F.when(k % 2 == 0, F.replace(part, F.lit(";"), F.lit(_SEPARATOR))).otherwise(part)
+    )
+    return F.transform(F.split(F.array_join(parts, '"'), _SEPARATOR, -1), unquote)
 
 
 def unquote(cell: Column) -> Column:

@@ -15,17 +15,19 @@ MONEY = "decimal(18,3)"
 
 # A plain decimal number: optional sign, digits, optionally '.' and digits.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# The same without a fraction other than zero, for counts and years.
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
 
 
 def is_plain_number(text: Column) -> Column:
     return text.rlike(PLAIN_NUMBER)
 
 
-def _strict(text: Column, what: str, cast_to: str) -> Column:
+def _strict(text: Column, what: str, cast_to: str, pattern: str = PLAIN_NUMBER) -> Column:
     bad = F.raise_error(F.concat(F.lit(f"cannot parse {what}: '"), text, F.lit("'")))
     return (
         F.when(text.isNull(), F.lit(None).cast(cast_to))
-        .when(is_plain_number(text), text.cast("decimal(38,10)").cast(cast_to))
+        .when(text.rlike(pattern), text.cast("decimal(38,10)").cast(cast_to))
         .otherwise(bad.cast(cast_to))
     )
 
@@ -36,13 +38,13 @@ def parse_money(text: Column) -> Column:
 
 
 def parse_count(text: Column) -> Column:
-    """A head count as bigint; null stays null, bad text fails."""
-    return _strict(text, "count", "bigint")
+    """A head count as bigint; null stays null, bad text and fractions fail."""
+    return _strict(text, "count", "bigint", WHOLE_NUMBER)
 
 
 def parse_int(text: Column) -> Column:
-    """A year or other small integer; null stays null, bad text fails."""
-    return _strict(text, "integer", "int")
+    """A year or other small integer; null stays null, bad text and fractions fail."""
+    return _strict(text, "integer", "int", WHOLE_NUMBER)
 
 
 def parse_flagged_year(text: Column) -> Column:

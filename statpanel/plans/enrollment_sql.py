@@ -421,12 +421,17 @@ QUALIFY row_number() OVER (PARTITION BY {SECONDARY_CONTENT} ORDER BY _id) = 1
 """
 
 REPORT_ENROLLMENT_MATRIX_SQL = f"""
-WITH {ENROLLMENT_PANEL}
+WITH {ENROLLMENT_PANEL}, once AS (
+    SELECT year, municipality,
+           max(total - coalesce(primary_total, 0)) + sum(DISTINCT coalesce(primary_total, 0)) AS total
+    FROM enrollment_panel WHERE municipality IN {CHOSEN_CITIES}
+    GROUP BY year, municipality
+)
 SELECT year,
        sum(CASE WHEN municipality = 'Amsterdam' THEN total END) AS "Amsterdam",
        sum(CASE WHEN municipality = 'Eindhoven' THEN total END) AS "Eindhoven",
        sum(CASE WHEN municipality = 'Utrecht (gemeente)' THEN total END) AS "Utrecht (gemeente)"
-FROM enrollment_panel WHERE municipality IN {CHOSEN_CITIES}
+FROM once
 GROUP BY year
 """
 

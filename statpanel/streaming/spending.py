@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statpanel.functions.cells import clean_line
 from statpanel.functions.numbers import MONEY
 from statpanel.plans import spending as S
 from statpanel.session import job_folder
@@ -32,14 +33,24 @@ KEYS = ("year", "municipality")
 FILE_KEYS = ("path", "year", "municipality")
 
 
+LONGEST_PREAMBLE = 4
+
+
 def complete_files(lines: DataFrame) -> DataFrame:
-    """Paths whose staged lines are exactly 1..n (every line present once)."""
+    """Paths whose staged lines are exactly 1..n and end with the footer.
+
+    The footer is the only line after the preamble that has text and no
+    separator, so the first part of a file is never taken for the whole.
+    """
     per_file = lines.groupBy("path").agg(
         F.count_distinct("line_number").alias("lines"),
         F.min("line_number").alias("first"),
         F.max("line_number").alias("last"),
+        F.max_by("line", "line_number").alias("end"),
     )
-    return per_file.where((F.col("first") == 1) & (F.col("lines") == F.col("last"))).select("path")
+    text = F.trim(clean_line(F.col("end")))
+    footer = (F.col("last") > LONGEST_PREAMBLE) & (text != "") & ~text.contains(";")
+    return per_file.where((F.col("first") == 1) & (F.col("lines") == F.col("last")) & footer).select("path")
 
 
 def newest_lines(lines: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from statpanel.functions.cells import split_cells
+from statpanel.functions.numbers import parse_count
 from statpanel.functions.rowsum import row_sum_min_count, row_sum_strict, row_sum_zero
 from statpanel.functions.text import capitalize_name, municipality_from_place
 from statpanel.functions.tracks import classify_subtrack, classify_track
@@ -46,3 +50,24 @@ def test_capitalize_lowercases_every_later_letter(spark):
     got = df.select(capitalize_name(F.col("p")).alias("c"), municipality_from_place(F.col("p")).alias("m")).collect()
     assert [r.c for r in got] == ["Den helder", "Utrecht", "'s-hertogenbosch", "Één", None]
     assert [r.m for r in got] == ["Den helder", "Utrecht (gemeente)", "'s-hertogenbosch", "Één", None]
+
+
+def test_cells_keep_all_text(spark):
+    # Made-up lines for the test: inner quotes, an unclosed quote, a very long quoted cell.
+    long = "x;" * 10000
+    lines = {
+        'a;"b;c";;"d ""e"" f"': ["a", "b;c", "", 'd "e" f'],
+        'Hof "De Es";5': ['Hof "De Es"', "5"],
+        'a;"open;3;4': ["a", '"open;3;4'],
+        f'"{long}";1': [long, "1"],
+        "": [""],
+    }
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(split_cells(F.col("line"))).collect()
+    assert [r[0] for r in got] == list(lines.values())
+
+
+def test_fractions_are_no_counts(spark):
+    counts = spark.createDataFrame([("12",), ("12.0",), (None,)], "text string").select(parse_count(F.col("text")))
+    assert [r[0] for r in counts.collect()] == [12, 12, None]
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("12.5",)], "text string").select(parse_count(F.col("text"))).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from statpanel.operators.graph import link_components
 from statpanel.operators.keys import (
     append_subtotals,
     cross_section,
@@ -78,3 +79,9 @@ def test_pivot_and_unstack(spark):
     assert got == {(2020, "A"): (2, 0), (2021, "A"): (0, 0), (2021, "B"): (1, 0)}
     matrix = unstack_key(df.where("year = 2021"), ["year"], "place", "n", ["A", "B", "C"]).first()
     assert (matrix.A, matrix.B, matrix.C) == (None, 1, None)
+
+
+def test_long_chain_of_links_is_one_component(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(300)] + [(1000, 1001), (7, None)], "a int, b int")
+    got = {r.node: r.component for r in link_components(links, "a", "b").collect()}
+    assert got == {k: 0 for k in range(301)} | {1000: 1000, 1001: 1000}

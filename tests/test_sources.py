@@ -47,19 +47,19 @@ def test_report_files_round_trip_with_exact_line_numbers(spark, data_root, scrat
 def test_normal_names():
     assert normal_name("ONDERWIJSTYPE VO EN LEER- OF VERBLIJFSJAAR") == "onderwijstype_vo_en_leer_of_verblijfsjaar"
     assert normal_name("Gemeente code") == "gemeente_code"
-    assert normal_name("_id") == "id"
+    assert normal_name("_id") == "_id"
 
 
 def test_read_export_types_markers_and_quotes(spark, scratch_dir):
     # Made-up rows for the test: a quoted comma, an empty cell, a missing marker.
     path = os.path.join(scratch_dir, "secondary.csv")
     with open(path, "w", encoding="utf-8") as out:
-        out.write("SCHOOLJAAR,PLAATSNAAM VESTIGING,LEERJAAR,AANTAL LEERLINGEN,NAAM\n")
-        out.write('2020,"DEN HELDER",3,12,"School, de ""Brug"""\n')
-        out.write("2021,UTRECHT,,NA,x\n")
-    types = {k: v for k, v in SECONDARY_TYPES.items() if k != "_id"}
-    rows = read_export(spark, path, types=types).orderBy("schooljaar").collect()
+        out.write("_id,SCHOOLJAAR,PLAATSNAAM VESTIGING,LEERJAAR,AANTAL LEERLINGEN,NAAM\n")
+        out.write('1,2020,"DEN HELDER",3,12,"School, de ""Brug"""\n')
+        out.write("2,2021,UTRECHT,,NA,x\n")
+    rows = read_export(spark, path, types=SECONDARY_TYPES).orderBy("schooljaar").collect()
     assert rows[0].asDict() == {
+        "_id": 1,
         "schooljaar": 2020,
         "plaatsnaam_vestiging": "DEN HELDER",
         "leerjaar": 3,

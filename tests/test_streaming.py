@@ -82,3 +82,17 @@ def test_streaming_jobs_on_empty_inputs_give_empty_typed_results(spark, data_roo
     budget = streaming_budget_totals(spark, scratch_dir)
     assert primary.count() == 0 and primary.columns == ["year", "municipality", "primary_total"]
     assert budget.count() == 0 and budget.columns == ["year", "municipality", "total"]
+
+
+def test_first_part_of_a_file_gives_no_result(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.001")
+    lines = read_table(spark, source, "spending_report_lines")
+    path = lines.agg(F.min("path")).first()[0]
+    target = os.path.join(scratch_dir, "spending_report_lines.parquet")
+    early = (F.col("path") != path) | (F.col("line_number") <= 9)
+    lines.where(early).coalesce(1).write.mode("append").parquet(target)
+    complete = spark_rows(jobs.expenses_budget_totals(spark, source))
+    before = spark_rows(streaming_budget_totals(spark, scratch_dir))
+    assert 0 < len(before) < len(complete)
+    lines.where(~early).coalesce(1).write.mode("append").parquet(target)
+    assert spark_rows(streaming_budget_totals(spark, scratch_dir)) == complete
