@@ -78,8 +78,8 @@ class ByteBpe:
         """Encode pieces of at most ``leaves`` bytes, a power of two; returns int32 ids as bytes."""
         n, depth = len(pieces), leaves.bit_length() - 1
         ids = np.full((n, leaves + 1), -1, dtype=np.int64)
-        for k, piece in enumerate(pieces):
-            ids[k, : len(piece)] = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        lengths = np.fromiter(map(len, pieces), np.int64, n)
+        ids[np.arange(leaves + 1) < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         # Symbols keep their first byte's place; before and after link the ones that are left.
         after = np.tile(np.arange(1, leaves + 2), (n, 1))
         before = np.tile(np.arange(-1, leaves), (n, 1))
@@ -109,8 +109,8 @@ class ByteBpe:
             self._update(tree, row[inner], start[inner] + leaves, into[inner])
             row = row[tree[row, 1] != NO_PAIR]
         kept = ids[:, :-1] >= 0
-        flat, ends = ids[:, :-1][kept].astype(np.int32), np.cumsum(kept.sum(axis=1)) * 4
-        data = flat.tobytes()
+        data = ids[:, :-1][kept].astype(np.int32).tobytes()
+        ends = (np.cumsum(kept.sum(axis=1)) * 4).tolist()
         return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
     @staticmethod
@@ -123,14 +123,16 @@ class ByteBpe:
 
     def _learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces that the cache lacks, in groups of similar length."""
-        groups: dict[int, list[str]] = {}
+        groups: dict[int, tuple[list[str], list[bytes]]] = {}
         for piece in pieces:
-            groups.setdefault(max(2, 1 << (len(piece.encode()) - 1).bit_length()), []).append(piece)
-        for leaves, group in groups.items():
-            step = max(1, CELLS_AT_ONCE // leaves)
-            for k in range(0, len(group), step):
-                part = group[k : k + step]
-                self.cache.update(zip(part, self._merge([p.encode() for p in part], leaves), strict=True))
+            data = piece.encode()
+            texts, encoded = groups.setdefault((len(data) - 1).bit_length() or 1, ([], []))
+            texts.append(piece)
+            encoded.append(data)
+        for depth, (texts, encoded) in groups.items():
+            step = max(1, CELLS_AT_ONCE >> depth)
+            for k in range(0, len(texts), step):
+                self.cache.update(zip(texts[k : k + step], self._merge(encoded[k : k + step], 1 << depth), strict=True))
 
     def _pieces(self, text: str) -> list[str]:
         if self.split is None or not any(token in text for token in self.special):
@@ -144,7 +146,7 @@ class ByteBpe:
             self.cache.clear()
         self.cache.update({t: np.array([i], np.int32).tobytes() for t, i in self.special.items()})
         pieces = [self._pieces(t) for t in texts]
-        self._learn({p for found in pieces for p in found} - self.cache.keys())
+        self._learn(set().union(*pieces).difference(self.cache))
         return [b"".join(map(self.cache.__getitem__, found)) for found in pieces]
 
     def decode(self, ids: list[int]) -> str:
