@@ -8,16 +8,20 @@ wrote). Input tables, all Parquet, named after their dataset:
 * ``spending_report_lines``, ``regional_report_lines``, ``poverty_report_lines``:
   report files as lines (path, line_number, line, file_modified);
 * ``primary_enrollment``, ``secondary_enrollment``: school facts;
-* ``municipality_codes``: the code lookup.
+* ``municipality_codes``: the code lookup;
+* ``secondary_locations``: the register that places secondary locations in municipalities;
+* ``poverty_release_lines``: the yearly publications of the poverty report, as lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.operators.clusters import profile_clusters
-from statpanel.operators.joins import join_full_outer
+from statpanel.operators.joins import join_full_outer, join_semi_entities
 from statpanel.operators.stats import exact_quantiles, ols_fit, ols_table
 from statpanel.plans import enrollment as E
 from statpanel.plans import files as FL
@@ -195,14 +199,21 @@ def top_budget_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     return S.top_budget_municipalities(_spending(spark, folder))
 
 
+def _spending_years(spark, folder) -> list[int]:
+    """The years of the spending files, from their names."""
+    years = S.spending_file_years(_spending(spark, folder)).select("year").distinct()
+    return sorted(row.year for row in years.collect())
+
+
 def report_expense_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Spending subtotals as a year by (municipality, report type) matrix."""
-    return R.report_expense_matrix(S.expenses_totals(_spending(spark, folder)))
+    """Spending subtotals per municipality and report type, with one column per year."""
+    return R.report_expense_matrix(S.expenses_totals(_spending(spark, folder)), _spending_years(spark, folder))
 
 
 def report_budget_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Budget subtotals as a year by municipality matrix."""
-    return R.report_expense_matrix(S.expenses_totals(_spending(spark, folder)), budget_only=True)
+    """Budget subtotals per municipality, with one column per year."""
+    totals = S.expenses_totals(_spending(spark, folder))
+    return R.report_expense_matrix(totals, _spending_years(spark, folder), budget_only=True)
 
 
 def report_task_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,6 +297,16 @@ def province_secondary_enrollment(spark: SparkSession, folder: str) -> DataFrame
     return E.province_secondary_enrollment(_secondary(spark, folder))
 
 
+def grade_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Each secondary cohort beside its next grade a year later, to see where pupils leave or join."""
+    return E.grade_progression(_secondary(spark, folder))
+
+
+def secondary_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Secondary pupils per year and code of the municipality that each school lies in."""
+    return E.secondary_by_code(_secondary(spark, folder), _t(spark, folder, "secondary_locations"))
+
+
 def board_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """Secondary pupils and locations per school board and year, ranked."""
     return E.board_enrollment(_secondary(spark, folder))
@@ -412,6 +433,11 @@ def poverty_threshold_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return PV.poverty_threshold_matrix(_poverty(spark, folder))
 
 
+def poverty_provisional_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each provisional poverty figure differs from the final one published later."""
+    return PV.provisional_revisions(_t(spark, folder, "poverty_release_lines"))
+
+
 def national_child_poverty(spark: SparkSession, folder: str) -> DataFrame:
     """National children per year and threshold with the spread of rates."""
     return PV.national_child_poverty(_poverty(spark, folder))
@@ -425,19 +451,24 @@ def top_poverty_municipalities(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ panel
 
 
-def _enrollment_panel(spark, folder) -> DataFrame:
+def _chosen(rows: DataFrame, municipalities: Sequence[str] | None) -> DataFrame:
+    """Rows of the chosen municipalities. Applied to each source, so that the panel's joins see no others."""
+    return rows if municipalities is None else join_semi_entities(rows, "municipality", municipalities)
+
+
+def _enrollment_panel(spark, folder, municipalities: Sequence[str] | None = None) -> DataFrame:
     return E.enrollment_panel(
-        E.regional_counts(_regional(spark, folder)),
-        E.enrollment_primary(_primary(spark, folder), _codes(spark, folder)),
-        E.enrollment_secondary(_secondary(spark, folder)),
+        _chosen(E.regional_counts(_regional(spark, folder)), municipalities),
+        _chosen(E.enrollment_primary(_primary(spark, folder), _codes(spark, folder)), municipalities),
+        _chosen(E.enrollment_secondary(_secondary(spark, folder)), municipalities),
     )
 
 
-def _merged_panel(spark, folder) -> DataFrame:
+def _merged_panel(spark, folder, municipalities: Sequence[str] | None = None) -> DataFrame:
     return P.merged_panel(
-        _enrollment_panel(spark, folder),
-        S.expenses_budget_totals(_spending(spark, folder)),
-        PV.poverty_rate(_poverty(spark, folder)),
+        _enrollment_panel(spark, folder, municipalities),
+        _chosen(S.expenses_budget_totals(_spending(spark, folder)), municipalities),
+        _chosen(PV.poverty_rate(_poverty(spark, folder)), municipalities),
     )
 
 
@@ -562,22 +593,32 @@ def enrollment_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_enrollment_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly enrollment levels for the chosen municipalities."""
-    return R.report_enrollment_levels(_enrollment_panel(spark, folder), DEFAULT_CITIES)
+    return R.report_enrollment_levels(_enrollment_panel(spark, folder, DEFAULT_CITIES), DEFAULT_CITIES)
 
 
 def report_enrollment_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Total enrollment as a year by chosen municipality matrix."""
-    return R.report_enrollment_matrix(_enrollment_panel(spark, folder), DEFAULT_CITIES)
+    return R.report_enrollment_matrix(_enrollment_panel(spark, folder, DEFAULT_CITIES), DEFAULT_CITIES)
 
 
 def report_municipal_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Enrollment levels beside spending and poverty for the chosen municipalities."""
-    return R.report_municipal_profile(_merged_panel(spark, folder), DEFAULT_CITIES)
+    return R.report_municipal_profile(_merged_panel(spark, folder, DEFAULT_CITIES), DEFAULT_CITIES)
+
+
+def municipality_reports(
+    spark: SparkSession, folder: str, municipalities: Sequence[str] | None = None
+) -> DataFrame:
+    """Sorted yearly profile series of the chosen municipalities (default: all), also written as a table."""
+    rows = R.municipality_reports(_merged_panel(spark, folder, municipalities), municipalities)
+    order = ("municipality", "position")
+    target = job_folder(spark, "municipality_reports", folder) + "/series"
+    return write_table(spark, rows.orderBy(*order), target).orderBy(*order)
 
 
 def report_track_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Nine enrollment series per chosen municipality and year, long."""
-    return R.report_track_trends(_merged_panel(spark, folder), DEFAULT_CITIES)
+    return R.report_track_trends(_merged_panel(spark, folder, DEFAULT_CITIES), DEFAULT_CITIES)
 
 
 def _regression_rows(spark, folder) -> DataFrame:

@@ -257,6 +257,46 @@ def enrollment_secondary_long(secondary: DataFrame) -> DataFrame:
     return rows.groupBy("year", "municipality", "track").agg(F.sum("pupils").alias("pupils"))
 
 
+def grade_progression(secondary: DataFrame) -> DataFrame:
+    """Pupils per year, municipality, track and grade beside those of the next grade a year later.
+
+    A cohort keeps its year minus its grade, so the next group is the one a
+    year later in the same window. ``progression`` exceeds 1 where pupils join;
+    it is null without a next group or without pupils.
+    """
+    keys = ("year", "municipality", "track", "grade")
+    groups = secondary_classified(secondary).groupBy(*keys).agg(F.sum("pupils").alias("pupils"))
+    cohort = Window.partitionBy("municipality", "track", F.col("year") - F.col("grade")).orderBy("year").rangeBetween(1, 1)
+    followed = groups.withColumn("next_pupils", F.when(F.col("year").isNotNull(), F.max("pupils").over(cohort)))
+    ratio = F.when(F.col("pupils") != 0, F.col("next_pupils").cast("double") / F.col("pupils"))
+    return followed.select(*keys, "pupils", "next_pupils", ratio.alias("progression"))
+
+
+def secondary_by_code(secondary: DataFrame, locations: DataFrame) -> DataFrame:
+    """Secondary pupils per year and code of the municipality that each school lies in.
+
+    ``locations`` registers a location id in a town under a municipality code;
+    the latest registration counts, even if its code is null. Pupils of
+    unregistered locations stay, under a null code. Rows and tracks count as in
+    :func:`enrollment_secondary`. Pupils are summed per location and label
+    before the join, so a large school is one row there.
+    """
+    label, location = "onderwijstype_vo_en_leer_of_verblijfsjaar", ["brinvestigingsnummer", "plaatsnaam_vestiging"]
+    sums = (
+        secondary.where(F.col("leerjaar").isNotNull() & F.col("plaatsnaam_vestiging").isNotNull())
+        .groupBy("schooljaar", *location, label)
+        .agg(F.sum(F.coalesce(F.col("aantal_leerlingen"), F.lit(0))).alias("pupils"))
+    )
+    register = locations.groupBy("brinvestigingsnummer", F.col("plaatsnaam").alias("plaatsnaam_vestiging")).agg(
+        F.max_by("gemeentenummer", "registratie_id").alias("municipality_code")
+    )
+    rows = sums.join(register, location, "left").select(
+        F.col("schooljaar").alias("year"), "municipality_code", classify_track(F.col(label)).alias("track"), "pupils"
+    )
+    keys = ("year", "municipality_code")
+    return pivot_sum(rows.where(F.col("track").isNotNull()), keys, "track", "pupils", MAIN_TRACKS, other="other_tracks")
+
+
 def track_label_catalog(secondary: DataFrame) -> DataFrame:
     """How every distinct label is classified, with its rows, pupils and years."""
     per_label = secondary.groupBy(F.col("onderwijstype_vo_en_leer_of_verblijfsjaar").alias("label")).agg(
@@ -315,14 +355,23 @@ def province_secondary_enrollment(secondary: DataFrame) -> DataFrame:
 
 
 def board_enrollment(secondary: DataFrame) -> DataFrame:
-    """Secondary pupils and locations per school board and year, ranked within the year."""
+    """Secondary pupils and locations per school board and year, ranked within the year.
+
+    A board's rank is the number of boards with more pupils, from a running
+    count over the distinct pupil numbers of the year, plus its place among the
+    boards with as many. So no task sorts all boards of a year.
+    """
     boards = secondary.groupBy(F.col("schooljaar").alias("year"), F.col("bevoegd_gezag").alias("board")).agg(
         F.min("naam_bevoegd_gezag").alias("board_name"),
         location_count("brinvestigingsnummer").alias("locations"),
         F.coalesce(F.sum("aantal_leerlingen"), F.lit(0)).alias("pupils"),
     )
-    order = Window.partitionBy("year").orderBy(F.col("pupils").desc(), F.col("board").asc_nulls_first())
-    return boards.withColumn("rank", F.row_number().over(order).cast("int"))
+    sizes = boards.groupBy(F.col("year").alias("size_year"), F.col("pupils").alias("size")).agg(F.count("*").alias("boards"))
+    larger = Window.partitionBy("size_year").orderBy(F.col("size").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("larger", F.coalesce(F.sum("boards").over(larger), F.lit(0)))
+    ranked = boards.join(sizes, F.col("year").eqNullSafe(F.col("size_year")) & (F.col("pupils") == F.col("size")))
+    equal = Window.partitionBy("year", "pupils").orderBy(F.col("board").asc_nulls_first())
+    return ranked.select(*boards.columns, (F.col("larger") + F.row_number().over(equal)).cast("int").alias("rank"))
 
 
 def location_sizes(secondary: DataFrame) -> DataFrame:

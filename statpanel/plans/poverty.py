@@ -47,6 +47,42 @@ def poverty_rate(lines: DataFrame, with_path: bool = False) -> DataFrame:
     )
 
 
+def provisional_revisions(lines: DataFrame) -> DataFrame:
+    """How each provisional figure differs from the final figure published later.
+
+    A row is provisional while its year carries a '*'. Its final figure is the
+    row of the same year, municipality and threshold without one, from the
+    newest file (ties: larger path, then line). Provisional rows without a
+    final figure, or with a null key, are left out; the order in which files
+    arrive does not matter.
+    """
+    keys = ["year", "municipality", "income_threshold"]
+    rows = body_rows(lines, POVERTY).select(
+        "path",
+        "line_number",
+        "file_modified",
+        cell(0).contains("*").alias("provisional"),
+        parse_flagged_year(cell(0)).alias("year"),
+        cell(1).alias("municipality"),
+        cell(2).alias("income_threshold"),
+        parse_decimal_comma(cell(3)).alias("children"),
+        parse_decimal_comma(cell(4)).alias("rate"),
+    ).dropna(subset=keys)
+    newest = F.max_by(F.struct("children", "rate"), F.struct("file_modified", "path", "line_number"))
+    final = rows.where(~F.col("provisional")).groupBy(*keys).agg(newest.alias("final"))
+    return rows.where("provisional").join(final, keys).select(
+        "path",
+        "line_number",
+        *keys,
+        F.col("children").alias("provisional_children"),
+        F.col("final.children").alias("final_children"),
+        (F.col("final.children") - F.col("children")).alias("children_change"),
+        F.col("rate").alias("provisional_rate"),
+        F.col("final.rate").alias("final_rate"),
+        (F.col("final.rate") - F.col("rate")).alias("rate_change"),
+    )
+
+
 def poverty_threshold_matrix(lines: DataFrame) -> DataFrame:
     """One column per income threshold; two rows for one key and threshold fail the job."""
     rows = poverty_detail(lines).where(F.col("income_threshold").isin(*THRESHOLD_COLUMNS))

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.operators.joins import join_semi_entities
 from statpanel.operators.keys import filter_not_equal, first_appearance_ordinal
 from statpanel.operators.reshape import unpivot_measures
-from statpanel.plans.spending import SUBTOTAL_TASK
+from statpanel.plans.spending import BUDGET, SUBTOTAL_TASK
 
 DEFAULT_CITIES = ("Amsterdam", "Eindhoven", "Utrecht (gemeente)")
 TREND_LEVELS = ("primary_total", "praktijk", "vmbo", "havo", "vwo", "havo_vwo", "mbo_total", "hbo", "wo")
@@ -66,22 +66,43 @@ def report_track_trends(panel: DataFrame, cities: Sequence[str] = DEFAULT_CITIES
     return long.select("year", "municipality", "child_poverty_rate", "level", "pupils")
 
 
-def report_expense_matrix(totals: DataFrame, budget_only: bool = False) -> DataFrame:
-    """Subtotals as a year-by-(municipality, report type) matrix, or year by municipality for budgets.
+PROFILE_SERIES = (
+    "year",
+    "primary_total",
+    "secondary_total",
+    "mbo_total",
+    "hbo",
+    "wo",
+    "education_expenses",
+    "child_poverty_rate",
+)
+
+
+def municipality_reports(panel: DataFrame, municipalities: Sequence[str] | None = None) -> DataFrame:
+    """The yearly profile series of the chosen municipalities, or of all, numbered in reading order.
+
+    Names match exactly; unknown and repeated ones add nothing. ``position``
+    numbers a municipality's panel rows from 1 by year, then by the other
+    columns, nulls last.
+    """
+    rows = panel.where(F.col("municipality").isNotNull())
+    if municipalities is not None:
+        rows = join_semi_entities(rows, "municipality", municipalities)
+    order = Window.partitionBy("municipality").orderBy(*[F.col(c).asc_nulls_last() for c in PROFILE_SERIES])
+    return rows.select("municipality", F.row_number().over(order).cast("bigint").alias("position"), *PROFILE_SERIES)
+
+
+def report_expense_matrix(totals: DataFrame, years: Sequence[int], budget_only: bool = False) -> DataFrame:
+    """Spending subtotals with one row per series and one column per year (null where a year is missing).
 
     ``totals`` is the subtotal table (year, municipality, report_type, total).
-    Column names are 'municipality__report_type'. The column list is taken
-    from the data (one small distinct job over the subtotal table).
+    A series is a municipality and report type, or with ``budget_only`` a
+    municipality's budget. However many municipalities there are, the matrix
+    is only as wide as the list of ``years``.
     """
-    if budget_only:
-        rows = totals.where(F.col("report_type") == F.lit("Begroting")).select(
-            "year", F.col("municipality").alias("series"), "total"
-        )
-    else:
-        rows = totals.select("year", F.concat_ws("__", "municipality", "report_type").alias("series"), "total")
-    rows = rows.where(F.col("series").isNotNull())
-    series = [r[0] for r in rows.select("series").distinct().orderBy("series").collect()]
-    return rows.groupBy("year").pivot("series", series).agg(F.first("total"))
+    series = ["municipality"] if budget_only else ["municipality", "report_type"]
+    rows = totals.where(F.col("report_type") == F.lit(BUDGET)) if budget_only else totals
+    return rows.groupBy(*series).pivot("year", list(years)).agg(F.first("total"))
 
 
 def report_task_breakdown(budget_rows: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:

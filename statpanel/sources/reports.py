@@ -138,19 +138,22 @@ def folder(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
+def header_rows(lines: DataFrame, layout: ReportLayout) -> DataFrame:
+    """One row per file with column names: path, header_cells (raw names).
+
+    The line number is tested in the scan, so only header lines are read as text.
+    """
+    headers = lines.where((F.col("line_number") == layout.header_line) & F.col("line").isNotNull())
+    text = headers.groupBy("path").agg(F.max(clean_line(F.col("line"))).alias("text"))
+    return text.select("path", split_cells(F.col("text")).alias("header_cells"))
+
+
 def report_files(lines: DataFrame, layout: ReportLayout) -> DataFrame:
-    """One row per file: path, file_modified, last_line, header_cells (raw names)."""
-    header = F.when(F.col("line_number") == layout.header_line, clean_line(F.col("line")))
-    return lines.groupBy("path").agg(
-        F.max("file_modified").alias("file_modified"),
-        F.max("line_number").alias("last_line"),
-        F.max(header).alias("header_text"),
-    ).select(
-        "path",
-        "file_modified",
-        "last_line",
-        F.when(F.col("header_text").isNotNull(), split_cells(F.col("header_text"))).alias("header_cells"),
+    """One row per file: path, file_modified, last_line, header_cells (raw names, null without a header)."""
+    ends = lines.groupBy("path").agg(
+        F.max("file_modified").alias("file_modified"), F.max("line_number").alias("last_line")
     )
+    return ends.join(header_rows(lines, layout), "path", "left")
 
 
 def body_rows(lines: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -191,8 +194,7 @@ def header_names(layout: ReportLayout) -> Column:
 
 def report_headers(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     """One row per file and header position: dataset, path, position, raw_name, name."""
-    files = report_files(lines, layout).where(F.col("header_cells").isNotNull())
-    named = files.select("path", "header_cells", header_names(layout).alias("names"))
+    named = header_rows(lines, layout).select("path", "header_cells", header_names(layout).alias("names"))
     return named.select(
         F.lit(layout.dataset).alias("dataset"),
         "path",

@@ -1,10 +1,12 @@
 """Reading input tables and writing durable result tables.
 
 Inputs are Parquet tables named after their dataset inside one folder.
-Written tables are plain Parquet folders. A *keyed table* keeps one row per
-key and is updated by merge: each merge writes a new numbered version next
-to the old ones, so a failed or repeated run never leaves a half-written
-table behind and a rerun with the same input reproduces the same content.
+Written tables are folders of numbered versions, each a plain Parquet table
+(``v=1``, ``v=2``, ...). Every write adds a version and readers take the latest
+complete one, so a failed run leaves the table as it was, and results read from
+an earlier version stay readable. Old versions are never removed here: whoever
+runs the jobs deletes them once nothing reads them any more. A *keyed table*
+keeps one row per key and is updated by merge.
 """
 
 from __future__ import annotations
@@ -39,13 +41,8 @@ def filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """The version numbers at ``root``, ascending; unfinished ones only without ``complete``."""
     fs, hpath = filesystem(spark, root)
     if not fs.exists(hpath):
         return []
@@ -54,11 +51,18 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
             done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
+            if not complete or fs.exists(done):
                 found.append(int(name[2:]))
     return sorted(found)
 
 
+def write_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``root`` and return that version."""
+    target = f"{root}/v={max(_versions(spark, root, complete=False), default=0) + 1}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest complete version of a keyed table, or None when none exists."""
     versions = _versions(spark, root)
@@ -87,10 +91,7 @@ def merge_keyed(
     winners = combined.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), F.struct(*newest_first)).alias("__row")
     ).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in value_cols])
-    versions = _versions(spark, root)
-    target = f"{root}/v={(versions[-1] + 1) if versions else 1}"
-    winners.select(*combined.columns).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return write_table(spark, winners.select(*combined.columns), root)
 
 
 def key_match(left: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -114,7 +115,4 @@ def replace_keys(
     ``affected`` is replaced by ``rows`` (keys may repeat); other rows are kept as they are."""
     current = read_keyed(spark, root)
     kept = rows if current is None else key_match(current, affected, keys, "left_anti").unionByName(rows)
-    versions = _versions(spark, root)
-    target = f"{root}/v={(versions[-1] + 1) if versions else 1}"
-    kept.select(*rows.columns).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return write_table(spark, kept.select(*rows.columns), root)

@@ -195,9 +195,8 @@ def test_budget_matrix_round_trips_to_budget_totals(spark, sf_small):
     from statpanel import jobs
 
     matrix = jobs.report_budget_matrix(spark, sf_small)
-    names = [c for c in matrix.columns if c != "year"]
-    long = matrix.unpivot(["year"], names, "municipality", "total").where("total is not null")
-    got = sorted((r.year, r.municipality, r.total) for r in long.collect())
+    long = matrix.unpivot(["municipality"], matrix.columns[1:], "year", "total").where("total is not null")
+    got = sorted((int(r.year), r.municipality, r.total) for r in long.collect())
     expected = sorted(tuple(r) for r in jobs.expenses_budget_totals(spark, sf_small).collect())
     assert got == expected
 
@@ -206,9 +205,9 @@ def test_expense_matrix_round_trips_to_subtotals(spark, sf_small):
     from statpanel import jobs
 
     matrix = jobs.report_expense_matrix(spark, sf_small)
-    names = [c for c in matrix.columns if c != "year"]
-    long = matrix.unpivot(["year"], names, "series", "total").where("total is not null")
-    got = sorted((r.year, *r.series.split("__"), r.total) for r in long.collect())
+    keys = ["municipality", "report_type"]
+    long = matrix.unpivot(keys, matrix.columns[2:], "year", "total").where("total is not null")
+    got = sorted((int(r.year), r.municipality, r.report_type, r.total) for r in long.collect())
     expected = sorted(tuple(r) for r in jobs.expenses_totals(spark, sf_small).collect())
     assert got == expected
 
