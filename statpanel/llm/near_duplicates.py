@@ -156,7 +156,9 @@ def _without_partner(texts: DataFrame) -> DataFrame:
     parts = texts.mapInArrow(_parts_of_texts, "row long, size_band long, part long, holders int")
     alone = parts.withColumn("holders", F.sum("holders").over(Window.partitionBy("part"))).where("holders = 1")
     size = F.shiftright("size_band", 6)
-    bands = F.when(F.floor(size * 4 / 3) >= F.pow(F.lit(4), (F.col("size_band") % 64) + 1), 2).otherwise(1)
+    # Seen from the upper of two bands, the set is smaller than the band; from the lower one, it is near its end.
+    start = F.pow(F.lit(4), F.col("size_band") % 64)
+    bands = F.when((size < start) | (F.floor(size * 4 / 3) >= 4 * start), 2).otherwise(1)
     per_band = alone.groupBy("row", "size_band").agg(F.count("*").alias("own_parts"))
     per_band = per_band.where(F.col("own_parts") > F.floor(size / 3)).select("row", size.alias("size"), "size_band")
     # A set sketched for two bands is done when neither has a partner for it.

@@ -97,3 +97,10 @@ def test_one_of_each_group_stays(spark):
     got = sorted((tuple(r) for r in one_of_each_group(docs).collect()), key=str)
     assert got == sorted([rows[1], rows[3], rows[5], rows[6], rows[8]], key=str)
     assert one_of_each_group(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [(12, 11), (200, 180), (800, 720)])
+def test_pairs_on_both_sides_of_a_size_band(spark, sizes):
+    words = [f"w{k}" for k in range(sizes[0] + 4)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[: sizes[1] + 4]))]
+    assert found(spark, rows) == [(1, sizes[0], 1), (2, sizes[1], 1)]
