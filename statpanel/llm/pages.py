@@ -18,6 +18,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea datalist".split())
+# What may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 # Elements that end when a sibling of the same kind starts.
 SIBLINGS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 ENDS_PARAGRAPH = frozenset(
@@ -58,6 +60,10 @@ class _Reader(HTMLParser):
             self.links -= tag == "a"
         del self.open[depth:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.pop_to(len(self.open) - 1)
+
     def close_open(self, tags: tuple[str, ...]) -> None:
         """End the innermost open element of these kinds, unless another container lies between."""
         for depth in range(len(self.open) - 1, -1, -1):
@@ -71,6 +77,8 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag != "br":
             self.end_block()
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ("br", "wbr"):
             self.parts.append(" " if tag == "br" else "")
         if tag in ENDS_PARAGRAPH:
@@ -100,6 +108,8 @@ class _Reader(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

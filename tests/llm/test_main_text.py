@@ -68,3 +68,10 @@ def test_given_pages(spark, model, data_root):
         if r.text != want:
             wrong.append((r.text[:200], want[:200]))
     assert not wrong, (len(wrong), wrong[:3])
+
+
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<a href=/>", "<img src=x>", ""])
+def test_head_without_end_tag(start):
+    # Made-up page for the test.
+    head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><script>no</script>\n"
+    assert [b.text for b in read_blocks(f"{head}{start}All of it.")] == ["All of it."]
