@@ -78,12 +78,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit on at most about ``max_texts`` of the labelled texts, chosen by a hash of the text.
 
-    Rows with a null text or label are left out. Each language gets an equal
-    share of the sample as far as it has that many texts.
+    Rows with a null text or label are left out, and equal rows count once. Each
+    language gets an equal share of the sample as far as it has that many texts.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("lang"))
-    rows = rows.where("text is not null and lang is not null")
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = rows.where("text is not null and lang is not null").withColumn("key", F.xxhash64("text"))
+    counts = {r.lang: r.n for r in rows.select("key", "lang").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros((0, 0)))
@@ -92,12 +92,10 @@ def fit_language_model(
     # Only passages travel to the driver, cut at places that the text's hash chooses.
     words = F.split("text", "[ \t-\r]+")
     place = lambda k: F.pmod(F.xxhash64("text", F.lit(k)), F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(1))) + 1
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < limit[F.col("lang")]).withColumn("words", words)
-    passages = chosen.select(
-        "lang",
-        F.explode(F.array(*[F.array_join(F.slice("words", place(k).cast("int"), PASSAGE_WORDS), " ")
-                            for k in range(PASSAGES_PER_TEXT)])).alias("text"),
-    ).collect()
+    chosen = rows.where(F.pmod("key", F.lit(10**6)) < limit[F.col("lang")]).withColumn("words", words)
+    cut = F.array(*[F.array_join(F.slice("words", place(k).cast("int"), PASSAGE_WORDS), " ") for k in range(PASSAGES_PER_TEXT)])
+    once = chosen.select("key", "lang", cut.alias("passages")).dropDuplicates(["key", "lang"])
+    passages = once.select("lang", F.explode("passages").alias("text")).collect()
     rng = np.random.default_rng(seed)
     passages = [passages[k] for k in rng.permutation(len(passages))]
     found = find_words(pa.array([p.text for p in passages], pa.string()))

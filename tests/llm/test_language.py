@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from statpanel.llm import crf
-from statpanel.llm.language import fit_language_model, predict_language
+from statpanel.llm.language import PASSAGE_WORDS, PASSAGES_PER_TEXT, fit_language_model, predict_language
 
 
 def test_chain_inference_equals_enumeration():
@@ -59,3 +59,13 @@ def test_odd_rows(spark):
     assert predict_language(docs.limit(0), model).count() == 0
     empty = fit_language_model(labelled.limit(0))
     assert {r.lang_pred for r in predict_language(docs, empty).collect()} == {"und"}
+
+
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    sizes, train = [], crf.train
+    monkeypatch.setattr(crf, "train", lambda features, *rest, **named: sizes.append(len(features)) or train(features, *rest, **named))
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    labelled = spark.createDataFrame([(t, "en") for t in texts[:1] * 300 + texts], "text string, lang string")
+    for most in (10, 1000):
+        fit_language_model(labelled, max_texts=most)
+    assert sizes == [4 * PASSAGES_PER_TEXT * PASSAGE_WORDS] * 2
