@@ -5,15 +5,19 @@ background, share one vocabulary. A text's score is the mean over its words of
 the target model's loss minus the background model's loss; the lower it is, the
 more the text looks like the target.
 
-Counts cover every word of both corpora. The vocabulary has the words, and the
-models the pairs, that make up at least one part in ``RARE`` of all; there can
-be no more than ``RARE`` of either, so the models fit into every executor. All
-other words count as one unknown word.
+The loss of a word w after v is -log((n(v w) + PRIOR p(w)) / (n(v) + PRIOR)) with
+p(w) = (n(w) + 1) / (words + distinct words + 1). It is a sum of one term for v,
+one for w and one for the pair, and a term is 0 for what was never counted. So a
+text's loss is a sum over its items, which are words, pairs and its last word.
+
+Every item that was counted has its terms in a Spark table. Those that make up at
+least one part in ``COMMON`` of all words are few enough for every executor to
+hold; a text's other items are joined with the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,36 +25,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.llm.words import find_words, text_slices, word_hashes
+from statpanel.llm.words import Words, coefficients, find_words, mix, text_slices, word_hashes
 from statpanel.session import checkpoint_root
 
-RARE = 500_000
+COMMON = 500_000
 PRIOR = 20.0  # weight of the single-word model against counted pairs
 
 
 @dataclass
 class DomainModels:
-    """Counts of words and word pairs; column 0 is the target and 1 the background."""
+    """Terms of the loss by item; column 0 is the target and 1 the background."""
 
-    words: np.ndarray
-    word_counts: np.ndarray  # the last row counts unknown words
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    unseen: np.ndarray  # loss of a word that was never counted
+    items: np.ndarray  # common items in ascending order
+    terms: np.ndarray
+    rarer: DataFrame  # item, target, background
 
-    def word_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        return _find(self.words, hashes)
 
-    def losses(self, numbers: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Loss in nats of each word under both models, given the word before it in the same text."""
-        totals = self.word_counts.sum(axis=0)
-        single = (self.word_counts[numbers] + 1) / (totals + len(self.word_counts))
-        chance = single.copy()
-        follows = np.flatnonzero(text[1:] == text[:-1]) + 1
-        before = numbers[follows - 1]
-        counts = np.concatenate([self.pair_counts, np.zeros((1, 2))])
-        seen = counts[_find(self.pairs, before * len(self.word_counts) + numbers[follows])]
-        chance[follows] = (seen + PRIOR * single[follows]) / (self.word_counts[before] + PRIOR)
-        return -np.log(chance)
+def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the word pairs within texts, and the places of their second words."""
+    text = words.text_of_word()
+    second = np.flatnonzero(text[1:] == text[:-1]) + 1
+    before, after = coefficients(2, seed=2)
+    return mix(hashes[second - 1] * before + hashes[second] * after), second
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in text_slices(batch, "text"):
+            items, counts = np.unique(word_hashes(find_words(piece.column("text"), lower=True)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(items.astype(np.int64)), pa.array(counts)], ["word", "n"])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in text_slices(batch, "text"):
+            words = find_words(piece.column("text"), lower=True)
+            hashes = word_hashes(words)
+            pairs, second = _pairs(words, hashes)
+            items, first, counts = np.unique(pairs, return_index=True, return_counts=True)
+            columns = [items.astype(np.int64), hashes[second[first]].astype(np.int64), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "word", "n"])
+
+
+def _counts(target: DataFrame, background: DataFrame, counter, keys: list[str]) -> DataFrame:
+    """How often each item occurs in the target (t) and in the background (b)."""
+    count = lambda texts: texts.mapInArrow(counter, "".join(f"{k} long, " for k in keys) + "n long")
+    none = F.lit(0).cast("long")
+    both = count(target).select(*keys, F.col("n").alias("t"), none.alias("b")).union(count(background).select(*keys, none, "n"))
+    return both.groupBy(*keys).agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
+
+
+def fit_domain_models(target: DataFrame, background: DataFrame, text_column: str = "text") -> DomainModels:
+    """Count both corpora. Null and empty texts add nothing; either corpus may be empty."""
+    checkpoint_root(background.sparkSession)
+    target, background = (x.select(F.col(text_column).alias("text")) for x in (target, background))
+    words = _counts(target, background, _count_words, ["word"]).checkpoint()
+    sums = words.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("b"), F.lit(0)), F.count("*")).first()
+    sizes = {"t": sums[0] + sums[2] + 1, "b": sums[1] + sums[2] + 1}
+
+    def terms(item, term) -> list:
+        common = (F.col("t") + F.col("b")) * COMMON >= sums[0] + sums[1]
+        return [item.alias("item"), term("t").alias("target"), term("b").alias("background"), common.alias("common")]
+
+    after = lambda c: F.log((F.col(c) + PRIOR) / PRIOR)
+    # Every word but a text's last has a word after it, so the last one takes that term back.
+    every = words.select(*terms(F.col("word"), lambda c: after(c) - F.log(F.col(c) + 1.0)))
+    last = words.select(*terms(F.bitwise_not("word"), lambda c: -after(c)))
+    pairs = _counts(target, background, _count_pairs, ["item", "word"])
+    pairs = pairs.join(words.toDF("word", "word_t", "word_b"), "word").select(
+        *terms(F.col("item"), lambda c: -F.log1p(F.col(c) * sizes[c] / (PRIOR * (F.col(f"word_{c}") + 1))))
+    )
+    table = every.union(last).union(pairs).checkpoint()
+    found = table.where("common").drop("common").toArrow()
+    items, t, b = (found.column(c).to_numpy() for c in ("item", "target", "background"))
+    order = np.argsort(items)
+    unseen = np.log([float(sizes["t"]), float(sizes["b"])])
+    return DomainModels(unseen, items[order], np.stack([t, b], axis=1)[order], table.where("not common").drop("common"))
 
 
 def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -61,64 +112,47 @@ def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, at, len(known))
 
 
-def _counter(shared=None) -> Callable:
-    """Count words or, with a vocabulary, pairs of known words."""
+def _items(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All items of the texts, and the text of each."""
+    hashes, text = word_hashes(words), words.text_of_word()
+    pairs, second = _pairs(words, hashes)
+    last = words.offsets[1:][np.diff(words.offsets) > 0] - 1
+    return np.concatenate([hashes, ~hashes[last], pairs]).astype(np.int64), np.concatenate([text, text[last], text[second]])
+
+
+def _common_part(shared):
+    """Each text's number of words and the part of its loss that common items make."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unseen, known, terms = shared.value
+        terms = np.concatenate([terms, np.zeros((1, 2))])
         for batch in batches:
             for piece in text_slices(batch, "text"):
                 words = find_words(piece.column("text"), lower=True)
-                items = word_hashes(words).astype(np.int64)
-                if shared is not None:
-                    text, known = words.text_of_word(), len(shared.value)
-                    numbers = _find(shared.value, items)
-                    use = (text[1:] == text[:-1]) & (numbers[1:] < known) & (numbers[:-1] < known)
-                    items = (numbers[:-1] * (known + 1) + numbers[1:])[use]
-                items, counts = np.unique(items, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(counts)], ["item", "n"])
+                n, (items, text) = np.diff(words.offsets), _items(words)
+                found = terms[_find(known, items)]
+                sums = [n * unseen[k] + np.bincount(text, found[:, k], len(n)) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("id"), piece.column("key"), pa.array(n), *map(pa.array, sums)],
+                    ["id", "key", "n_words", "target", "background"],
+                )
 
     return rows
 
 
-def _frequent(target: DataFrame, background: DataFrame, counter: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted items that make up one part in RARE of all, their counts, and the counts of all items."""
-    count = lambda texts: texts.mapInArrow(counter, "item long, n long")
-    both = count(target).select("item", F.col("n").alias("t"), F.lit(0).cast("long").alias("b")).union(
-        count(background).select("item", F.lit(0).cast("long"), "n")
-    )
-    items = both.groupBy("item").agg(F.sum("t").alias("t"), F.sum("b").alias("b")).checkpoint()
-    total = items.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("b"), F.lit(0))).first()
-    table = items.where((F.col("t") + F.col("b")) * RARE >= sum(total)).toArrow()
-    found, t, b = (table.column(c).to_numpy() for c in ("item", "t", "b"))
-    order = np.argsort(found)
-    return found[order], np.stack([t, b], axis=1)[order].astype(float), np.array(total, dtype=float)
-
+def _rarer_items(shared):
+    """Each text's other items and how often it has them."""
 
-def fit_domain_models(target: DataFrame, background: DataFrame, text_column: str = "text") -> DomainModels:
-    """Count both corpora. Null and empty texts add nothing; either corpus may be empty."""
-    checkpoint_root(background.sparkSession)
-    target, background = (x.select(F.col(text_column).alias("text")) for x in (target, background))
-    words, word_counts, total = _frequent(target, background, _counter())
-    shared = background.sparkSession.sparkContext.broadcast(words)
-    pairs, pair_counts, _ = _frequent(target, background, _counter(shared))
-    return DomainModels(words, np.concatenate([word_counts, [total - word_counts.sum(axis=0)]]), pairs, pair_counts)
-
-
-def _scorer(shared) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        _, known, _ = shared.value
         for batch in batches:
             for piece in text_slices(batch, "text"):
-                words = find_words(piece.column("text"), lower=True)
-                losses = model.losses(model.word_numbers(word_hashes(words).astype(np.int64)), words.text_of_word())
-                sums = np.concatenate([np.zeros((1, 2)), np.cumsum(losses, axis=0)])
-                n = np.diff(words.offsets)
-                mean = (sums[words.offsets[1:]] - sums[words.offsets[:-1]]) / np.maximum(n, 1)[:, None]
-                none = n == 0
-                columns = [pa.array(x, mask=none) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1])]
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array(n), *columns], ["id", "n_words", "target_loss", "background_loss", "score"]
-                )
+                items, text = _items(find_words(piece.column("text"), lower=True))
+                rare = _find(known, items) == len(known)
+                items, text = items[rare], text[rare]
+                _, first, n = np.unique(items.astype(np.uint64) ^ mix(text.astype(np.uint64)), return_index=True, return_counts=True)
+                keys = piece.column("key").to_numpy()[text[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(items[first]), pa.array(n)], ["key", "item", "n"])
 
     return rows
 
@@ -129,8 +163,21 @@ def score_domain(docs: DataFrame, models: DomainModels, id_column: str = "doc_id
     Losses are means per word in nats; ``score`` is their difference. A text
     without words has null losses and score. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    checkpoint_root(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast((models.unseen, models.items, models.terms))
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        _scorer(shared), f"id {kind}, n_words long, target_loss double, background_loss double, score double"
-    ).withColumnRenamed("id", id_column)
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
+    parts = texts.mapInArrow(
+        _common_part(shared), f"id {kind}, key long, n_words long, target double, background double"
+    ).checkpoint()
+    rarer = texts.select("key", "text").mapInArrow(_rarer_items(shared), "key long, item long, n long").join(models.rarer, "item")
+    rarer = rarer.select("key", F.lit(0).cast("long"), F.col("n") * F.col("target"), F.col("n") * F.col("background"))
+    # Equal texts share a key; their sums and their words grow alike, so the means stay.
+    sums = parts.where("n_words > 0").drop("id").union(rarer).groupBy("key").agg(
+        *[(F.sum(c) / F.sum("n_words")).alias(f"{c}_loss") for c in ("target", "background")]
+    )
+    scored = parts.select("id", "key", "n_words").join(sums, "key", "left")
+    return scored.select(
+        F.col("id").alias(id_column), "n_words", "target_loss", "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("score"),
+    )

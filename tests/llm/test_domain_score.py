@@ -10,10 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statpanel.llm import domain_score
 from statpanel.llm.domain_score import PRIOR, fit_domain_models, score_domain
 
 
-def test_equals_direct_counting(spark):
+@pytest.mark.parametrize("common", [1, 8, 500_000])
+def test_equals_direct_counting(spark, monkeypatch, common):
+    monkeypatch.setattr(domain_score, "COMMON", common)
     target, other = ["a b a b c", "A b"], ["a b a b c", "A b", "x y z x", None, "", "b b"]
     frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     models = fit_domain_models(frame(target), frame(other))
@@ -31,7 +34,7 @@ def test_equals_direct_counting(spark):
             total -= math.log(p)
         return total / len(text)
 
-    texts = ["b a x", "new words", "a", "", None]
+    texts = ["b a x", "new words", "a", "", None, "b a x"]
     for r, text in zip(score_domain(frame(texts), models).orderBy("doc_id").collect(), texts, strict=True):
         if not text:
             assert (r.n_words, r.score) == (0, None)
