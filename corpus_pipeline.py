@@ -20,9 +20,10 @@ from statpanel.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: null texts and texts without a letter."""
+    """Name the language of documents that have none; null texts and texts without a letter are in no language and go."""
     predicted = predict_language(docs, fit_language_model(docs), carry=("text", "lang", "source", "n_chars"))
-    return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    named = predicted.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return named.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
