@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder and reads whole tables:
 ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id,
-embedding), ``pages`` (page_id, url, html) and ``labels`` (doc_id, quality).
+embedding, label), ``pages`` (page_id, url, html) and ``labels`` (doc_id, quality).
 Long results are returned as digests, so that they can be compared cheaply.
 """
 
@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.llm.bpe import decode_tokens, encode_texts, vocabulary_json
+from statpanel.llm.centroids import cluster_vectors
 from statpanel.llm.domain_score import fit_domain_models, score_domain
+from statpanel.llm.hard_negatives import mine_hard_negatives
 from statpanel.llm.keys import join_wide
 from statpanel.llm.language import fit_language_model, predict_language
+from statpanel.llm.lines import without_repeated_lines
 from statpanel.llm.main_text import extract_main_text, train_page_model
 from statpanel.llm.mixing import mix_sources
 from statpanel.llm.near_duplicates import near_duplicate_groups
@@ -84,3 +87,21 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicate_groups(_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents after removing every line that also stands in an earlier one."""
+    kept = without_repeated_lines(_table(spark, sf_dir, "documents"), min_chars=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, with a seventh of the labels moved on by one."""
+    table = _table(spark, sf_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight clusters of all vectors, with the distance of each to its centroid."""
+    return cluster_vectors(_table(spark, sf_dir, "embeddings"), k=8, rounds=10)
