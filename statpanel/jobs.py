@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 from statpanel.operators.clusters import profile_clusters
 from statpanel.operators.joins import join_full_outer, join_semi_entities
 from statpanel.operators.stats import exact_quantiles, ols_fit, ols_table
+from statpanel.plans import datasheet as D
 from statpanel.plans import enrollment as E
 from statpanel.plans import files as FL
+from statpanel.plans import lineage_panel as LP
 from statpanel.plans import lookup as L
 from statpanel.plans import panel as P
 from statpanel.plans import poverty as PV
 from statpanel.plans import reports as R
 from statpanel.plans import spending as S
 from statpanel.session import job_folder
-from statpanel.sources.reports import require_rows
+from statpanel.sources.reports import POVERTY, REGIONAL, SPENDING, require_rows
 from statpanel.sources.tables import merge_keyed, read_table, table_path, write_table
 
 DEFAULT_CITIES = R.DEFAULT_CITIES
@@ -68,7 +70,7 @@ def _codes(spark, folder):
 
 def _report_lines(spark, folder, check: bool = False) -> dict[str, DataFrame]:
     lines = {
-        "spending": S.spending_lines(_spending(spark, folder)),
+        "spending": _spending(spark, folder),
         "regional": _regional(spark, folder),
         "poverty": _poverty(spark, folder),
     }
@@ -93,8 +95,7 @@ def report_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Size, header width, byte-order mark and line endings of every report file."""
-    lines = {"spending": _spending(spark, folder), "regional": _regional(spark, folder), "poverty": _poverty(spark, folder)}
-    return FL.all_file_inventory(lines)
+    return FL.all_file_inventory(_report_lines(spark, folder))
 
 
 def report_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +125,13 @@ def spending_file_years(spark: SparkSession, folder: str) -> DataFrame:
     return S.spending_file_years(_spending(spark, folder))
 
 
+def source_datasheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Values, gaps, distinct values and the commonest value of every column of the six sources."""
+    tables = {"codes": _codes(spark, folder), "primary": _primary(spark, folder), "secondary": _secondary(spark, folder)}
+    reports = {SPENDING: _spending(spark, folder), REGIONAL: _regional(spark, folder), POVERTY: _poverty(spark, folder)}
+    return D.source_datasheet(tables, reports)
+
+
 # ------------------------------------------------------------------ spending
 
 
@@ -621,6 +629,56 @@ def report_track_trends(spark: SparkSession, folder: str) -> DataFrame:
     return R.report_track_trends(_merged_panel(spark, folder, DEFAULT_CITIES), DEFAULT_CITIES)
 
 
+# ------------------------------------------------------------------ panel by current municipality
+
+
+def _locations(spark, folder):
+    return _t(spark, folder, "secondary_locations")
+
+
+def _placed_facts(spark, folder) -> DataFrame:
+    """Every fact of the panel's sources beside the municipality it belongs to, written as a table."""
+    facts = LP.stack_facts(
+        LP.primary_facts(_primary(spark, folder)),
+        LP.secondary_facts(_secondary(spark, folder), _locations(spark, folder)),
+        LP.named_facts("regional", E.regional_counts(_regional(spark, folder))),
+        LP.budget_facts(S.spending_revision_current(_spending(spark, folder))),
+        LP.named_facts("poverty", PV.poverty_rate(_poverty(spark, folder))),
+    )
+    return write_table(spark, LP.place_facts(facts, _codes(spark, folder)), job_folder(spark, "clean_panel", folder) + "/facts")
+
+
+def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel with one row per year and current municipality, every fact counted once.
+
+    Facts without a year or municipality are written to a table of their own.
+    """
+    facts = _placed_facts(spark, folder)
+    write_table(spark, LP.unplaced_facts(facts), job_folder(spark, "clean_panel", folder) + "/unplaced")
+    return LP.clean_panel(facts, _codes(spark, folder))
+
+
+def secondary_commuter_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Secondary pupils who live in each municipality beside those who attend school there."""
+    residents = E.regional_counts(_regional(spark, folder), measures=E.RESIDENT_PUPILS)
+    attending = LP.secondary_facts(_secondary(spark, folder), _locations(spark, folder))
+    codes = _codes(spark, folder)
+    facts = LP.place_facts(LP.stack_facts(LP.named_facts("regional", residents), attending), codes)
+    return LP.secondary_commuter_balance(facts, codes)
+
+
+def poverty_group_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """School tracks and spending per pupil from the fifth of municipalities with least child poverty to that with most."""
+    return LP.poverty_group_outcomes(LP.clean_panel(_placed_facts(spark, folder), _codes(spark, folder)))
+
+
+def knowledge_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities, provinces, schools, boards and yearly observations as linked triples."""
+    codes = _codes(spark, folder)
+    panel = LP.clean_panel(_placed_facts(spark, folder), codes)
+    return LP.knowledge_graph(panel, _secondary(spark, folder), _locations(spark, folder), codes)
+
+
 def _regression_rows(spark, folder) -> DataFrame:
     panel = _merged_panel(spark, folder)
     per_pupil = P.spending_per_pupil(panel).groupBy(*P.PANEL_KEYS).agg(F.max("euros_per_pupil").alias("euros_per_pupil"))

@@ -14,6 +14,8 @@ per source.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ REGIONAL_MEASURES = {
     "wo": REGIONAL_PREFIX + "Wetenschappelijk onderwijs",
 }
 
+# Secondary pupils by the municipality they live in.
+RESIDENT_PUPILS = {"resident_pupils": REGIONAL_PREFIX + "Voortgezet onderwijs"}
+
 SUPPRESSED = -1
 TRACK_COLUMNS = tuple(MAIN_TRACKS.values())
 
@@ -62,11 +67,13 @@ ENROLLMENT_PANEL_COLUMNS = (
 # ---------------------------------------------------------------- regional
 
 
-def regional_counts(lines: DataFrame, with_path: bool = False) -> DataFrame:
+def regional_counts(
+    lines: DataFrame, with_path: bool = False, measures: Mapping[str, str] = REGIONAL_MEASURES
+) -> DataFrame:
     """MBO, HBO and WO students per body row of the regional report (repeats kept).
 
     Measure columns are found by header name in each file; the report's own
-    secondary-school column is never used (secondary pupils come from the
+    secondary-school column is not among them (secondary pupils come from the
     school file, so using both would count them twice). ``with_path`` keeps
     the file path as a first column.
     """
@@ -75,7 +82,7 @@ def regional_counts(lines: DataFrame, with_path: bool = False) -> DataFrame:
         *(["path"] if with_path else []),
         parse_int(cell(0)).alias("year"),
         cell(1).alias("municipality"),
-        *[parse_count(cell_named(header)).alias(name) for name, header in REGIONAL_MEASURES.items()],
+        *[parse_count(cell_named(header)).alias(name) for name, header in measures.items()],
     )
 
 
@@ -272,14 +279,18 @@ def grade_progression(secondary: DataFrame) -> DataFrame:
     return followed.select(*keys, "pupils", "next_pupils", ratio.alias("progression"))
 
 
-def secondary_by_code(secondary: DataFrame, locations: DataFrame) -> DataFrame:
-    """Secondary pupils per year and code of the municipality that each school lies in.
+def location_register(locations: DataFrame) -> DataFrame:
+    """The municipality code of each location id in a town, from its latest registration (which may have none)."""
+    return locations.groupBy("brinvestigingsnummer", F.col("plaatsnaam").alias("plaatsnaam_vestiging")).agg(
+        F.max_by("gemeentenummer", "registratie_id").alias("municipality_code")
+    )
+
+
+def secondary_located(secondary: DataFrame, locations: DataFrame) -> DataFrame:
+    """Pupils per year, town, track and code of the municipality that the school lies in (null: unregistered).
 
-    ``locations`` registers a location id in a town under a municipality code;
-    the latest registration counts, even if its code is null. Pupils of
-    unregistered locations stay, under a null code. Rows and tracks count as in
-    :func:`enrollment_secondary`. Pupils are summed per location and label
-    before the join, so a large school is one row there.
+    Rows and tracks count as in :func:`enrollment_secondary`. Pupils are summed
+    per location and label before the join, so a large school is one row there.
     """
     label, location = "onderwijstype_vo_en_leer_of_verblijfsjaar", ["brinvestigingsnummer", "plaatsnaam_vestiging"]
     sums = (
@@ -287,14 +298,23 @@ def secondary_by_code(secondary: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("schooljaar", *location, label)
         .agg(F.sum(F.coalesce(F.col("aantal_leerlingen"), F.lit(0))).alias("pupils"))
     )
-    register = locations.groupBy("brinvestigingsnummer", F.col("plaatsnaam").alias("plaatsnaam_vestiging")).agg(
-        F.max_by("gemeentenummer", "registratie_id").alias("municipality_code")
-    )
-    rows = sums.join(register, location, "left").select(
-        F.col("schooljaar").alias("year"), "municipality_code", classify_track(F.col(label)).alias("track"), "pupils"
+    rows = sums.join(location_register(locations), location, "left").select(
+        F.col("schooljaar").alias("year"),
+        F.col("plaatsnaam_vestiging").alias("place"),
+        "municipality_code",
+        classify_track(F.col(label)).alias("track"),
+        "pupils",
     )
+    return rows.where(F.col("track").isNotNull())
+
+
+def secondary_by_code(secondary: DataFrame, locations: DataFrame) -> DataFrame:
+    """Secondary pupils per year and code of the municipality that each school lies in.
+
+    Pupils of unregistered locations stay, under a null code.
+    """
     keys = ("year", "municipality_code")
-    return pivot_sum(rows.where(F.col("track").isNotNull()), keys, "track", "pupils", MAIN_TRACKS, other="other_tracks")
+    return pivot_sum(secondary_located(secondary, locations), keys, "track", "pupils", MAIN_TRACKS, other="other_tracks")
 
 
 def track_label_catalog(secondary: DataFrame) -> DataFrame:

@@ -61,6 +61,13 @@ def _classified(split: bool) -> str:
     return upper.format(w=_WORD)
 
 
+TRACK_TEMPLATE = """CASE
+               WHEN label = 'Praktijkonderwijs alle vj' THEN 'PRAKTIJK'
+               WHEN label IN ('Brugjaar 1-2', 'HAVO/VWO lj 3') THEN 'HAVO/VWO'
+               WHEN regexp_matches(label, '{upper}') THEN regexp_extract(label, '{upper}', 1)
+               WHEN regexp_matches(label, '{lower}') THEN regexp_extract(label, '{lower}', 1)
+           END"""
+
 SECONDARY_CLASSIFIED_TEMPLATE = """secondary_named AS (
     SELECT schooljaar, leerjaar, aantal_leerlingen,
            onderwijstype_vo_en_leer_of_verblijfsjaar AS label,
@@ -70,20 +77,18 @@ SECONDARY_CLASSIFIED_TEMPLATE = """secondary_named AS (
     SELECT CAST(schooljaar AS INTEGER) AS year,
            CASE WHEN place = 'Utrecht' THEN 'Utrecht (gemeente)' ELSE place END AS municipality,
            CAST(leerjaar AS INTEGER) AS grade,
-           CASE
-               WHEN label = 'Praktijkonderwijs alle vj' THEN 'PRAKTIJK'
-               WHEN label IN ('Brugjaar 1-2', 'HAVO/VWO lj 3') THEN 'HAVO/VWO'
-               WHEN regexp_matches(label, '{upper}') THEN regexp_extract(label, '{upper}', 1)
-               WHEN regexp_matches(label, '{lower}') THEN regexp_extract(label, '{lower}', 1)
-           END AS track,
+           {track} AS track,
            coalesce(aantal_leerlingen, 0) AS pupils
     FROM secondary_named
     WHERE leerjaar IS NOT NULL AND place IS NOT NULL
 )"""
 
 _LOWER = r"^({w}{{3,4}}) [a-z]{{2}}".format(w=_WORD)
-SECONDARY_CLASSIFIED = SECONDARY_CLASSIFIED_TEMPLATE.format(upper=_classified(False), lower=_LOWER)
-SECONDARY_CLASSIFIED_SPLIT = SECONDARY_CLASSIFIED_TEMPLATE.format(upper=_classified(True), lower=_LOWER)
+TRACK = TRACK_TEMPLATE.format(upper=_classified(False), lower=_LOWER)
+SECONDARY_CLASSIFIED = SECONDARY_CLASSIFIED_TEMPLATE.format(track=TRACK)
+SECONDARY_CLASSIFIED_SPLIT = SECONDARY_CLASSIFIED_TEMPLATE.format(
+    track=TRACK_TEMPLATE.format(upper=_classified(True), lower=_LOWER)
+)
 
 SECONDARY_WIDE = f"""{SECONDARY_CLASSIFIED}, secondary_wide AS (
     SELECT year, municipality,

@@ -49,6 +49,8 @@ SPENDING_BODY = body_cte("spending_body", "spending_lines", 4, True)
 REGIONAL_BODY = body_cte("regional_body", "regional_report_lines", 3, True)
 POVERTY_BODY = body_cte("poverty_body", "poverty_report_lines", 4, False)
 
+ALL_BODIES = f"{body_cte('spending_body', 'spending_report_lines', 4, True)}, {REGIONAL_BODY}, {POVERTY_BODY}"
+
 # Spending lines of files named 'Gemeenten_*.csv', with the year from the name.
 SPENDING_LINES = """spending_lines AS (
     SELECT *, CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^Gemeenten_([0-9]{4})_', 1) AS INTEGER) AS file_year
@@ -57,7 +59,7 @@ SPENDING_LINES = """spending_lines AS (
 )"""
 
 REPORT_BODY_ROWS_SQL = f"""
-WITH {SPENDING_LINES}, {SPENDING_BODY}, {REGIONAL_BODY}, {POVERTY_BODY}
+WITH {ALL_BODIES}
 SELECT 'spending' AS dataset, path, CAST(line_number AS INTEGER) AS line_number, cells FROM spending_body
 UNION ALL
 SELECT 'regional', path, CAST(line_number AS INTEGER), cells FROM regional_body
@@ -232,7 +234,7 @@ REPORT_HEADERS_SQL = f"""
 WITH header_lines AS (
     SELECT 'spending' AS dataset, path, {CELL_SPLIT.format(text=CLEAN_TEXT)} AS cells, ['municipality', 'report_type', 'task'] AS keys
     FROM spending_report_lines
-    WHERE line_number = 5 AND starts_with(regexp_extract(path, '[^/]*$'), 'Gemeenten_') AND ends_with(path, '.csv')
+    WHERE line_number = 5
     UNION ALL
     SELECT 'regional', path, {CELL_SPLIT.format(text=CLEAN_TEXT)}, ['year', 'municipality']
     FROM regional_report_lines WHERE line_number = 4
@@ -378,7 +380,7 @@ GROUP BY l.path"""
 
 
 REPORT_FILE_INVENTORY_SQL = f"""
-WITH {SPENDING_LINES}, {SPENDING_BODY}, {REGIONAL_BODY}, {POVERTY_BODY}
+WITH {ALL_BODIES}
 {_inventory("spending", "spending_report_lines", 4, "spending_body")}
 UNION ALL
 {_inventory("regional", "regional_report_lines", 3, "regional_body")}
@@ -418,7 +420,7 @@ FROM {body} WHERE length(cells) <> length(header)"""
 
 
 REPORT_PARSE_ERRORS_SQL = f"""
-WITH {SPENDING_LINES}, {SPENDING_BODY}, {REGIONAL_BODY}, {POVERTY_BODY}
+WITH {ALL_BODIES}
 {_measure_errors("spending", "spending_body", "i >= 4", "cells[i]")}
 UNION ALL
 {_measure_errors("regional", "regional_body", "i = 1 OR i >= 3", "cells[i]")}

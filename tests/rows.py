@@ -16,6 +16,7 @@ TABLES = (
     "spending_report_lines",
     "regional_report_lines",
     "poverty_report_lines",
+    "secondary_locations",
 )
 
 

@@ -13,11 +13,17 @@ import pytest
 
 from statpanel import jobs
 from statpanel.plans import enrollment_sql as ES
+from statpanel.plans import lineage_sql as LS
 from statpanel.plans import panel_sql as PS
 from statpanel.plans import report_sql as RS
 from tests.rows import difference, duckdb_rows, spark_rows
 
 CASES = {
+    "clean_panel": (jobs.clean_panel, LS.CLEAN_PANEL_SQL, None),
+    "secondary_commuter_balance": (jobs.secondary_commuter_balance, LS.SECONDARY_COMMUTER_BALANCE_SQL, None),
+    "poverty_group_outcomes": (jobs.poverty_group_outcomes, LS.POVERTY_GROUP_OUTCOMES_SQL, None),
+    "knowledge_graph": (jobs.knowledge_graph, LS.KNOWLEDGE_GRAPH_SQL, None),
+    "source_datasheet": (jobs.source_datasheet, LS.SOURCE_DATASHEET_SQL, None),
     "report_body_rows": (jobs.report_body_rows, RS.REPORT_BODY_ROWS_SQL, None),
     "spending_cells": (jobs.spending_cells, RS.SPENDING_CELLS_SQL, None),
     "expenses_detail": (jobs.expenses_detail, RS.EXPENSES_DETAIL_SQL, None),
