@@ -5,17 +5,19 @@ the school tables and the code lookup as rows. Each micro-batch leaves a
 *contribution* in a folder of its own (so a replayed batch overwrites it
 instead of adding to it):
 
-* school rows: their partial sums per (year, code) or (year, municipality);
-  sums are exact, so the current value of a key is the sum of its partials;
+* school rows: their partial sums per (year, code) or (year, municipality), not
+  the rows; sums are exact, so the value of a key is the sum of its partials;
 * report lines: the lines are staged, and every file the batch completes is
   parsed into its rows (regional counts, poverty rates, budget sums per file);
   a file delivered again replaces its earlier contribution;
 * lookup rows: staged as they are (the lookup is small).
 
+After some batches their contributions are merged into one: sums are added up, and
+of each report file only the newest delivery stays.
+
 The batch's *affected keys* are the (year, municipality) pairs whose panel
 rows it can change. Only those rows are rebuilt, from the per-key tables that
-the contributions add up to, and replaced in the panel table; all other rows
-are carried over. Per-batch work therefore grows with the batch and with the
+the contributions add up to, and written to the panel table as a new version. Per-batch work therefore grows with the batch and with the
 per-key tables, never with all facts seen so far. A key is rebuilt whenever an
 input touching it arrives, so once every input is processed the table equals
 the batch panel over all inputs.
@@ -33,8 +35,10 @@ from statpanel.plans import panel as P
 from statpanel.plans import poverty as PV
 from statpanel.plans import spending as S
 from statpanel.session import job_folder
-from statpanel.sources.tables import filesystem, key_match, read_keyed, read_table, replace_keys
+from statpanel.sources.tables import key_match, read_keyed, read_table, replace_keys
 from statpanel.streaming.runner import (
+    compact_batches,
+    read_batches,
     read_staged,
     run_until_caught_up,
     stage_batch,
@@ -48,13 +52,16 @@ KEYS = ("year", "municipality")
 REPORT_TABLES = ("spending_report_lines", "regional_report_lines", "poverty_report_lines")
 ROW_TABLES = ("municipality_codes", "primary_enrollment", "secondary_enrollment")
 SECONDARY_SUMS = (*E.TRACK_COLUMNS, "other_tracks")
+SUMMED = {"primary": (("year", "municipality_code"), ("primary_total",)), "secondary": (KEYS, SECONDARY_SUMS)}
+MERGE_AFTER = 16
 
 
 class PanelRefresh:
     """Staged inputs, per-batch contributions and the panel table of one job rooted at ``root``."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str):
+    def __init__(self, spark: SparkSession, folder: str, root: str, merge_after: int = MERGE_AFTER):
         self.spark = spark
+        self.merge_after = merge_after
         self.folder = folder
         self.root = root
         self.schemas = {t: read_table(spark, folder, t).schema for t in (*REPORT_TABLES, *ROW_TABLES)}
@@ -72,25 +79,30 @@ class PanelRefresh:
 
     def add_contribution(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write this batch's contribution (replacing a replayed one) and return it as written."""
-        stage_batch(self.spark, self.contribution_root(name), rows, batch_id)
-        return self.spark.read.parquet(f"{self.contribution_root(name)}/batch_id={batch_id}")
+        root = self.contribution_root(name)
+        compact_batches(self.spark, root, rows.schema, batch_id, lambda r: self.combined(name, r), self.merge_after)
+        stage_batch(self.spark, root, rows, batch_id)
+        return self.spark.read.parquet(f"{root}/batch_id={batch_id}")
 
     def contributions(self, name: str, schema: StructType) -> DataFrame:
         """All contributions so far, with the ``batch_id`` that wrote each."""
-        root = self.contribution_root(name)
-        fs, hpath = filesystem(self.spark, root)
-        if not fs.exists(hpath):
-            return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-        return self.spark.read.parquet(root)
+        return read_batches(self.spark, self.contribution_root(name), schema)
+
+    @staticmethod
+    def combined(name: str, rows: DataFrame) -> DataFrame:
+        """Fewer rows that stand for the same: sums per key, or each file's newest delivery."""
+        if name in SUMMED:
+            keys, sums = SUMMED[name]
+            return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("batch_id").alias("batch_id"))
+        # One row per file (its newest batch), joined back: no file's rows meet in one task.
+        newest = rows.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(newest, ["path", "batch_id"], "left_semi")
 
     # ------------------------------------------------------------ per-key tables
 
     def file_rows(self, name: str, schema: StructType) -> DataFrame:
         """Parsed report rows, each file from its newest delivery only."""
-        rows = self.contributions(name, schema)
-        # One row per file (its newest batch), joined back: no file's rows meet in one task.
-        newest = rows.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(newest, ["path", "batch_id"], "left_semi")
+        return self.combined(name, self.contributions(name, schema))
 
     def regional(self) -> DataFrame:
         return self.file_rows("regional", self._regional_schema).drop("path", "batch_id")
@@ -103,12 +115,10 @@ class PanelRefresh:
         return per_file.groupBy(*KEYS).agg(F.sum("total").cast(MONEY).alias("total"))
 
     def primary_per_code(self) -> DataFrame:
-        partials = self.contributions("primary", self._primary_schema)
-        return partials.groupBy("year", "municipality_code").agg(F.sum("primary_total").alias("primary_total"))
+        return self.combined("primary", self.contributions("primary", self._primary_schema)).drop("batch_id")
 
     def secondary(self) -> DataFrame:
-        partials = self.contributions("secondary", self._secondary_schema)
-        return partials.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SECONDARY_SUMS])
+        return self.combined("secondary", self.contributions("secondary", self._secondary_schema)).drop("batch_id")
 
     def panel_rows(self, affected: DataFrame) -> DataFrame:
         """Merged panel rows for the ``affected`` keys, from the per-key tables."""
@@ -186,14 +196,11 @@ class PanelRefresh:
     def handler(self, table: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
             if table in REPORT_TABLES:
-                staged_batch = stage_lines(self.spark, self.staging(table), batch, batch_id)
-            else:
+                batch = stage_lines(self.spark, self.staging(table), batch, batch_id)
+            elif table == "municipality_codes":
                 stage_batch(self.spark, self.staging(table), batch, batch_id)
-                staged_batch = self.spark.read.schema(self.schemas[table]).parquet(
-                    f"{self.staging(table)}/batch_id={batch_id}"
-                )
             affected_root = f"{self.root}/affected/{table}/batch_id={batch_id}"
-            self.contribute(table, staged_batch, batch_id).distinct().write.mode("overwrite").parquet(affected_root)
+            self.contribute(table, batch, batch_id).distinct().write.mode("overwrite").parquet(affected_root)
             affected = self.spark.read.parquet(affected_root)
             if affected.head(1):
                 replace_keys(self.spark, f"{self.root}/panel", self.panel_rows(affected), KEYS, affected)

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from statpanel.sources.tables import filesystem, table_path
 
@@ -80,6 +80,54 @@ def read_staged(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(root)
 
 
+def _numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers N of the finished folders ``prefix=N`` in ``root``, ascending."""
+    fs, hpath = filesystem(spark, root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = [status.getPath() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    done = [p.getName() for p in found if p.getName().startswith(f"{prefix}=") and fs.exists(path(p, "_SUCCESS"))]
+    return sorted(int(name.partition("=")[2]) for name in done)
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """What :func:`stage_batch` wrote to ``root`` so far, with the ``batch_id`` that wrote each row.
+
+    Batches that :func:`compact_batches` merged are read from there, and their
+    own folders are not opened.
+    """
+    merged = _numbers(spark, f"{root}/merged", "upto")
+    last = merged[-1] if merged else -1
+    single = [n for n in _numbers(spark, root, "batch_id") if n > last]
+    rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+    if merged:
+        rows = rows.unionByName(spark.read.parquet(f"{root}/merged/upto={last}"))
+    if single:
+        reader = spark.read.schema(StructType([*schema.fields, StructField("batch_id", IntegerType())]))
+        rows = rows.unionByName(reader.option("basePath", root).parquet(*[f"{root}/batch_id={n}" for n in single]))
+    return rows
+
+
+def compact_batches(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    current_batch: int,
+    combine: Callable[[DataFrame], DataFrame],
+    every: int,
+) -> None:
+    """Merge the batches before ``current_batch`` into one folder once there are ``every`` of them.
+
+    ``combine`` reduces their rows and keeps a ``batch_id``. The folder's name
+    records the last batch it holds. Batches before the current one are
+    committed and never replayed, so a replay can add nothing that was merged.
+    """
+    merged = _numbers(spark, f"{root}/merged", "upto")
+    waiting = [n for n in _numbers(spark, root, "batch_id") if (merged[-1] if merged else -1) < n < current_batch]
+    if len(waiting) >= every:
+        rows = combine(read_batches(spark, root, schema).where(F.col("batch_id") < current_batch))
+        rows.write.mode("overwrite").parquet(f"{root}/merged/upto={waiting[-1]}")
+
+
 def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
     """Tag rows with the id of the batch that produced them (newest batch wins in keyed tables)."""
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

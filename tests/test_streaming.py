@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from statpanel import jobs
 from statpanel.sources.tables import read_table
 from statpanel.streaming.enrollment import streaming_primary_enrollment, streaming_secondary_enrollment
-from statpanel.streaming.panel import streaming_panel_refresh
+from statpanel.streaming.panel import PanelRefresh, streaming_panel_refresh
+from statpanel.streaming.runner import compact_batches, read_batches, stage_batch
 from statpanel.streaming.spending import streaming_budget_totals
 from tests.rows import difference, spark_rows
 
@@ -73,6 +74,40 @@ def test_streaming_panel_refresh(spark, data_root, scratch_dir):
     check(streaming_panel_refresh, jobs.merged_panel, spark, os.path.join(data_root, "sf0.001"), scratch_dir, 2)
 
 
+def test_panel_refresh_across_merged_batches(spark, data_root, scratch_dir):
+    def job(session, folder, max_files_per_trigger):
+        return PanelRefresh(session, folder, f"{scratch_dir}/state", merge_after=1).run(max_files_per_trigger)
+
+    check(job, jobs.merged_panel, spark, os.path.join(data_root, "sf0.001"), f"{scratch_dir}/tables", 3)
+    assert os.listdir(f"{scratch_dir}/state/contributions/secondary/merged")
+    assert not os.path.exists(f"{scratch_dir}/state/staging/secondary_enrollment")
+
+
+def test_a_replayed_batch_counts_once_after_merging(spark, scratch_dir):
+    def put(batch_id, *rows):
+        frame = spark.createDataFrame(rows, "k string, n long")
+        compact_batches(spark, scratch_dir, frame.schema, batch_id, total, every=2)
+        stage_batch(spark, scratch_dir, frame, batch_id)
+        return frame.schema
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id"))
+
+    def sums(schema):
+        return {(r.k, r.n) for r in total(read_batches(spark, scratch_dir, schema)).collect()}
+
+    put(0, ("a", 1), ("b", 2))
+    put(1, ("a", 10))
+    schema = put(2, ("a", 100))  # merges the batches 0 and 1
+    assert sums(schema) == {("a", 111), ("b", 2)}
+    put(2, ("a", 100))  # the same batch again, as after a failure
+    assert sums(schema) == {("a", 111), ("b", 2)}
+    put(3, (None, 5))
+    put(4, ("b", 7))
+    assert sums(schema) == {("a", 111), ("b", 9), (None, 5)}
+    assert sorted(f for f in os.listdir(f"{scratch_dir}/merged")) == ["upto=1", "upto=3"]
+
+
 def test_streaming_jobs_on_empty_inputs_give_empty_typed_results(spark, data_root, scratch_dir):
     source = os.path.join(data_root, "sf0.001")
     for name in TABLES:
