@@ -606,7 +606,12 @@ def report_enrollment_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_enrollment_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Total enrollment as a year by chosen municipality matrix."""
-    return R.report_enrollment_matrix(_enrollment_panel(spark, folder, DEFAULT_CITIES), DEFAULT_CITIES)
+    panel = E.enrollment_panel(
+        _chosen(E.regional_counts(_regional(spark, folder)), DEFAULT_CITIES),
+        _chosen(E.primary_by_name(_primary(spark, folder), _codes(spark, folder)), DEFAULT_CITIES),
+        _chosen(E.enrollment_secondary(_secondary(spark, folder)), DEFAULT_CITIES),
+    )
+    return R.report_enrollment_matrix(panel, DEFAULT_CITIES)
 
 
 def report_municipal_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,21 +29,24 @@ def join_full_outer(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.select(*key_cols, *measures)
 
 
-def align_panels(tables: Sequence[DataFrame], keys: Sequence[str], unique_keys: bool = False) -> DataFrame:
-    """Align several tables on the union of their keys.
+def align_panels(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Align several tables on the union of their keys, as a chain of :func:`join_full_outer` does.
 
-    By default a chain of :func:`join_full_outer`, which keeps outer-merge
-    semantics when a key repeats. With ``unique_keys=True`` (each input has at
-    most one row per key) the tables are stacked and grouped once instead,
-    which needs one shuffle in total rather than one per join.
+    The tables are stacked and grouped once, so there is one shuffle however many
+    they are. Each group then gives every combination of its tables' rows, as
+    repeated keys multiply; a table without a row for a key gives nulls.
     """
-    if not unique_keys:
-        return reduce(lambda a, b: join_full_outer(a, b, keys), tables)
-    measures = [c for t in tables for c in t.columns if c not in keys]
-    if len(measures) != len(set(measures)):
+    measures = [[c for c in t.columns if c not in keys] for t in tables]
+    names = [c for own in measures for c in own]
+    if len(names) != len(set(names)):
         raise ValueError("measure names must differ between tables")
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-    return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in measures])
+    rows = [t.select(*keys, F.struct(*own).alias(f"__t{k}")) for k, (t, own) in enumerate(zip(tables, measures))]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    parts = [f"__t{k}" for k in range(len(tables))]
+    aligned = stacked.groupBy(*keys).agg(*[F.collect_list(p).alias(p) for p in parts])
+    for p in parts:
+        aligned = aligned.withColumn(p, F.explode_outer(p))
+    return aligned.select(*keys, *[f"{p}.*" for p in parts])
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

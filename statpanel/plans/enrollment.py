@@ -23,7 +23,7 @@ from statpanel.functions.numbers import parse_count, parse_int
 from statpanel.functions.rowsum import row_sum_min_count, row_sum_strict
 from statpanel.functions.text import MUNICIPALITY_ALIASES, alias_values, municipality_from_place
 from statpanel.functions.tracks import MAIN_TRACKS, VMBO_PATHS, classify_subtrack, classify_track
-from statpanel.operators.joins import join_full_outer
+from statpanel.operators.joins import align_panels
 from statpanel.operators.reshape import pivot_sum
 from statpanel.sources.reports import REGIONAL, body_rows, cell, cell_named
 
@@ -145,6 +145,16 @@ def name_code_totals(per_code: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def primary_by_name(primary: DataFrame, codes: DataFrame) -> DataFrame:
+    """Primary pupils per year and municipality name, each code of the name counted once.
+
+    Unlike :func:`enrollment_primary` this gives one row per key, however often
+    the lookup repeats a code, and adds up the codes that share a name.
+    """
+    named = primary_code_totals(primary).join(municipality_lookup(codes).distinct(), "municipality_code")
+    return named.groupBy("year", "municipality").agg(F.sum("primary_total").alias("primary_total"))
+
+
 def primary_unknown_codes(primary: DataFrame, codes: DataFrame) -> DataFrame:
     """Primary facts whose code is null or unknown to the lookup."""
     known = codes.select(F.col("gemeente_code").alias("gemeentenummer")).distinct()
@@ -503,11 +513,11 @@ def enrollment_panel(regional: DataFrame, primary_totals: DataFrame, secondary_w
 
     Inputs are the per-key tables of :func:`regional_counts`,
     :func:`enrollment_primary` and :func:`enrollment_secondary`. They are
-    aligned by null-safe full outer joins (repeated keys multiply).
+    aligned on all their keys (null keys match, repeated keys multiply).
     ``total`` adds every measure present, unknown tracks included;
     ``mbo_total`` and ``secondary_total`` are strict sums of fixed parts.
     """
-    joined = join_full_outer(join_full_outer(regional, primary_totals, PANEL_KEYS), secondary_wide, PANEL_KEYS)
+    joined = align_panels((regional, primary_totals, secondary_wide), PANEL_KEYS)
     measures = ("primary_total", "mbo1", "mbo2", "hbo", "wo", *TRACK_COLUMNS, "other_tracks")
     return joined.select(
         "year",
@@ -536,7 +546,7 @@ def enrollment_panel_split(regional: DataFrame, primary_totals: DataFrame, secon
     every measure once (``vmbo_all`` is their sum, so it is left out), and
     ``secondary_total`` uses ``vmbo_all``, so splitting never changes a total.
     """
-    joined = join_full_outer(join_full_outer(regional, primary_totals, PANEL_KEYS), secondary_split, PANEL_KEYS)
+    joined = align_panels((regional, primary_totals, secondary_split), PANEL_KEYS)
     paths = tuple(VMBO_PATHS.values())
     measures = ("primary_total", "mbo1", "mbo2", "hbo", "wo", "praktijk", "havo_vwo", "vmbo", *paths, "havo", "vwo")
     return joined.select(

@@ -426,11 +426,16 @@ QUALIFY row_number() OVER (PARTITION BY {SECONDARY_CONTENT} ORDER BY _id) = 1
 """
 
 REPORT_ENROLLMENT_MATRIX_SQL = f"""
-WITH {ENROLLMENT_PANEL}, once AS (
-    SELECT year, municipality,
-           max(total - coalesce(primary_total, 0)) + sum(DISTINCT coalesce(primary_total, 0)) AS total
-    FROM enrollment_panel WHERE municipality IN {CHOSEN_CITIES}
-    GROUP BY year, municipality
+WITH {ENROLLMENT_PANEL}, pupils AS (
+    SELECT p.year, l.municipality, sum(p.primary_total) AS pupils
+    FROM per_code p JOIN (SELECT DISTINCT * FROM lookup) l USING (municipality_code)
+    GROUP BY ALL
+), once AS (
+    SELECT e.year, e.municipality,
+           max(e.total - coalesce(e.primary_total, 0)) + coalesce(any_value(p.pupils), 0) AS total
+    FROM enrollment_panel e LEFT JOIN pupils p ON e.year = p.year AND e.municipality = p.municipality
+    WHERE e.municipality IN {CHOSEN_CITIES}
+    GROUP BY e.year, e.municipality
 )
 SELECT year,
        sum(CASE WHEN municipality = 'Amsterdam' THEN total END) AS "Amsterdam",

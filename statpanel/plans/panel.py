@@ -2,9 +2,8 @@
 
 The panel aligns enrollment by level, budgeted education spending and the
 child poverty rate. Every input is already aggregated to (year,
-municipality) before the null-safe full outer joins, so the joins shuffle
-per-key tables whose size is bounded by years x municipalities, not by the
-fact tables.
+municipality) before it is aligned, so the alignment shuffles per-key tables
+whose size is bounded by years x municipalities, not by the fact tables.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.numbers import MONEY
-from statpanel.operators.joins import join_full_outer
+from statpanel.operators.joins import align_panels
 
 PANEL_KEYS = ("year", "municipality")
 ENROLLMENT_MEASURES = (
@@ -48,7 +47,7 @@ def merged_panel(enrollment: DataFrame, budget_totals: DataFrame, poverty_rates:
     e = enrollment.withColumnRenamed("total", "total_enrollment")
     b = budget_totals.select(*PANEL_KEYS, F.col("total").alias("education_expenses"))
     p = poverty_rates.select(*PANEL_KEYS, "child_poverty_rate")
-    joined = join_full_outer(join_full_outer(e, b, PANEL_KEYS), p, PANEL_KEYS)
+    joined = align_panels((e, b, p), PANEL_KEYS)
     return joined.select(*PANEL_COLUMNS)
 
 
@@ -65,7 +64,7 @@ def merged_panel_split(enrollment_split: DataFrame, budget_totals: DataFrame, po
     e = enrollment_split.withColumnRenamed("total", "total_enrollment")
     b = budget_totals.select(*PANEL_KEYS, F.col("total").alias("education_expenses"))
     p = poverty_rates.select(*PANEL_KEYS, "child_poverty_rate")
-    joined = join_full_outer(join_full_outer(e, b, PANEL_KEYS), p, PANEL_KEYS)
+    joined = align_panels((e, b, p), PANEL_KEYS)
     enrollment_columns = [c for c in e.columns if c not in PANEL_KEYS]
     return joined.select(*PANEL_KEYS, *enrollment_columns, "education_expenses", "child_poverty_rate")
 

@@ -31,17 +31,13 @@ def report_enrollment_levels(enrollment: DataFrame, cities: Sequence[str] = DEFA
 def report_enrollment_matrix(enrollment: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:
     """Total enrollment as year by chosen municipality (null where a year is missing).
 
-    A municipality with several lookup rows has a panel row for each, which all
-    carry the same regional and secondary pupils. Those count once, and so do
-    primary pupils that a repeated lookup row repeats.
+    ``enrollment`` is an enrollment panel over primary pupils by name, so that a
+    municipality with several codes has all its pupils in one row. Rows that a
+    repeated report row repeats count once.
     """
     chosen = list(dict.fromkeys(cities))
     rows = join_semi_entities(enrollment, "municipality", chosen)
-    primary = F.coalesce(F.col("primary_total"), F.lit(0))
-    once = rows.groupBy("year", "municipality").agg(
-        (F.max(F.col("total") - primary) + F.sum_distinct(primary)).alias("total")
-    )
-    return once.groupBy("year").pivot("municipality", chosen).agg(F.sum("total"))
+    return rows.groupBy("year").pivot("municipality", chosen).agg(F.max("total"))
 
 
 def report_municipal_profile(panel: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:

@@ -11,6 +11,7 @@ from statpanel.operators.joins import align_panels, join_full_outer
 from statpanel.plans import enrollment as E
 from statpanel.plans import panel as P
 from statpanel.plans import spending as S
+from statpanel.plans.reports import report_enrollment_matrix
 from tests.lines import report_lines, spending_file
 
 PRIMARY = (
@@ -139,9 +140,29 @@ def test_full_outer_join_matches_null_keys_and_multiplies_repeats(spark):
     right = spark.createDataFrame([(2020, None, 10), (2020, "A", 20), (2021, "B", 30)], "year int, municipality string, b int")
     got = sorted(join_full_outer(left, right, ["year", "municipality"]).collect(), key=lambda r: (r.year, r.municipality or "", r.a or 0))
     assert [tuple(r) for r in got] == [(2020, None, 1, 10), (2020, "A", 2, 20), (2020, "A", 3, 20), (2021, "B", None, 30)]
-    union = align_panels([left.where("a > 1 and a < 3"), right], ["year", "municipality"], unique_keys=True)
-    joined = align_panels([left.where("a > 1 and a < 3"), right], ["year", "municipality"])
-    assert sorted(map(tuple, union.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
+    third = spark.createDataFrame(
+        [(2020, "A", 5, None), (2020, "A", None, None), (None, "B", 6, 1), (2020, None, 7, 1), (None, None, 8, 1)],
+        "year int, municipality string, c int, d int",
+    )
+    keys = ["year", "municipality"]
+    aligned = align_panels([left.union(left), right, third, right.withColumnRenamed("b", "e")], keys)
+    chain = join_full_outer(join_full_outer(left.union(left), right, keys), third, keys)
+    chain = join_full_outer(chain, right.withColumnRenamed("b", "e"), keys)
+    assert aligned.columns == chain.columns
+    assert sorted(map(tuple, aligned.collect()), key=str) == sorted(map(tuple, chain.collect()), key=str)
+
+
+def test_enrollment_matrix_adds_codes_with_equal_pupils(spark):
+    schools = [(2020, "01AA", "00", "School", code, "X", "Bo", 4, 30) for code in (363, 364)]
+    codes = [(363, "Amsterdam", 2020), (363, "Amsterdam", 2021), (364, "Amsterdam", 2015), (772, "Eindhoven", 2020)]
+    lookup = spark.createDataFrame([(c, n, y, None, None, None, None) for c, n, y in codes], CODES)
+    regional = spark.createDataFrame(
+        [(2020, "Amsterdam", 1, 1, 1, 1), (2020, "Amsterdam", 1, 1, 1, 1), (2021, "Eindhoven", 2, None, None, None)],
+        "year int, municipality string, mbo1 bigint, mbo2 bigint, hbo bigint, wo bigint",
+    )
+    primary = E.primary_by_name(spark.createDataFrame(schools, PRIMARY), lookup)
+    panel = E.enrollment_panel(regional, primary, E.enrollment_secondary(secondary_rows(spark, [])))
+    assert sorted(map(tuple, report_enrollment_matrix(panel).collect())) == [(2020, 64, None, None), (2021, None, 2, None)]
 
 
 def test_enrollment_panel_totals(spark):
