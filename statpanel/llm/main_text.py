@@ -41,7 +41,7 @@ def block_features(block: Block) -> list[int]:
         f"words {min(6, text.count(' ').bit_length())}",
         f"links {round(4 * block.linked / len(text))}",
         f"end {text[-1] in '.!?:;…'}",
-        f"digits {4 * sum(map(str.isdigit, text[:99])) > min(99, len(text))}",
+        f"digits {4 * sum(map(str.isdigit, text)) > len(text)}",
         f"innermost {next((n for n in reversed(block.inside) if n[0] != '.'), '')}",
     )
     return [*map(_number, look), *map(_number, block.inside)]

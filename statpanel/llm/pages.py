@@ -14,10 +14,13 @@ from html.parser import HTMLParser
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter output q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    # Parts of formulas.
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle mpadded "
+    "annotation annotation-xml".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea datalist".split())
+HIDDEN = frozenset("script style noscript template head title svg annotation annotation-xml iframe object canvas audio video select textarea datalist".split())
 # What may stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 # Elements that end when a sibling of the same kind starts.

@@ -75,3 +75,8 @@ def test_head_without_end_tag(start):
     # Made-up page for the test.
     head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><script>no</script>\n"
     assert [b.text for b in read_blocks(f"{head}{start}All of it.")] == ["All of it."]
+
+
+def test_formulas_are_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1 in source</annotation></semantics></math>"
+    assert [b.text for b in read_blocks(f"<p>We know that {formula} holds.</p>")] == ["We know that x=1 holds."]
