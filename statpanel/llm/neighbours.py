@@ -124,10 +124,16 @@ def _link_back(vectors: np.ndarray, graph: np.ndarray, nodes: np.ndarray, new: n
         graph[touched[part]] = robust_prune(vectors, touched[part], proposed, degree)
 
 
+def _small(*groups: np.ndarray) -> list[np.ndarray]:
+    """The vectors as 32-bit numbers of at most 1, so that squares of very large or small ones stay in range."""
+    unit = max(np.abs(g).max(initial=0.0) for g in groups) or 1.0
+    return [(g / unit).astype(np.float32) for g in groups]
+
+
 def _index(table: pa.Table) -> pa.Table:
     values = table.column("vector").combine_chunks()
     vectors = values.flatten().to_numpy().reshape(len(values), -1)
-    graph, entry = build_graph(vectors.astype(np.float32))
+    graph, entry = build_graph(*_small(vectors))
     return pa.table(
         {
             "size": table.column("size")[:1],
@@ -154,9 +160,8 @@ def _search(k: int, beam: int) -> Callable:
                 members = value("ids").values
                 offsets, ids = members.offsets.to_numpy(), members.flatten().to_numpy()
                 offsets = offsets - offsets[0]
-                near, _ = beam_search(
-                    vectors.astype(np.float32), graph, value("entry").as_py(), queries.astype(np.float32), max(beam, k + 1)
-                )
+                members32, queries32 = _small(vectors, queries)
+                near, _ = beam_search(members32, graph, value("entry").as_py(), queries32, max(beam, k + 1))
                 out = []
                 for q, (query, found) in enumerate(zip(queries, near, strict=True)):
                     found = found[found != NONE]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from statpanel.llm.neighbours import beam_search, build_graph, nearest_neighbours
@@ -61,3 +62,12 @@ def test_small_and_odd_tables(spark):
     assert nearest_neighbours(frame([]), frame(rows)).count() == 0
     few = by_query(nearest_neighbours(frame(rows[:3]), frame(rows[:3])))
     assert {k: len(v) for k, v in few.items()} == {0: 2, 1: 2, 2: 2}
+
+
+@pytest.mark.parametrize("size", [1e20, 1e-25])
+def test_very_large_and_small_vectors(spark, size):
+    rows = [(k, [size * (k + 1), size * (k % 3), -size]) for k in range(8)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = by_query(nearest_neighbours(frame, frame))
+    want = exact(rows, rows)
+    assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for i, _ in found] for q, found in want.items()}
