@@ -26,7 +26,9 @@ from statpanel.llm.words import Words, find_words, mix, text_slices, word_hashes
 
 UNKNOWN = "und"
 FEATURES = 1 << 18
-EDGE = 12  # n-grams come from a word's first and last 12 bytes; longer words also have their lexicon feature
+EDGE = 12  # n-grams come from a word's first and last 12 bytes, which are all of it
+PIECE = 2 * EDGE
+CHANCES = 1 << 60
 AT_ONCE = 1 << 14
 PASSAGE_WORDS = 40
 PASSAGES_PER_TEXT = 4
@@ -39,6 +41,23 @@ class LanguageModel:
     transitions: np.ndarray
 
 
+def find_pieces(texts: pa.Array) -> Words:
+    """The words of the texts, with runs of over 24 bytes cut into pieces that are labelled like words.
+
+    Languages written without spaces have a clause or more in a run.
+    """
+    words = find_words(texts)
+    parts = -(-(words.ends - words.starts) // PIECE)
+    before = np.concatenate([[0], np.cumsum(parts)])
+    starts = np.repeat(words.starts, parts) + PIECE * (np.arange(before[-1]) - np.repeat(before[:-1], parts))
+    return Words(words.data, starts, np.minimum(starts + PIECE, np.repeat(words.ends, parts)), before[words.offsets])
+
+
+def training_chance(texts: int, share: float) -> int:
+    """How many of 2**60 equal parts of the hash range choose about ``share`` of so many texts."""
+    return int(min(1.0, share / texts) * CHANCES)
+
+
 def word_features(words: Words, pick: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Feature numbers of the picked words, padded with 0."""
     starts, ends = words.starts[pick][:, None], words.ends[pick][:, None]
@@ -88,17 +107,17 @@ def fit_language_model(
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros((0, 0)))
     share = max_texts / len(languages)
-    limit = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(min(1, share / counts[lang]) * 10**6))])
+    limit = F.create_map(*[F.lit(x) for lang in languages for x in (lang, training_chance(counts[lang], share))])
     # Only passages travel to the driver, cut at places that the text's hash chooses.
     words = F.split("text", "[ \t-\r]+")
     place = lambda k: F.pmod(F.xxhash64("text", F.lit(k)), F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(1))) + 1
-    chosen = rows.where(F.pmod("key", F.lit(10**6)) < limit[F.col("lang")]).withColumn("words", words)
+    chosen = rows.where(F.pmod("key", F.lit(CHANCES)) < limit[F.col("lang")]).withColumn("words", words)
     cut = F.array(*[F.array_join(F.slice("words", place(k).cast("int"), PASSAGE_WORDS), " ") for k in range(PASSAGES_PER_TEXT)])
     once = chosen.select("key", "lang", cut.alias("passages")).dropDuplicates(["key", "lang"])
     passages = once.select("lang", F.explode("passages").alias("text")).collect()
     rng = np.random.default_rng(seed)
     passages = [passages[k] for k in rng.permutation(len(passages))]
-    found = find_words(pa.array([p.text for p in passages], pa.string()))
+    found = find_pieces(pa.array([p.text for p in passages], pa.string()))
     sizes = np.diff(found.offsets)
     labels = np.repeat([languages.index(p.lang) for p in passages], sizes)
     # Half of the passages are joined in pairs, so that changes of language are seen.
@@ -120,7 +139,7 @@ def _predictor(shared) -> Callable:
         model = shared.value
         for batch in batches:
             for piece in text_slices(batch, "text"):
-                words = find_words(piece.column("text"))
+                words = find_pieces(piece.column("text"))
                 known = np.array([_has_letter(t) for t in piece.column("text").to_pylist()], dtype=bool)
                 names, score = np.full(piece.num_rows, UNKNOWN, dtype=object), np.zeros(piece.num_rows)
                 if model.languages and len(words.starts):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from statpanel.llm import crf
-from statpanel.llm.language import PASSAGE_WORDS, PASSAGES_PER_TEXT, fit_language_model, predict_language
+from statpanel.llm.language import PASSAGE_WORDS, PASSAGES_PER_TEXT, fit_language_model, predict_language, training_chance
 
 
 def test_chain_inference_equals_enumeration():
@@ -69,3 +71,23 @@ def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
     for most in (10, 1000):
         fit_language_model(labelled, max_texts=most)
     assert sizes == [4 * PASSAGES_PER_TEXT * PASSAGE_WORDS] * 2
+
+
+def test_large_languages_are_learned():
+    assert training_chance(10**9, 500) * 10**9 == pytest.approx(500 * 2**60)
+    assert training_chance(10**13, 20) > 0
+    assert training_chance(3, 500) == 2**60
+
+
+def test_texts_without_spaces(spark):
+    # Made-up runs that begin and end alike; only their middle tells the languages apart.
+    rng = random.Random(2)
+    letters = {"one": "\u4e00\u4e8c\u4e09\u56db\u4e94\u516d", "two": "\u6c34\u706b\u6728\u91d1\u571f\u65e5"}
+
+    def run(lang):
+        return "\u3042" * 4 + "".join(rng.choice(letters[lang]) for _ in range(40)) + "\u3044" * 4
+
+    rows = [(k, run(lang), lang) for k, lang in enumerate(["one", "two"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict_language(docs.where("doc_id >= 100"), fit_language_model(docs.where("doc_id < 100")), carry=("lang",)).collect()
+    assert len(found) == 100 and all(r.lang == r.lang_pred for r in found)
