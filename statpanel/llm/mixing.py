@@ -80,8 +80,8 @@ def mix_sources(
     """The documents as often as their source's weight asks for.
 
     Returns the columns in ``carry``, ``read_pass`` (from 0) and ``read_order``,
-    the place of the document's block in that pass; reading by both gives each
-    pass its own block permutation. Every row occurs at least once. Null and
+    the place from 0 to 1 at which the document is read. Sorted by it alone, each
+    part of the result has the sources' weights. Every row occurs at least once. Null and
     empty sources count as one source, texts without words have no tokens but
     stay, and repeated rows are separate rows. An empty table gives an empty result.
     """
@@ -96,15 +96,21 @@ def mix_sources(
     )
     weights = mixing_weights(blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")), max_repeats, entropy)
     whole = F.floor(F.col("repeats") + 1e-9)
-    order = lambda number: F.xxhash64(F.lit(seed), number, F.col("block"))
+
+
+    def order(number: Column) -> Column:
+        """The place of each block in a pass: an odd factor permutes the block numbers."""
+        factor, shift = (F.pmod(F.xxhash64(F.lit(seed), number, F.lit(k)), F.lit(BLOCKS)) for k in (0, 1))
+        return F.pmod((2 * factor + 1) * F.col("block") + shift, F.lit(BLOCKS))
+
     # A source has at most BLOCKS rows here, so its running sum is a small window.
     filled = F.sum("b.tokens").over(Window.partitionBy("b.source").orderBy(order(whole), "block"))
     chosen = blocks.alias("b").join(weights.alias("w"), "source").select(
-        "source", "block", whole.cast("int").alias("whole"),
+        "source", "block", "repeats", whole.cast("int").alias("whole"),
         (filled <= (F.col("repeats") - whole) * F.col("w.tokens")).alias("again"),
     )
     plan = chosen.groupBy("source").agg(
-        F.first("whole").alias("whole"), F.collect_list(F.when(F.col("again"), F.col("block"))).alias("again")
+        F.first("whole").alias("whole"), F.first("repeats").alias("repeats"), F.collect_list(F.when(F.col("again"), F.col("block"))).alias("again")
     )
     inputs = [F.col(c).alias(f"carried{k}") for k, c in enumerate(carry)]
     rows = docs.select(source.alias("source"), block.alias("block"), *inputs)
@@ -116,6 +122,7 @@ def mix_sources(
         rows = rows.withColumn("salt", F.col("block") % SALTS).join(salted, ["source", "salt"])
     last = F.col("whole") - F.when(F.array_contains("again", F.col("block")), 0).otherwise(1)
     read = rows.withColumn("read_pass", F.explode(F.sequence(F.lit(0), last)))
-    return read.select(
-        *[F.col(f"carried{k}").alias(c) for k, c in enumerate(carry)], "read_pass", order(F.col("read_pass").cast("long")).alias("read_order")
-    )
+    number = F.col("read_pass").cast("long")
+    within = F.pmod(F.xxhash64(F.lit(seed), number, *[f"carried{k}" for k in range(len(carry))]), F.lit(1 << 20)) / (1 << 20)
+    place = (number + (order(number) + within) / BLOCKS) / F.col("repeats")
+    return read.select(*[F.col(f"carried{k}").alias(c) for k, c in enumerate(carry)], "read_pass", place.alias("read_order"))

@@ -44,6 +44,17 @@ def test_every_row_is_read_and_budgets_hold(spark):
     assert sorted(orders[0]) == sorted(orders[1]) and orders[0] != orders[1]
 
 
+def test_every_part_of_the_order_has_the_mix(spark):
+    rows = [(k, "five words in each text", "a" if k < 8000 else "b") for k in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    read = mix_sources(docs, max_repeats=2.5, carry=("doc_id", "source")).orderBy("read_order").collect()
+    assert 0 <= read[0].read_order and read[-1].read_order <= 1
+    whole = sum(r.source == "b" for r in read) / len(read)
+    for k in range(10):
+        part = read[k * len(read) // 10 : (k + 1) * len(read) // 10]
+        assert sum(r.source == "b" for r in part) / len(part) == pytest.approx(whole, rel=0.2)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (2, "", ""), (3, "a b", "x"), (None, "c", "x")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, source string, read_pass int")
