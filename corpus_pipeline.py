@@ -42,7 +42,7 @@ def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources up to four times and put all in reading order."""
     mixed = mix_sources(docs, max_repeats=4.0, carry=("doc_id", "text", "lang", "source", "n_chars"))
-    return mixed.orderBy("read_pass", "read_order").select(*docs.columns)
+    return mixed.orderBy("read_order").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
