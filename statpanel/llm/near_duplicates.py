@@ -17,7 +17,8 @@ the next one too, so any two sets of similar size meet in one band.
    most typical text that has the part, which joins a group of copies by one
    link per member, however large the group is.
 3. What is still apart and shares a rare part is compared too, if sizes,
-   unshared parts and a bit sketch allow a similarity of 3/4 at all.
+   unshared parts and a bit sketch allow a similarity of 3/4 at all. Groups that
+   such a pair links are merged as wholes.
 
 Every candidate pair is verified on the full shingle sets. Sets are compared as
 64-bit hashes.
@@ -39,6 +40,7 @@ from statpanel.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SKETCH_LONGS = 8
+PARTS_BEFORE = 8
 # log2 of the number of parts for sets of 4**band shingles and more. Sets of less
 # than 64 get a part per shingle; from there on there are twice as many parts as
 # the band's smallest set has shingles, which leaves each set clearly more filled
@@ -171,13 +173,13 @@ def _similar(size_a: Column, size_b: Column, common: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose similarity is 3/4 or more."""
+    """The rows of ``pairs`` whose sets ``a`` and ``b`` have a similarity of 3/4 or more."""
     ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     needed = join_wide(sets.select("set_id", "shingles"), ends, "set_id", "left_semi")
     left, right = needed.toDF("a", "in_a"), needed.toDF("b", "in_b")
     common = F.size(F.array_intersect("in_a", "in_b"))
     both = pairs.join(left, "a").join(right, "b")
-    return both.where(_similar(F.size("in_a"), F.size("in_b"), common)).select("a", "b")
+    return both.where(_similar(F.size("in_a"), F.size("in_b"), common)).select(*pairs.columns)
 
 
 def _rare_parts(sets: DataFrame) -> DataFrame:
@@ -203,6 +205,39 @@ def _may_link(size_a: str, size_b: str, own_a: str, own_b: str) -> Column:
     return near & (7 * F.greatest(own_a, own_b) <= sizes)
 
 
+def _pairs_apart(rare: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b, component_a, component_b) that share a rare part, lie in two groups and may be similar.
+
+    Two similar texts share many parts. Each row of a part carries the few parts
+    that come before it in its text, and a pair is left out where these have one
+    in common: it was met there. So nearly every pair is made once.
+    """
+    placed = rare.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    main = placed.groupBy("part").agg(
+        F.min(F.struct("own", "set_id", "component")).alias("t"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    apart = placed.join(main.where("low < high").select("part", F.col("t.component").alias("main")), "part")
+    before = Window.partitionBy("set_id").orderBy("part").rowsBetween(-PARTS_BEFORE, -1)
+    apart = apart.withColumn("before", F.collect_list("part").over(before)).join(sketches, "set_id")
+    columns = ["set_id", "size", "own", "component", "main", "before", "bits"]
+    one = apart.where("component != main").select("part", *[F.col(c).alias(f"{c}_a") for c in columns])
+    two = apart.select("part", *[F.col(c).alias(f"{c}_b") for c in columns])
+    differing = sum(
+        (F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(SKETCH_LONGS)), F.lit(0)
+    )
+    once = (F.col("component_b") == F.col("main_b")) | (F.col("set_id_a") < F.col("set_id_b"))
+    pairs = one.join(two, "part").where(
+        (F.col("component_a") != F.col("component_b"))
+        & once
+        & _may_link("size_a", "size_b", "own_a", "own_b")
+        & (7 * differing <= F.col("size_a") + F.col("size_b"))
+        & ~F.arrays_overlap("before_a", "before_b")
+    )
+    return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "component_a", "component_b").distinct()
+
+
 def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For rows (id, row, text): those without a partner as (row, size), the others as (row, size, component)."""
     checkpoint_root(texts.sparkSession)
@@ -226,37 +261,19 @@ def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     typical = rare.groupBy("part").agg(F.min(F.struct("own", "set_id", "size")).alias("t"))
     stars = rare.join(typical.select("part", "t.own", "t.set_id", "t.size").toDF("part", "own_b", "b", "size_b"), "part")
     stars = stars.where((F.col("set_id") != F.col("b")) & _may_link("size", "size_b", "own", "own_b"))
-    links = _verified(stars.select(F.col("set_id").alias("a"), "b").distinct(), distinct).checkpoint()
-    groups = link_components(links, "a", "b")
-
-    # Whatever has a part in common and is not in one group yet.
-    labels = groups.select(F.col("node").alias("set_id"), "component")
-    placed = rare.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    placed = placed.join(distinct.select("set_id", "bits"), "set_id")
-    main = placed.groupBy("part").agg(
-        F.min(F.struct("own", "set_id", "component")).alias("t"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    )
-    apart = placed.join(main.where("low < high").select("part", F.col("t.component").alias("main")), "part")
-    one = apart.where("component != main").select(
-        "part", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "size", "own", "component", "main", "bits")]
-    )
-    two = apart.select("part", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "own", "component", "main", "bits")])
-    differing = sum(
-        (F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(SKETCH_LONGS)), F.lit(0)
-    )
-    once = (F.col("component_b") == F.col("main_b")) | (F.col("set_id_a") < F.col("set_id_b"))
-    rest = one.join(two, "part").where(
-        (F.col("component_a") != F.col("component_b"))
-        & once
-        & _may_link("size_a", "size_b", "own_a", "own_b")
-        & (7 * differing <= F.col("size_a") + F.col("size_b"))
-    )
-    rest = _verified(rest.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct(), distinct)
-    groups = link_components(links.union(rest), "a", "b")
-
-    member = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    links = _verified(stars.select(F.col("set_id").alias("a"), "b").distinct().checkpoint(), distinct)
+    groups = link_components(links, "a", "b").withColumnRenamed("node", "set_id")
+
+    rest = _verified(_pairs_apart(rare, groups, distinct.select("set_id", "bits")).checkpoint(), distinct)
+    between = rest.select("component_a", "component_b").distinct().checkpoint()
+    if not between.isEmpty():
+        # Only whole groups are linked here, so the links within them are not followed again.
+        merged = link_components(between, "component_a", "component_b").toDF("component", "merged")
+        places = groups.join(merged, "component", "left").select("set_id", F.coalesce("merged", "component").alias("component"))
+        alone_before = merged.join(groups, merged["component"] == groups["set_id"], "left_anti")
+        groups = places.union(alone_before.select("component", "merged"))
+
+    member = sets.join(groups, "set_id", "left")
     return alone, member.select("row", "size", F.coalesce("component", "set_id").alias("component")).checkpoint()
 
 
