@@ -34,9 +34,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.llm.keys import join_wide, row_key, split_wide
+from statpanel.llm.steps import finished
 from statpanel.llm.words import Words, coefficients, find_words, list_column, mix, text_slices, word_hashes
 from statpanel.operators.graph import link_components
-from statpanel.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SKETCH_LONGS = 8
@@ -240,8 +240,7 @@ def _pairs_apart(rare: DataFrame, groups: DataFrame, sketches: DataFrame) -> Dat
 
 def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For rows (id, row, text): those without a partner as (row, size), the others as (row, size, component)."""
-    checkpoint_root(texts.sparkSession)
-    alone = _without_partner(texts).checkpoint()
+    alone = finished(_without_partner(texts))
     rows = texts.select("id", "row")
     left = rows.join(alone, "row", "left_anti")
     texts = texts.select("row", "text")
@@ -255,8 +254,8 @@ def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = join_wide(texts, one, "row").withColumn("copy", copy).where("copy = 1").mapInArrow(
         _sets, "set_id long, size long, shingles array<long>, parts array<long>, bits array<long>"
     )
-    distinct = distinct.checkpoint()
-    rare = _rare_parts(distinct).checkpoint()
+    distinct = finished(distinct)
+    rare = finished(_rare_parts(distinct))
 
     typical = rare.groupBy("part").agg(F.min(F.struct("own", "set_id", "size")).alias("t"))
     stars = rare.join(typical.select("part", "t.own", "t.set_id", "t.size").toDF("part", "own_b", "b", "size_b"), "part")
@@ -264,7 +263,7 @@ def _members(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = _verified(stars.select(F.col("set_id").alias("a"), "b").distinct().checkpoint(), distinct)
     groups = link_components(links, "a", "b").withColumnRenamed("node", "set_id")
 
-    rest = _verified(_pairs_apart(rare, groups, distinct.select("set_id", "bits")).checkpoint(), distinct)
+    rest = _verified(finished(_pairs_apart(rare, groups, distinct.select("set_id", "bits"))), distinct)
     between = rest.select("component_a", "component_b").distinct().checkpoint()
     if not between.isEmpty():
         # Only whole groups are linked here, so the links within them are not followed again.
