@@ -57,6 +57,12 @@ def recompress(symbols: np.ndarray, text: np.ndarray, rounds: int = ROUNDS) -> t
         from_low, to_high = low.copy(), high.copy()
         from_low[1:] = np.where(free[1:], np.where(together, low[:-1], low[1:] - 1), low[1:])
         to_high[:-1] = np.where(free[:-1], np.where(together, high[1:], high[:-1] + 1), high[:-1])
+        # An equal neighbour would have joined it, had that not been taken by a neighbour of its own.
+        equal = together & (symbols[1:] == symbols[:-1])
+        after = np.flatnonzero(equal & free[1:] & ~free[:-1]) + 1
+        from_low[after] = low[after - 2]
+        ahead = np.flatnonzero(equal & free[:-1] & ~free[1:])
+        to_high[ahead] = high[ahead + 2]
         from_low[0] -= free[0]
         to_high[-1] += free[-1]
         first = np.flatnonzero(np.concatenate([[True], ~(pair | repeat)]))

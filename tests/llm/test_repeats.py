@@ -48,6 +48,19 @@ def test_equals_a_count_of_all_windows(spark, window):
     assert found(spark, rows, window) == brute_force(rows, window)
 
 
+def test_passages_of_one_window_in_few_different_words(spark):
+    rng = random.Random(8)
+    rows = []
+    for k in range(3000):
+        # Few words make doubled symbols common; no word occurs in two pairs of texts.
+        words = [f"v{k}w{j}" for j in range(12)]
+        passage = rng.choices(words, k=35)
+        for copy in (0, 1):
+            around = [rng.choices(words, k=20) for _ in range(2)]
+            rows.append((2 * k + copy, " ".join(around[0] + passage + around[1])))
+    assert found(spark, rows, 35) == brute_force(rows, 35)
+
+
 def test_empty_table_and_carried_columns(spark):
     assert found(spark, [], 35) == []
     frame = spark.createDataFrame([(1, "a b a b", "x", 2)], "doc_id long, text string, kept string, row int")
