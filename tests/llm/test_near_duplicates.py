@@ -110,5 +110,6 @@ def test_chain_of_texts_that_each_resemble_only_the_next(spark):
     words = [f"w{k}" for k in range(900)]
     rows = [(k, " ".join(words[k * 10 : k * 10 + 100])) for k in range(80)]
     rows += [(100 + k, " ".join(words[k * 10 : k * 10 + 100] + ["end", str(k)])) for k in range(0, 80, 7)]
-    assert found(spark, rows) == brute_force(rows)
-    assert {component for _, _, component in found(spark, rows)} == {0}
+    got = found(spark, rows)
+    assert got == brute_force(rows)
+    assert {component for _, _, component in got} == {0}
