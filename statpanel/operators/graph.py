@@ -1,10 +1,10 @@
 """Connected components as Spark joins.
 
-Labels start as each node's smallest neighbour. Every round passes the smallest
-label along the links and then lets each node take the label of its label, so
-the labelled distance doubles and the number of rounds grows with the logarithm
-of the longest chain, not with the data. Lineage is cut with ``checkpoint()``
-into the cluster's checkpoint folder.
+Labels start as each node's smallest neighbour. In every round a node learns the
+smallest label next to it, tells the node that its own label names, and then
+takes the label of its new label. Whole labelled regions merge that way, so the
+number of rounds grows with the logarithm of the longest chain, not with the
+data. Lineage is cut with ``checkpoint()`` into the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,17 +24,16 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     ends = links.select(F.col(a).alias("node"), F.col(b).alias("other")).where("node is not null and other is not null")
     both = ends.union(ends.select(F.col("other"), F.col("node"))).distinct().checkpoint()
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
+    unknown = F.lit(None).cast(both.schema["node"].dataType)
     while True:
-        near = both.join(labels.select(F.col("node").alias("other"), "component"), "other")
-        lowest = near.groupBy("node").agg(F.min("component").alias("lowest"))
-        passed = labels.join(lowest, "node").select(
-            "node", F.col("component").alias("before"), F.least("component", "lowest").alias("component")
-        )
-        next_label = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        moved = passed.join(next_label, "component").select(
-            "node", F.least("component", "further").alias("component"), "before"
-        )
-        moved = moved.checkpoint()
+        near = both.join(labels.toDF("other", "component"), "other")
+        told = labels.join(near.groupBy("node").agg(F.min("component").alias("lowest")), "node")
+        # New labels come from aggregations only: Catalyst would carry the terms of nested expressions from round to round.
+        own = F.struct("node", F.least("component", "lowest").alias("label"), F.col("component").alias("before"))
+        named = F.struct(F.col("component").alias("node"), F.col("lowest").alias("label"), unknown.alias("before"))
+        lowest = told.select(F.inline(F.array(own, named))).groupBy("node")
+        lowest = lowest.agg(F.min("label").alias("label"), F.max("before").alias("before"))
+        moved = lowest.join(labels.toDF("label", "component"), "label").select("node", "component", "before").checkpoint()
         labels = moved.select("node", "component")
         if moved.where("component != before").isEmpty():
             return labels

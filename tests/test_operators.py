@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from statpanel.operators.graph import link_components
 from statpanel.operators.keys import (
     append_subtotals,
@@ -85,3 +87,11 @@ def test_long_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(300)] + [(1000, 1001), (7, None)], "a int, b int")
     got = {r.node: r.component for r in link_components(links, "a", "b").collect()}
     assert got == {k: 0 for k in range(301)} | {1000: 1000, 1001: 1000}
+
+
+def test_components_of_long_chains_with_mixed_numbers(spark):
+    order = random.Random(3).sample(range(10**6), 600)
+    # Two chains of 300 nodes whose numbers rise and fall along the way.
+    pairs = [(order[k], order[k + 1]) for k in range(599) if k != 299]
+    got = {r.node: r.component for r in link_components(spark.createDataFrame(pairs, "a bigint, b bigint"), "a", "b").collect()}
+    assert got == {n: min(order[:300]) for n in order[:300]} | {n: min(order[300:]) for n in order[300:]}
