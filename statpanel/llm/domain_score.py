@@ -1,45 +1,40 @@
 """How much a text resembles a target domain: cross-entropy difference.
 
-Two word-pair models of the same form, one of the target texts and one of the
-background, share one vocabulary. A text's score is the mean over its words of
-the target model's loss minus the background model's loss; the lower it is, the
-more the text looks like the target.
+Two word-pair models of the same form, one of the target texts and one of all
+texts, share one vocabulary. A text's score is the mean over its words of the
+target model's loss minus the background model's loss; the lower it is, the more
+the text looks like the target.
+
+No text is scored by models that have seen it: a hash of the text puts it and its
+copies into one of two halves, and each half is scored by the counts of the other.
 
 The loss of a word w after v is -log((n(v w) + PRIOR p(w)) / (n(v) + PRIOR)) with
 p(w) = (n(w) + 1) / (words + distinct words + 1). It is a sum of one term for v,
 one for w and one for the pair, and a term is 0 for what was never counted. So a
 text's loss is a sum over its items, which are words, pairs and its last word.
 
-Every item that was counted has its terms in a Spark table. Those that make up at
-least one part in ``COMMON`` of all words are few enough for every executor to
+An item of a text adds something only if the other half has it too. Items that
+both halves have are kept in a Spark table with their terms. Those that make up
+at least one part in ``COMMON`` of all words are few enough for every executor to
 hold; a text's other items are joined with the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.llm.steps import finished
 from statpanel.llm.words import Words, coefficients, find_words, mix, text_slices, word_hashes
-from statpanel.session import checkpoint_root
 
-COMMON = 500_000
+COMMON = 250_000
 PRIOR = 20.0  # weight of the single-word model against counted pairs
-
-
-@dataclass
-class DomainModels:
-    """Terms of the loss by item; column 0 is the target and 1 the background."""
-
-    unseen: np.ndarray  # loss of a word that was never counted
-    items: np.ndarray  # common items in ascending order
-    terms: np.ndarray
-    rarer: DataFrame  # item, target, background
+BITMAP_WORDS = 1 << 21
+TERMS = ("target_0", "background_0", "target_1", "background_1")  # by model and half of the scored text
 
 
 def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,58 +45,58 @@ def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes[second - 1] * before + hashes[second] * after), second
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in text_slices(batch, "text"):
-            items, counts = np.unique(word_hashes(find_words(piece.column("text"), lower=True)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(items.astype(np.int64)), pa.array(counts)], ["word", "n"])
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and pairs with their (second) word and their counts by half, outside and inside the target."""
     for batch in batches:
         for piece in text_slices(batch, "text"):
             words = find_words(piece.column("text"), lower=True)
-            hashes = word_hashes(words)
+            hashes, text = word_hashes(words), words.text_of_word()
             pairs, second = _pairs(words, hashes)
-            items, first, counts = np.unique(pairs, return_index=True, return_counts=True)
-            columns = [items.astype(np.int64), hashes[second[first]].astype(np.int64), counts]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "word", "n"])
-
-
-def _counts(target: DataFrame, background: DataFrame, counter, keys: list[str]) -> DataFrame:
-    """How often each item occurs in the target (t) and in the background (b)."""
-    count = lambda texts: texts.mapInArrow(counter, "".join(f"{k} long, " for k in keys) + "n long")
-    none = F.lit(0).cast("long")
-    both = count(target).select(*keys, F.col("n").alias("t"), none.alias("b")).union(count(background).select(*keys, none, "n"))
-    return both.groupBy(*keys).agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
-
-
-def fit_domain_models(target: DataFrame, background: DataFrame, text_column: str = "text") -> DomainModels:
-    """Count both corpora. Null and empty texts add nothing; either corpus may be empty."""
-    checkpoint_root(background.sparkSession)
-    target, background = (x.select(F.col(text_column).alias("text")) for x in (target, background))
-    words = _counts(target, background, _count_words, ["word"]).checkpoint()
-    sums = words.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("b"), F.lit(0)), F.count("*")).first()
-    sizes = {"t": sums[0] + sums[2] + 1, "b": sums[1] + sums[2] + 1}
-
-    def terms(item, term) -> list:
-        common = (F.col("t") + F.col("b")) * COMMON >= sums[0] + sums[1]
-        return [item.alias("item"), term("t").alias("target"), term("b").alias("background"), common.alias("common")]
+            kind = (piece.column("key").to_numpy() & 1) * 2 + piece.column("in_target").to_numpy(zero_copy_only=False)
+            items, first, place = np.unique(np.concatenate([hashes, pairs]), return_index=True, return_inverse=True)
+            kinds = kind[np.concatenate([text, text[second]])]
+            counts = np.bincount(place * 4 + kinds, minlength=4 * len(items)).reshape(-1, 4)
+            last = np.concatenate([hashes, hashes[second]])[first]
+            columns = [items.astype(np.int64), last.astype(np.int64), *counts.T]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "word", "o0", "t0", "o1", "t1"])
+
+
+def _item_terms(texts: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """The loss of a word that was never counted, by half and model, and the terms of all items that both halves have."""
+    counted = texts.mapInArrow(_count_items, "item long, word long, o0 long, t0 long, o1 long, t1 long")
+    counts = counted.groupBy("item", "word").agg(*[F.sum(c).alias(c) for c in ("o0", "t0", "o1", "t1")])
+    counts = counts.select("item", "word", "t0", (F.col("o0") + F.col("t0")).alias("b0"), "t1", (F.col("o1") + F.col("t1")).alias("b1"))
+    in_both = "b0 > 0 and b1 > 0"
+    counts = finished(counts.where(f"item = word or ({in_both})"))
+    words = counts.where("item = word")
+    # The half that a text lies in is scored by the counts of the other one.
+    models = ("t1", "b1", "t0", "b0")
+    *totals, distinct = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in models], F.count("*")).first()
+    sizes = {c: float(total + distinct + 1) for c, total in zip(models, totals, strict=True)}
+    common = (F.col("b0") + F.col("b1")) * COMMON >= totals[1] + totals[3]
+
+    def terms(item: Column, term) -> list[Column]:
+        return [item.alias("item"), *[term(c).alias(name) for c, name in zip(models, TERMS, strict=True)], common.alias("common")]
 
     after = lambda c: F.log((F.col(c) + PRIOR) / PRIOR)
     # Every word but a text's last has a word after it, so the last one takes that term back.
-    every = words.select(*terms(F.col("word"), lambda c: after(c) - F.log(F.col(c) + 1.0)))
-    last = words.select(*terms(F.bitwise_not("word"), lambda c: -after(c)))
-    pairs = _counts(target, background, _count_pairs, ["item", "word"])
-    pairs = pairs.join(words.toDF("word", "word_t", "word_b"), "word").select(
+    every = words.where(in_both).select(*terms(F.col("item"), lambda c: after(c) - F.log(F.col(c) + 1.0)))
+    last = words.where(in_both).select(*terms(F.bitwise_not("item"), lambda c: -after(c)))
+    of_word = words.where(in_both).select("word", *[F.col(c).alias(f"word_{c}") for c in models])
+    pairs = counts.where("item != word").join(of_word, "word").select(
         *terms(F.col("item"), lambda c: -F.log1p(F.col(c) * sizes[c] / (PRIOR * (F.col(f"word_{c}") + 1))))
     )
-    table = every.union(last).union(pairs).checkpoint()
-    found = table.where("common").drop("common").toArrow()
-    items, t, b = (found.column(c).to_numpy() for c in ("item", "target", "background"))
-    order = np.argsort(items)
-    unseen = np.log([float(sizes["t"]), float(sizes["b"])])
-    return DomainModels(unseen, items[order], np.stack([t, b], axis=1)[order], table.where("not common").drop("common"))
+    return np.log([sizes[c] for c in models]).reshape(2, 2), finished(every.union(last).union(pairs))
+
+
+def _bitmap(items: DataFrame) -> np.ndarray:
+    """Bits that tell which items are surely not in the table; of one size, however many there are."""
+    place = F.col("item").bitwiseAND(BITMAP_WORDS - 1).alias("place")
+    bits = items.select(place, F.shiftrightunsigned("item", 58).cast("int").alias("bit")).groupBy("place")
+    found = bits.agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_WORDS, dtype=np.int64)
+    bitmap[found.column("place").to_numpy()] = found.column("bits").to_numpy()
+    return bitmap.view(np.uint64)
 
 
 def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -124,14 +119,14 @@ def _common_part(shared):
     """Each text's number of words and the part of its loss that common items make."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unseen, known, terms = shared.value
-        terms = np.concatenate([terms, np.zeros((1, 2))])
+        unseen, known, terms, _ = shared.value
         for batch in batches:
             for piece in text_slices(batch, "text"):
                 words = find_words(piece.column("text"), lower=True)
                 n, (items, text) = np.diff(words.offsets), _items(words)
-                found = terms[_find(known, items)]
-                sums = [n * unseen[k] + np.bincount(text, found[:, k], len(n)) for k in (0, 1)]
+                half = piece.column("key").to_numpy() & 1
+                found = terms[_find(known, items), half[text]]
+                sums = [n * unseen[half, k] + np.bincount(text, found[:, k], len(n)) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), piece.column("key"), pa.array(n), *map(pa.array, sums)],
                     ["id", "key", "n_words", "target", "background"],
@@ -141,39 +136,50 @@ def _common_part(shared):
 
 
 def _rarer_items(shared):
-    """Each text's other items and how often it has them."""
+    """Each text's other items that may be in the table, and how often it has them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, known, _ = shared.value
+        _, known, _, bitmap = shared.value
         for batch in batches:
             for piece in text_slices(batch, "text"):
                 items, text = _items(find_words(piece.column("text"), lower=True))
-                rare = _find(known, items) == len(known)
+                bits = bitmap[items & (BITMAP_WORDS - 1)] >> (items.view(np.uint64) >> np.uint64(58))
+                rare = ((bits & np.uint64(1)) == 1) & (_find(known, items) == len(known))
                 items, text = items[rare], text[rare]
-                _, first, n = np.unique(items.astype(np.uint64) ^ mix(text.astype(np.uint64)), return_index=True, return_counts=True)
+                _, first, n = np.unique(items.view(np.uint64) ^ mix(text.astype(np.uint64)), return_index=True, return_counts=True)
                 keys = piece.column("key").to_numpy()[text[first]]
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(items[first]), pa.array(n)], ["key", "item", "n"])
 
     return rows
 
 
-def score_domain(docs: DataFrame, models: DomainModels, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_domain(docs: DataFrame, in_target: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: id, ``n_words``, ``target_loss``, ``background_loss`` and ``score``.
 
-    Losses are means per word in nats; ``score`` is their difference. A text
-    without words has null losses and score. An empty table gives an empty result.
+    ``in_target`` is true for the texts of the target domain; null counts as
+    false. Losses are means per word in nats; ``score`` is their difference. A
+    text without words has null losses and score. Equal texts get equal scores. A
+    target without texts is allowed, and an empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((models.unseen, models.items, models.terms))
     kind = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
-    parts = texts.mapInArrow(
-        _common_part(shared), f"id {kind}, key long, n_words long, target double, background double"
-    ).checkpoint()
-    rarer = texts.select("key", "text").mapInArrow(_rarer_items(shared), "key long, item long, n long").join(models.rarer, "item")
-    rarer = rarer.select("key", F.lit(0).cast("long"), F.col("n") * F.col("target"), F.col("n") * F.col("background"))
+    text = [F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")]
+    unseen, table = _item_terms(docs.select(*text, F.coalesce(in_target, F.lit(False)).alias("in_target")))
+    held = table.where("common").toArrow()
+    order = np.argsort(held.column("item").to_numpy())
+    terms = np.stack([held.column(c).to_numpy() for c in TERMS], axis=1)[order].reshape(-1, 2, 2)
+    terms = np.concatenate([terms, np.zeros((1, 2, 2))])
+    rarer = table.where("not common")
+    shared = docs.sparkSession.sparkContext.broadcast((unseen, held.column("item").to_numpy()[order], terms, _bitmap(rarer)))
+
+    texts = docs.select(F.col(id_column).alias("id"), *text)
+    parts = finished(
+        texts.mapInArrow(_common_part(shared), f"id {kind}, key long, n_words long, target double, background double")
+    )
+    items = texts.select("key", "text").mapInArrow(_rarer_items(shared), "key long, item long, n long").join(rarer, "item")
+    of_half = lambda model: F.when(F.col("key").bitwiseAND(1) == 0, F.col(f"{model}_0")).otherwise(F.col(f"{model}_1"))
+    items = items.select("key", F.lit(0).cast("long"), F.col("n") * of_half("target"), F.col("n") * of_half("background"))
     # Equal texts share a key; their sums and their words grow alike, so the means stay.
-    sums = parts.where("n_words > 0").drop("id").union(rarer).groupBy("key").agg(
+    sums = parts.where("n_words > 0").drop("id").union(items).groupBy("key").agg(
         *[(F.sum(c) / F.sum("n_words")).alias(f"{c}_loss") for c in ("target", "background")]
     )
     scored = parts.select("id", "key", "n_words").join(sums, "key", "left")

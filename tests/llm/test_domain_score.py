@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -11,21 +12,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from statpanel.llm import domain_score
-from statpanel.llm.domain_score import PRIOR, fit_domain_models, score_domain
+from statpanel.llm.domain_score import PRIOR, score_domain
 
 
-@pytest.mark.parametrize("common", [1, 8, 500_000])
-def test_equals_direct_counting(spark, monkeypatch, common):
+@pytest.mark.parametrize("common", [1, 30, 250_000])
+def test_equals_direct_counting_in_the_other_half(spark, monkeypatch, common):
     monkeypatch.setattr(domain_score, "COMMON", common)
-    target, other = ["a b a b c", "A b"], ["a b a b c", "A b", "x y z x", None, "", "b b"]
-    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    models = fit_domain_models(frame(target), frame(other))
-    words = lambda texts: [t.lower().split() for t in texts if t]
-    vocabulary = {w for t in words(target + other) for w in t}
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["a", "b", "c", "D", "d", "e", f"x{k}"]) for _ in range(rng.randint(1, 9))) for k in range(40)]
+    texts += [None, "", " \n", texts[0], texts[0]]
+    rows = [(k, text, None if k % 5 == 0 else k % 3 == 0, "clash") for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean, score string").repartition(3)
+    half = {r.doc_id: r.half for r in docs.select("doc_id", (F.xxhash64("text") % 2 != 0).alias("half")).collect()}
+    vocabulary = {w for t in texts if t for w in t.lower().split()}
 
     def loss(corpus, text):
-        one = Counter(w for t in words(corpus) for w in t)
-        two = Counter(p for t in words(corpus) for p in zip(t, t[1:], strict=False))
+        one = Counter(w for t in corpus for w in t)
+        two = Counter(p for t in corpus for p in zip(t, t[1:], strict=False))
         total = 0.0
         for k, w in enumerate(text):
             p = (one[w] + 1) / (sum(one.values()) + len(vocabulary) + 1)
@@ -34,30 +37,36 @@ def test_equals_direct_counting(spark, monkeypatch, common):
             total -= math.log(p)
         return total / len(text)
 
-    texts = ["b a x", "new words", "a", "", None, "b a x"]
-    for r, text in zip(score_domain(frame(texts), models).orderBy("doc_id").collect(), texts, strict=True):
-        if not text:
+    found = score_domain(docs, F.col("good")).orderBy("doc_id").collect()
+    assert [r.doc_id for r in found] == [k for k, *_ in rows]
+    for r, (k, text, _, _) in zip(found, rows, strict=True):
+        words = (text or "").lower().split()
+        if not words:
             assert (r.n_words, r.score) == (0, None)
             continue
-        assert r.target_loss == pytest.approx(loss(target, text.split()))
-        assert r.background_loss == pytest.approx(loss(other, text.split()))
+        other = [(t.lower().split(), good) for n, t, good, _ in rows if t and half[n] != half[k]]
+        assert r.n_words == len(words)
+        assert r.target_loss == pytest.approx(loss([t for t, good in other if good], words))
+        assert r.background_loss == pytest.approx(loss([t for t, _ in other], words))
         assert r.score == pytest.approx(r.target_loss - r.background_loss)
 
 
-def test_empty_corpora(spark):
+def test_empty_table_and_empty_target(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    assert score_domain(docs, fit_domain_models(docs.limit(0), docs.limit(0))).count() == 1
-    assert score_domain(docs.limit(0), fit_domain_models(docs, docs)).count() == 0
+    assert [r.score for r in score_domain(docs, F.lit(False)).collect()] == [0.0]
+    assert score_domain(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_held_out_quality(spark, data_root):
+def test_quality_shows_whether_or_not_a_text_is_in_the_target(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    good = docs.join(labels.where("quality = 1 and doc_id % 2 = 0"), "doc_id", "left_semi")
-    models = fit_domain_models(good, docs.where(F.col("doc_id") % 2 == 0))
-    rows = score_domain(docs.where("doc_id % 2 = 1"), models).join(labels, "doc_id").where("score is not null").collect()
-    score, quality = np.array([r.score for r in rows]), np.array([r.quality for r in rows])
-    rank = score.argsort().argsort()
-    n = (quality == 1).sum()
-    area = 1 - (rank[quality == 1].sum() - n * (n - 1) / 2) / (n * (len(rank) - n))
-    assert area > 0.6
+    labelled = docs.join(labels, "doc_id", "left")
+    scores = score_domain(labelled, F.expr("quality = 1 and doc_id % 2 = 0"))
+    rows = scores.join(labels, "doc_id").where("score is not null").collect()
+    score, quality, even = (np.array([f(r) for r in rows]) for f in (lambda r: r.score, lambda r: r.quality, lambda r: r.doc_id % 2 == 0))
+    rank = score[~even].argsort().argsort()
+    good = quality[~even] == 1
+    n = good.sum()
+    assert 1 - (rank[good].sum() - n * (n - 1) / 2) / (n * (len(rank) - n)) > 0.6
+    inside, outside, bad = (score[x].mean() for x in ((quality == 1) & even, (quality == 1) & ~even, quality == 0))
+    assert abs(inside - outside) < 0.2 * (bad - outside)
