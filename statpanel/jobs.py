@@ -16,11 +16,14 @@ wrote). Input tables, all Parquet, named after their dataset:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statpanel.functions.text import MUNICIPALITY_ALIASES
 from statpanel.operators.clusters import profile_clusters
+from statpanel.operators.fixed_effects import two_way_effects
 from statpanel.operators.joins import join_full_outer, join_semi_entities
 from statpanel.operators.stats import exact_quantiles, ols_fit, ols_table
 from statpanel.plans import datasheet as D
@@ -28,10 +31,13 @@ from statpanel.plans import enrollment as E
 from statpanel.plans import files as FL
 from statpanel.plans import lineage_panel as LP
 from statpanel.plans import lookup as L
+from statpanel.plans import municipality_analyses as MA
 from statpanel.plans import panel as P
 from statpanel.plans import poverty as PV
 from statpanel.plans import reports as R
 from statpanel.plans import spending as S
+from statpanel.plans.figure_history import published_figure_history as figure_history
+from statpanel.plans.name_suggestions import name_suggestions
 from statpanel.session import job_folder
 from statpanel.sources.reports import POVERTY, REGIONAL, SPENDING, require_rows
 from statpanel.sources.tables import merge_keyed, read_table, table_path, write_table
@@ -684,6 +690,58 @@ def knowledge_graph(spark: SparkSession, folder: str) -> DataFrame:
     return LP.knowledge_graph(panel, _secondary(spark, folder), _locations(spark, folder), codes)
 
 
+def municipality_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each name in the sources that the code lookup does not know, the municipality it most resembles."""
+    names = {
+        "regional": E.regional_counts(_regional(spark, folder)).select("municipality"),
+        "spending": S.detail_rows(_spending(spark, folder)).select("municipality"),
+        "poverty": PV.poverty_detail(_poverty(spark, folder)).select("municipality"),
+        "secondary": _secondary(spark, folder).select("plaatsnaam_vestiging"),
+    }
+    rows = [df.toDF("name").select(F.lit(source).alias("source"), "name") for source, df in names.items()]
+    # The reports' own name of a municipality that the lookup calls otherwise needs no repair.
+    stacked = reduce(DataFrame.union, rows).where(~F.col("name").isin(*MUNICIPALITY_ALIASES.values()))
+    return name_suggestions(stacked, _codes(spark, folder))
+
+
+def school_track_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the secondary schools of each municipality separate pupils by track, per year."""
+    return MA.school_track_separation(_secondary(spark, folder), _locations(spark, folder), _codes(spark, folder))
+
+
+def primary_pupil_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary pupils per municipality and age for the next five years."""
+    return MA.primary_pupil_projection(_primary(spark, folder), _codes(spark, folder))
+
+
+def published_figure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending and child poverty figures with the dates between which each was the latest published."""
+    return figure_history(_spending(spark, folder), _t(spark, folder, "poverty_release_lines"))
+
+
+def spending_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How the share of higher tracks moves with spending per pupil and child poverty within municipalities.
+
+    Each municipality is compared with itself over the years, and each year's
+    national level is taken out. One row per term.
+    """
+    panel = LP.clean_panel(_placed_facts(spark, folder), _codes(spark, folder)).where(
+        "education_expenses is not null and child_poverty_rate is not null and total_enrollment > 0 and secondary_total > 0"
+    )
+    rows = panel.select(
+        "current_code",
+        "year",
+        ((F.col("havo") + F.col("vwo") + F.col("havo_vwo")) / F.col("secondary_total")).alias("higher_tracks"),
+        (F.col("education_expenses").cast("double") / F.col("total_enrollment")).alias("spending"),
+        F.col("child_poverty_rate").alias("poverty"),
+    )
+    rows = write_table(spark, rows, job_folder(spark, "spending_effect", folder) + "/rows")
+    found = two_way_effects(rows, "higher_tracks", ("spending", "poverty"), "current_code", "year")
+    size = rows.agg(F.count("*"), F.count_distinct("current_code")).first()
+    schema = "term string, coefficient double, standard_error double, rows bigint, municipalities bigint"
+    return spark.createDataFrame([(term, *numbers, *size) for term, numbers in found.items()], schema)
+
+
 def _regression_rows(spark, folder) -> DataFrame:
     panel = _merged_panel(spark, folder)
     per_pupil = P.spending_per_pupil(panel).groupBy(*P.PANEL_KEYS).agg(F.max("euros_per_pupil").alias("euros_per_pupil"))

@@ -297,7 +297,7 @@ def location_register(locations: DataFrame) -> DataFrame:
 
 
 def secondary_located(secondary: DataFrame, locations: DataFrame) -> DataFrame:
-    """Pupils per year, town, track and code of the municipality that the school lies in (null: unregistered).
+    """Pupils per year, school, town, track and code of the municipality that the school lies in (null: unregistered).
 
     Rows and tracks count as in :func:`enrollment_secondary`. Pupils are summed
     per location and label before the join, so a large school is one row there.
@@ -310,6 +310,7 @@ def secondary_located(secondary: DataFrame, locations: DataFrame) -> DataFrame:
     )
     rows = sums.join(location_register(locations), location, "left").select(
         F.col("schooljaar").alias("year"),
+        "brinvestigingsnummer",
         F.col("plaatsnaam_vestiging").alias("place"),
         "municipality_code",
         classify_track(F.col(label)).alias("track"),

@@ -36,7 +36,8 @@ OBSERVED = "year is not null and current_code is not null"
 # ---------------------------------------------------------------- places
 
 
-def _code_place(code: str) -> Column:
+def code_place(code: str) -> Column:
+    """The place of facts that carry a municipality code."""
     return F.concat(F.lit("code "), F.col(code).cast("string"))
 
 
@@ -48,7 +49,7 @@ def known_places(codes: DataFrame) -> DataFrame:
     """Every code and every name of the lookup with the current code of its lineage: place, current_code."""
     lineage = municipality_code_lineage(codes)
     names = lineage.select(F.explode("names").alias("name"), "current_code").distinct()
-    return lineage.select(_code_place("code").alias("place"), "current_code").union(
+    return lineage.select(code_place("code").alias("place"), "current_code").union(
         names.select(F.concat(F.lit("name "), "name"), "current_code")
     )
 
@@ -67,7 +68,7 @@ def primary_facts(primary: DataFrame) -> DataFrame:
         primary.distinct()
         .groupBy(F.col("peiljaar").alias("year"), F.col("gemeentenummer").alias("municipality_code"))
         .agg(F.sum(primary_pupils(F.col("aantal_leerlingen"))).alias("primary_total"))
-        .withColumns({"source": F.lit("primary"), "place": _code_place("municipality_code")})
+        .withColumns({"source": F.lit("primary"), "place": code_place("municipality_code")})
     )
 
 
@@ -76,7 +77,7 @@ def secondary_facts(secondary: DataFrame, locations: DataFrame) -> DataFrame:
     located = secondary_located(secondary.drop("_id").distinct(), locations).withColumnRenamed("place", "municipality")
     keys = ("year", "municipality", "municipality_code")
     wide = pivot_sum(located, keys, "track", "pupils", MAIN_TRACKS, other="other_tracks")
-    return wide.withColumns({"source": F.lit("secondary"), "place": _code_place("municipality_code")})
+    return wide.withColumns({"source": F.lit("secondary"), "place": code_place("municipality_code")})
 
 
 def named_facts(source: str, rows: DataFrame) -> DataFrame:
@@ -117,10 +118,11 @@ def clean_panel(placed: DataFrame, codes: DataFrame) -> DataFrame:
             "secondary_total": row_sum_strict(*TRACK_COLUMNS),
         }
     )
-    return _named(totals, codes).select("year", "current_code", "municipality", *PANEL_MEASURES)
+    return with_names(totals, codes).select("year", "current_code", "municipality", *PANEL_MEASURES)
 
 
-def _named(rows: DataFrame, codes: DataFrame) -> DataFrame:
+def with_names(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """``rows`` with the name of the municipality that their ``current_code`` stands for."""
     names = municipality_dimension(codes).select(F.col("code").alias("current_code"), F.col("name").alias("municipality"))
     return rows.join(names, "current_code")
 
@@ -147,7 +149,7 @@ def secondary_commuter_balance(placed: DataFrame, codes: DataFrame) -> DataFrame
         F.sum(row_sum_strict(*TRACK_COLUMNS, "other_tracks")).alias("attending_pupils"),
     )
     ratio = F.when(F.col("resident_pupils") != 0, F.col("attending_pupils").cast("double") / F.col("resident_pupils"))
-    return _named(sums.dropna(subset=["resident_pupils", "attending_pupils"]), codes).select(
+    return with_names(sums.dropna(subset=["resident_pupils", "attending_pupils"]), codes).select(
         "year",
         "current_code",
         "municipality",
@@ -216,7 +218,7 @@ def knowledge_graph(panel: DataFrame, secondary: DataFrame, locations: DataFrame
     places = known_places(codes)
     current = municipality_dimension(codes).join(places.select(F.col("current_code").alias("code")).distinct(), "code")
     municipality, school = _node("municipality", "code"), _node("school", "brinvestigingsnummer")
-    register = location_register(locations).withColumn("place", _code_place("municipality_code"))
+    register = location_register(locations).withColumn("place", code_place("municipality_code"))
     towns = secondary.select("brinvestigingsnummer", "plaatsnaam_vestiging").distinct()
     placed = towns.join(register, ["brinvestigingsnummer", "plaatsnaam_vestiging"]).join(places, "place")
     observation = _node("observation", "current_code", "year")

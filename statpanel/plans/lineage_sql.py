@@ -166,3 +166,21 @@ SELECT dataset, "column", CAST(sum(n) AS BIGINT) AS rows,
        coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_rows
 FROM counted GROUP BY dataset, "column"
 """
+
+SCHOOL_TRACK_SEPARATION_SQL = f"""WITH RECURSIVE {LINEAGES}, {SECONDARY_BY_LINEAGE}, mix AS (
+    SELECT s.schooljaar AS year, c.current_code, s.brinvestigingsnummer AS school, track, sum(pupils) AS n
+    FROM secondary_tracks s
+    JOIN schools r ON r.brinvestigingsnummer = s.brinvestigingsnummer AND r.plaatsnaam = s.plaatsnaam_vestiging
+    JOIN codes c ON c.code = r.code
+    WHERE track IN ({_LABELS}) GROUP BY ALL HAVING sum(pupils) > 0
+), by_school AS (
+    SELECT year, current_code, count(*) AS schools, sum(n) AS pupils, sum(n * ln(n)) AS term
+    FROM (SELECT year, current_code, school, sum(n) AS n FROM mix GROUP BY ALL) GROUP BY ALL
+), by_track AS (
+    SELECT year, current_code, count(*) AS tracks, sum(n * ln(n)) AS term
+    FROM (SELECT year, current_code, track, sum(n) AS n FROM mix GROUP BY ALL) GROUP BY ALL
+), cells AS (SELECT year, current_code, sum(n * ln(n)) AS term FROM mix GROUP BY ALL)
+SELECT year, current_code, d.name AS municipality, schools, pupils::BIGINT AS pupils,
+       CASE WHEN tracks > 1 THEN 1 - (s.term - c.term) / (pupils * ln(pupils) - t.term) END AS separation
+FROM by_school s JOIN by_track t USING (year, current_code) JOIN cells c USING (year, current_code)
+JOIN dimension d ON d.code = current_code"""
