@@ -29,6 +29,25 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).distinct()
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash over ``columns`` in which a null differs from every value and keeps its place."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def distinct_rows(df: DataFrame, near: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``near`` and ``columns`` of the distinct rows of ``df``, equal in all its columns (nulls equal).
+
+    Rows are compared by the returned columns and a hash of the whole row, so long
+    text is neither shuffled nor kept in memory. They are brought together by
+    ``near`` and sorted there: hardly any row repeats, so a table of the rows seen so
+    far would only fill memory. Later groupings by ``near`` and more need no shuffle.
+    """
+    wanted = list(dict.fromkeys((*near, *columns)))
+    rows = df.select(row_hash(df.columns).alias("__row"), *wanted).repartition(*near)
+    copy = F.row_number().over(Window.partitionBy("__row", *wanted).orderBy("__row"))
+    return rows.withColumn("__copy", copy).where(F.col("__copy") == 1).select(*wanted)
+
+
 def cross_section(df: DataFrame, key: str, value) -> DataFrame:
     """Fix ``key`` to ``value`` and drop the key; an absent value gives an empty result."""
     return df.where(F.col(key) == F.lit(value)).drop(key)

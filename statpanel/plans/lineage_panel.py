@@ -23,7 +23,14 @@ from statpanel.functions.rowsum import row_sum_min_count, row_sum_strict
 from statpanel.functions.text import MUNICIPALITY_ALIASES, alias_values
 from statpanel.functions.tracks import MAIN_TRACKS
 from statpanel.operators.reshape import pivot_sum
-from statpanel.plans.enrollment import TRACK_COLUMNS, location_register, primary_pupils, secondary_located
+from statpanel.plans.enrollment import (
+    TRACK_COLUMNS,
+    distinct_deliveries,
+    distinct_primary,
+    location_register,
+    primary_pupils,
+    secondary_located,
+)
 from statpanel.plans.lookup import municipality_code_lineage, municipality_dimension
 from statpanel.plans.panel import PANEL_MEASURES
 from statpanel.plans.spending import BUDGET
@@ -65,7 +72,7 @@ def place_facts(facts: DataFrame, codes: DataFrame) -> DataFrame:
 def primary_facts(primary: DataFrame) -> DataFrame:
     """Primary pupils per year and code; rows delivered more than once count once."""
     return (
-        primary.distinct()
+        distinct_primary(primary)
         .groupBy(F.col("peiljaar").alias("year"), F.col("gemeentenummer").alias("municipality_code"))
         .agg(F.sum(primary_pupils(F.col("aantal_leerlingen"))).alias("primary_total"))
         .withColumns({"source": F.lit("primary"), "place": code_place("municipality_code")})
@@ -74,7 +81,7 @@ def primary_facts(primary: DataFrame) -> DataFrame:
 
 def secondary_facts(secondary: DataFrame, locations: DataFrame) -> DataFrame:
     """Secondary pupils per year, town and code of the school's municipality; repeated deliveries count once."""
-    located = secondary_located(secondary.drop("_id").distinct(), locations).withColumnRenamed("place", "municipality")
+    located = secondary_located(distinct_deliveries(secondary), locations).withColumnRenamed("place", "municipality")
     keys = ("year", "municipality", "municipality_code")
     wide = pivot_sum(located, keys, "track", "pupils", MAIN_TRACKS, other="other_tracks")
     return wide.withColumns({"source": F.lit("secondary"), "place": code_place("municipality_code")})
