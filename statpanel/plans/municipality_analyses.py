@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.tracks import MAIN_TRACKS
 from statpanel.operators.reshape import pivot_sum
-from statpanel.plans.enrollment import TRACK_COLUMNS, primary_pupils, secondary_located
+from statpanel.plans.enrollment import TRACK_COLUMNS, distinct_deliveries, distinct_primary, primary_pupils, secondary_located
 from statpanel.plans.lineage_panel import code_place, place_facts, with_names
 
 
@@ -36,7 +36,7 @@ def school_track_separation(secondary: DataFrame, locations: DataFrame, codes: D
     track. It is null where all pupils are in one track. Schools without pupils in
     the five main tracks are left out, and so are schools of no known municipality.
     """
-    located = secondary_located(secondary.drop("_id").distinct(), locations).withColumn("place", code_place("municipality_code"))
+    located = secondary_located(distinct_deliveries(secondary), locations).withColumn("place", code_place("municipality_code"))
     placed = place_facts(located.where("year is not null"), codes).where("current_code is not null")
     schools = pivot_sum(placed, ("year", "current_code", "brinvestigingsnummer"), "track", "pupils", MAIN_TRACKS)
     schools = schools.withColumn("pupils", _sum([F.col(t) for t in TRACK_COLUMNS])).where("pupils > 0")
@@ -63,7 +63,7 @@ def primary_pupil_projection(primary: DataFrame, codes: DataFrame, years_ahead:
     # The years and ages of the table are few; they decide which pairs of years can be compared.
     known = primary.agg(F.collect_set("peiljaar").alias("years"), F.collect_set("leeftijd").alias("ages")).first()
     last, ages = max(known.years, default=0), sorted(known.ages) or [0]
-    facts = primary.distinct().groupBy("peiljaar", "leeftijd", "gemeentenummer").agg(
+    facts = distinct_primary(primary).groupBy("peiljaar", "leeftijd", "gemeentenummer").agg(
         F.sum(primary_pupils(F.col("aantal_leerlingen"))).alias("pupils")
     )
     placed = place_facts(facts.withColumn("place", code_place("gemeentenummer")), codes).where("current_code is not null")

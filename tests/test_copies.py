@@ -6,7 +6,8 @@ from collections import Counter
 
 from statpanel.operators.keys import distinct_rows
 from statpanel.plans import lineage_panel as LP
-from tests.test_datasets import PRIMARY, secondary_rows
+from statpanel.plans.municipality_analyses import school_track_separation
+from tests.test_datasets import CODES, PRIMARY, secondary_rows
 from tests.test_lineage_panel import LOCATIONS
 from tests.test_plans import physical_plan
 
@@ -30,3 +31,11 @@ def test_facts_of_schools_leave_names_behind(spark):
     secondary = LP.secondary_facts(secondary_rows(spark, SCHOOL), spark.createDataFrame([(1, "01AA00", "OUD", 3)], LOCATIONS))
     assert not keeps_names(LP.primary_facts(primary)) and not keeps_names(secondary)
     assert [r.havo for r in secondary.collect()] == [41]
+
+
+def test_track_separation_leaves_names_behind(spark):
+    codes = spark.createDataFrame([(3, "Oud", 2020, "P", "Provincie", None, None)], CODES)
+    locations = spark.createDataFrame([(1, "01AA00", "OUD", 3)], LOCATIONS)
+    found = school_track_separation(secondary_rows(spark, SCHOOL), locations, codes)
+    assert not keeps_names(found)
+    assert [(r.schools, r.pupils) for r in found.collect()] == [(1, 41)]
