@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from statpanel.operators.keys import distinct_rows
+from statpanel.plans import enrollment as E
 from statpanel.plans import lineage_panel as LP
 from statpanel.plans.municipality_analyses import school_track_separation
 from tests.test_datasets import CODES, PRIMARY, secondary_rows
@@ -39,3 +40,9 @@ def test_track_separation_leaves_names_behind(spark):
     found = school_track_separation(secondary_rows(spark, SCHOOL), locations, codes)
     assert not keeps_names(found)
     assert [(r.schools, r.pupils) for r in found.collect()] == [(1, 41)]
+
+
+def test_repeated_deliveries_are_found_without_names(spark):
+    found = E.secondary_duplicate_deliveries(secondary_rows(spark, [*SCHOOL, (9, *SCHOOL[0][1:])]))
+    assert not keeps_names(found)
+    assert [(r.keep_id, r.dropped_ids, r.copies, r.pupils) for r in found.collect()] == [(1, [2, 9], 3, 20)]
