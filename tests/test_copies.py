@@ -46,3 +46,9 @@ def test_repeated_deliveries_are_found_without_names(spark):
     found = E.secondary_duplicate_deliveries(secondary_rows(spark, [*SCHOOL, (9, *SCHOOL[0][1:])]))
     assert not keeps_names(found)
     assert [(r.keep_id, r.dropped_ids, r.copies, r.pupils) for r in found.collect()] == [(1, [2, 9], 3, 20)]
+
+
+def test_deduplicated_rows_are_found_without_names(spark):
+    found = E.secondary_deduplicated(secondary_rows(spark, SCHOOL))
+    assert not keeps_names(found)
+    assert sorted((r.row_id, r.pupils) for r in found.collect()) == [(1, 20), (3, 21)]
