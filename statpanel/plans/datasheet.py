@@ -3,7 +3,9 @@
 Rows are laid out as (column, value) and counted per distinct value first. Equal
 values are combined before the shuffle, and the figures of a column then come from
 those counts by sums and maxima that combine as well, so no column, however long,
-gathers in one task.
+gathers in one task. Columns in which hardly any value repeats, such as row ids,
+are shuffled first and counted in parts of a fixed size: combining them earlier
+would only keep all their values in memory.
 """
 
 from __future__ import annotations
@@ -16,8 +18,24 @@ from pyspark.sql import functions as F
 from statpanel.sources.reports import ReportLayout, body_rows, header_names
 
 
+VALUES_IN_PART = 4_000_000
+
+
 def table_values(dataset: str, table: DataFrame) -> DataFrame:
-    """Each cell of a table as (dataset, column, value), with the value as text."""
+    """Each cell of a table as (dataset, column, value), with the value as text.
+
+    Cells of columns with mostly different values are dealt out by value.
+    """
+    rows, *distinct = table.agg(F.count("*"), *[F.approx_count_distinct(c) for c in table.columns]).first()
+    varied = [c for c, n in zip(table.columns, distinct) if rows > VALUES_IN_PART and 2 * n > rows]
+    if not varied:
+        return _cells(dataset, table)
+    parts = 1 + rows * len(varied) // VALUES_IN_PART
+    dealt = _cells(dataset, table.select(*varied)).repartition(parts, "column", "value")
+    return _cells(dataset, table.drop(*varied)).union(dealt) if len(varied) < len(table.columns) else dealt
+
+
+def _cells(dataset: str, table: DataFrame) -> DataFrame:
     texts = table.select(*[F.col(c).cast("string").alias(c) for c in table.columns])
     return texts.unpivot([], table.columns, "column", "value").select(F.lit(dataset).alias("dataset"), "column", "value")
 

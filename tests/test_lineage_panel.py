@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from statpanel.plans import lineage_panel as LP
 from statpanel.plans.datasheet import datasheet, report_values, table_values
@@ -151,3 +152,13 @@ def test_datasheet_counts_ties_nulls_and_short_rows(spark):
     assert found["municipality"] == (3, 0, 2, "Aa", 2)
     assert found["task"] == (3, 1, 1, "4.1", 2)
     assert set(found) == {"municipality", "report_type", "task", "Lonen", "Rente"}
+
+
+def test_datasheet_deals_out_long_columns_of_different_values(spark, monkeypatch):
+    monkeypatch.setattr("statpanel.plans.datasheet.VALUES_IN_PART", 100, raising=False)
+    table = spark.range(1000).coalesce(1).selectExpr("id", "id % 3 as few")
+    values = table_values("x", table)
+    ids = values.where("column = 'id'").groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in ids.collect()) < 200
+    found = {r.column: tuple(r)[2:] for r in datasheet(values).collect()}
+    assert found == {"id": (1000, 0, 1000, "0", 1), "few": (1000, 0, 3, "0", 334)}
