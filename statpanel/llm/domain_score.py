@@ -17,11 +17,15 @@ An item of a text adds something only if the other half has it too. Items that
 both halves have are kept in a Spark table with their terms. Those that make up
 at least one part in ``COMMON`` of all words are few enough for every executor to
 hold; a text's other items are joined with the table.
+
+Items are counted and looked up in two turns, by the sign of their hash. Each turn
+reads the texts again, but only half of the items are on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,29 +49,39 @@ def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes[second - 1] * before + hashes[second] * after), second
 
 
-def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and pairs with their (second) word and their counts by half, outside and inside the target."""
-    for batch in batches:
-        for piece in text_slices(batch, "text"):
-            words = find_words(piece.column("text"), lower=True)
-            hashes, text = word_hashes(words), words.text_of_word()
-            pairs, second = _pairs(words, hashes)
-            kind = (piece.column("key").to_numpy() & 1) * 2 + piece.column("in_target").to_numpy(zero_copy_only=False)
-            items, first, place = np.unique(np.concatenate([hashes, pairs]), return_index=True, return_inverse=True)
-            kinds = kind[np.concatenate([text, text[second]])]
-            counts = np.bincount(place * 4 + kinds, minlength=4 * len(items)).reshape(-1, 4)
-            last = np.concatenate([hashes, hashes[second]])[first]
-            columns = [items.astype(np.int64), last.astype(np.int64), *counts.T]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "word", "o0", "t0", "o1", "t1"])
+def _count_items(negative: bool):
+    """Words and pairs of one sign with their (second) word and their counts by half, outside and inside the target."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in text_slices(batch, "text"):
+                words = find_words(piece.column("text"), lower=True)
+                hashes, text = word_hashes(words), words.text_of_word()
+                pairs, second = _pairs(words, hashes)
+                kind = (piece.column("key").to_numpy() & 1) * 2 + piece.column("in_target").to_numpy(zero_copy_only=False)
+                every = np.concatenate([hashes, pairs]).astype(np.int64)
+                turn = np.flatnonzero((every < 0) == negative)
+                items, first, place = np.unique(every[turn], return_index=True, return_inverse=True)
+                kinds = kind[np.concatenate([text, text[second]])[turn]]
+                counts = np.bincount(place * 4 + kinds, minlength=4 * len(items)).reshape(-1, 4)
+                last = np.concatenate([hashes, hashes[second]])[turn[first]]
+                columns = [items, last.astype(np.int64), *counts.T]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "word", "o0", "t0", "o1", "t1"])
+
+    return rows
 
 
 def _item_terms(texts: DataFrame) -> tuple[np.ndarray, DataFrame]:
     """The loss of a word that was never counted, by half and model, and the terms of all items that both halves have."""
-    counted = texts.mapInArrow(_count_items, "item long, word long, o0 long, t0 long, o1 long, t1 long")
-    counts = counted.groupBy("item", "word").agg(*[F.sum(c).alias(c) for c in ("o0", "t0", "o1", "t1")])
-    counts = counts.select("item", "word", "t0", (F.col("o0") + F.col("t0")).alias("b0"), "t1", (F.col("o1") + F.col("t1")).alias("b1"))
     in_both = "b0 > 0 and b1 > 0"
-    counts = finished(counts.where(f"item = word or ({in_both})"))
+
+    def count(negative: bool) -> DataFrame:
+        counted = texts.mapInArrow(_count_items(negative), "item long, word long, o0 long, t0 long, o1 long, t1 long")
+        counts = counted.groupBy("item", "word").agg(*[F.sum(c).alias(c) for c in ("o0", "t0", "o1", "t1")])
+        counts = counts.select("item", "word", "t0", F.expr("o0 + t0 as b0"), "t1", F.expr("o1 + t1 as b1"))
+        return finished(counts.where(f"item = word or ({in_both})"))
+
+    counts = count(False).union(count(True))
     words = counts.where("item = word")
     # The half that a text lies in is scored by the counts of the other one.
     models = ("t1", "b1", "t0", "b0")
@@ -135,14 +149,16 @@ def _common_part(shared):
     return rows
 
 
-def _rarer_items(shared):
-    """Each text's other items that may be in the table, and how often it has them."""
+def _rarer_items(shared, negative: bool):
+    """Each text's other items of one sign that may be in the table, and how often it has them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, known, _, bitmap = shared.value
         for batch in batches:
             for piece in text_slices(batch, "text"):
                 items, text = _items(find_words(piece.column("text"), lower=True))
+                turn = (items < 0) == negative
+                items, text = items[turn], text[turn]
                 bits = bitmap[items & (BITMAP_WORDS - 1)] >> (items.view(np.uint64) >> np.uint64(58))
                 rare = ((bits & np.uint64(1)) == 1) & (_find(known, items) == len(known))
                 items, text = items[rare], text[rare]
@@ -175,11 +191,16 @@ def score_domain(docs: DataFrame, in_target: Column, id_column: str = "doc_id",
     parts = finished(
         texts.mapInArrow(_common_part(shared), f"id {kind}, key long, n_words long, target double, background double")
     )
-    items = texts.select("key", "text").mapInArrow(_rarer_items(shared), "key long, item long, n long").join(rarer, "item")
     of_half = lambda model: F.when(F.col("key").bitwiseAND(1) == 0, F.col(f"{model}_0")).otherwise(F.col(f"{model}_1"))
-    items = items.select("key", F.lit(0).cast("long"), F.col("n") * of_half("target"), F.col("n") * of_half("background"))
+
+    def look_up(negative: bool) -> DataFrame:
+        items = texts.select("key", "text").mapInArrow(_rarer_items(shared, negative), "key long, item long, n long")
+        found = items.join(rarer.where((F.col("item") < 0) == F.lit(negative)), "item").groupBy("key")
+        sums = found.agg(*[F.sum(F.col("n") * of_half(model)).alias(model) for model in ("target", "background")])
+        return finished(sums.select("key", F.lit(0).cast("long").alias("n_words"), "target", "background"))
+
     # Equal texts share a key; their sums and their words grow alike, so the means stay.
-    sums = parts.where("n_words > 0").drop("id").union(items).groupBy("key").agg(
+    sums = reduce(DataFrame.union, [parts.where("n_words > 0").drop("id"), look_up(False), look_up(True)]).groupBy("key").agg(
         *[(F.sum(c) / F.sum("n_words")).alias(f"{c}_loss") for c in ("target", "background")]
     )
     scored = parts.select("id", "key", "n_words").join(sums, "key", "left")
