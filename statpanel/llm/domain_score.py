@@ -9,202 +9,157 @@ No text is scored by models that have seen it: a hash of the text puts it and it
 copies into one of two halves, and each half is scored by the counts of the other.
 
 The loss of a word w after v is -log((n(v w) + PRIOR p(w)) / (n(v) + PRIOR)) with
-p(w) = (n(w) + 1) / (words + distinct words + 1). It is a sum of one term for v,
-one for w and one for the pair, and a term is 0 for what was never counted. So a
-text's loss is a sum over its items, which are words, pairs and its last word.
+p(w) = (n(w) + 1) / (words + distinct words + 1); a text's first word has p(w).
 
-An item of a text adds something only if the other half has it too. Items that
-both halves have are kept in a Spark table with their terms. Those that make up
-at least one part in ``COMMON`` of all words are few enough for every executor to
-hold; a text's other items are joined with the table.
-
-Items are counted and looked up in two turns, by the sign of their hash. Each turn
-reads the texts again, but only half of the items are on disk at a time.
+Texts are dealt into slices by a hash. A slice sends its items, which are words and
+pairs, to buckets by their value. A bucket adds up the counts of all slices and sends
+back to each how often the other half has its items, in the order in which the slice
+sent them. So an item is shuffled once per slice, however often its texts have it,
+and the way back takes counts alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.llm.steps import finished
-from statpanel.llm.words import Words, coefficients, find_words, mix, text_slices, word_hashes
+from statpanel.llm.words import Words, coefficients, find_words, mix, word_hashes
 
-COMMON = 250_000
+COMMON = 1 << 22  # bytes of text whose items are counted and looked up in common, as one slice
+BUCKET_SLICES = 4  # slices' worth of items in a bucket
 PRIOR = 20.0  # weight of the single-word model against counted pairs
-BITMAP_WORDS = 1 << 21
-TERMS = ("target_0", "background_0", "target_1", "background_1")  # by model and half of the scored text
+TOTALS = ("target_0", "background_0", "target_1", "background_1", "distinct")  # words by half and model, and distinct ones
+BLOCKS = "slice long, bucket long, size long, counts binary"
 
 
-def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the word pairs within texts, and the places of their second words."""
-    text = words.text_of_word()
+def _items(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words (even) and then of all pairs within texts (odd), and the places of the pairs' second words."""
+    hashes, text = word_hashes(words), words.text_of_word()
     second = np.flatnonzero(text[1:] == text[:-1]) + 1
     before, after = coefficients(2, seed=2)
-    return mix(hashes[second - 1] * before + hashes[second] * after), second
-
-
-def _count_items(negative: bool):
-    """Words and pairs of one sign with their (second) word and their counts by half, outside and inside the target."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in text_slices(batch, "text"):
-                words = find_words(piece.column("text"), lower=True)
-                hashes, text = word_hashes(words), words.text_of_word()
-                pairs, second = _pairs(words, hashes)
-                kind = (piece.column("key").to_numpy() & 1) * 2 + piece.column("in_target").to_numpy(zero_copy_only=False)
-                every = np.concatenate([hashes, pairs]).astype(np.int64)
-                turn = np.flatnonzero((every < 0) == negative)
-                items, first, place = np.unique(every[turn], return_index=True, return_inverse=True)
-                kinds = kind[np.concatenate([text, text[second]])[turn]]
-                counts = np.bincount(place * 4 + kinds, minlength=4 * len(items)).reshape(-1, 4)
-                last = np.concatenate([hashes, hashes[second]])[turn[first]]
-                columns = [items, last.astype(np.int64), *counts.T]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "word", "o0", "t0", "o1", "t1"])
-
-    return rows
-
-
-def _item_terms(texts: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """The loss of a word that was never counted, by half and model, and the terms of all items that both halves have."""
-    in_both = "b0 > 0 and b1 > 0"
-
-    def count(negative: bool) -> DataFrame:
-        counted = texts.mapInArrow(_count_items(negative), "item long, word long, o0 long, t0 long, o1 long, t1 long")
-        counts = counted.groupBy("item", "word").agg(*[F.sum(c).alias(c) for c in ("o0", "t0", "o1", "t1")])
-        counts = counts.select("item", "word", "t0", F.expr("o0 + t0 as b0"), "t1", F.expr("o1 + t1 as b1"))
-        return finished(counts.where(f"item = word or ({in_both})"))
-
-    counts = count(False).union(count(True))
-    words = counts.where("item = word")
-    # The half that a text lies in is scored by the counts of the other one.
-    models = ("t1", "b1", "t0", "b0")
-    *totals, distinct = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in models], F.count("*")).first()
-    sizes = {c: float(total + distinct + 1) for c, total in zip(models, totals, strict=True)}
-    common = (F.col("b0") + F.col("b1")) * COMMON >= totals[1] + totals[3]
-
-    def terms(item: Column, term) -> list[Column]:
-        return [item.alias("item"), *[term(c).alias(name) for c, name in zip(models, TERMS, strict=True)], common.alias("common")]
-
-    after = lambda c: F.log((F.col(c) + PRIOR) / PRIOR)
-    # Every word but a text's last has a word after it, so the last one takes that term back.
-    every = words.where(in_both).select(*terms(F.col("item"), lambda c: after(c) - F.log(F.col(c) + 1.0)))
-    last = words.where(in_both).select(*terms(F.bitwise_not("item"), lambda c: -after(c)))
-    of_word = words.where(in_both).select("word", *[F.col(c).alias(f"word_{c}") for c in models])
-    pairs = counts.where("item != word").join(of_word, "word").select(
-        *terms(F.col("item"), lambda c: -F.log1p(F.col(c) * sizes[c] / (PRIOR * (F.col(f"word_{c}") + 1))))
+    pairs = mix(hashes[second - 1] * before + hashes[second] * after)
+    return np.concatenate([hashes & ~np.uint64(1), pairs | np.uint64(1)]), second
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, compressed byte by byte, as most of their high bytes are zero."""
+    return pa.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, rows: int, size: int) -> np.ndarray:
+    """The ``rows`` rows of ``size`` numbers that were packed."""
+    planes = np.frombuffer(pa.decompress(packed, rows * size * 8, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).reshape(rows, size)
+
+
+def _unpack_all(blocks: pa.Table, rows: int) -> np.ndarray:
+    """The rows of several blocks, one block after the other."""
+    packed = zip(blocks.column("counts").to_pylist(), blocks.column("size").to_pylist(), strict=True)
+    return np.concatenate([np.zeros((rows, 0), dtype=np.int64), *[_unpack(counts, rows, size) for counts, size in packed]], axis=1)
+
+
+def _count_slice(buckets: int):
+    """A slice's items by bucket, in ascending order, with their counts outside and inside the target."""
+
+    def blocks(key: tuple[pa.Scalar, ...], texts: pa.Table, target: pa.Table) -> pa.Table:
+        words = find_words(texts.column("text").combine_chunks(), lower=True)
+        items, second = _items(words)
+        items, place = np.unique(items, return_inverse=True)
+        known = pc.is_in(texts.column("id"), value_set=target.column("id").combine_chunks(), skip_nulls=True)
+        inside = pc.or_(texts.column("in_target"), known).to_numpy()[words.text_of_word()]
+        kinds = np.concatenate([inside, inside[second]])
+        counts = np.bincount(place * 2 + kinds, minlength=2 * len(items)).reshape(-1, 2).T
+        bucket, starts = np.unique((items >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
+        sizes = np.diff(starts, append=len(items))
+        # Steps between ascending keys are smaller numbers than the keys.
+        packed = [
+            _pack(np.stack([np.diff(items[a : a + n].view(np.int64), prepend=0), *counts[:, a : a + n]]))
+            for a, n in zip(starts, sizes, strict=True)
+        ]
+        number = np.full(len(bucket), key[0].as_py())
+        return pa.table([number, bucket.astype(np.int64), sizes, pa.array(packed, pa.binary())], ["slice", "bucket", "size", "counts"])
+
+    return blocks
+
+
+def _count_bucket(blocks: pa.Table) -> pa.Table:
+    """How often the other half has each slice's items, inside the target and in all; the first row has the words in all."""
+    number, sizes = blocks.column("slice").to_numpy(), blocks.column("size").to_numpy()
+    steps, outside, inside = _unpack_all(blocks, 3)
+    ends = np.cumsum(sizes)
+    parts = [slice(end - size, end) for end, size in zip(ends, sizes, strict=True)]
+    items, place = np.unique(np.concatenate([np.cumsum(steps[part]) for part in parts]), return_inverse=True)
+    place = place * 2 + np.repeat(number & 1, sizes)
+    counts = np.stack([np.bincount(place, n, 2 * len(items)) for n in (inside, inside + outside)]).astype(np.int64)
+    other = counts[:, place ^ 1]
+    words = items & 1 == 0
+    totals = [*counts.reshape(2, -1, 2)[:, words].sum(axis=1).T.ravel(), words.sum()]
+    first = np.arange(len(number)) == 0
+    packed = pa.array([_pack(other[:, part]) for part in parts], pa.binary())
+    return pa.table(
+        [number, blocks.column("bucket"), sizes, packed, *[first * total for total in totals]],
+        ["slice", "bucket", "size", "counts", *TOTALS],
     )
-    return np.log([sizes[c] for c in models]).reshape(2, 2), finished(every.union(last).union(pairs))
 
 
-def _bitmap(items: DataFrame) -> np.ndarray:
-    """Bits that tell which items are surely not in the table; of one size, however many there are."""
-    place = F.col("item").bitwiseAND(BITMAP_WORDS - 1).alias("place")
-    bits = items.select(place, F.shiftrightunsigned("item", 58).cast("int").alias("bit")).groupBy("place")
-    found = bits.agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_WORDS, dtype=np.int64)
-    bitmap[found.column("place").to_numpy()] = found.column("bits").to_numpy()
-    return bitmap.view(np.uint64)
+def _score_slice(sizes: np.ndarray):
+    """Number of words and mean losses of a slice's texts, by the counts that its items have in the other half."""
 
+    def scores(texts: pa.Table, blocks: pa.Table) -> pa.Table:
+        words = find_words(texts.column("text").combine_chunks(), lower=True)
+        text, n_words = words.text_of_word(), np.diff(words.offsets)
+        items, second = _items(words)
+        _, place = np.unique(items, return_inverse=True)
+        counts = _unpack_all(blocks.sort_by("bucket"), 2)[:, place]
+        losses = []
+        for found, size in zip(counts, sizes[texts.column("slice")[0].as_py() & 1], strict=True):
+            single, pairs = np.split(found, [len(text)])
+            p = (single + 1) / size
+            p[second] = (pairs + PRIOR * p[second]) / (single[second - 1] + PRIOR)
+            sums = np.bincount(text, -np.log(p), len(n_words))
+            losses.append(pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0))
+        return pa.table([texts.column("id"), n_words, *losses], ["id", "n_words", "target_loss", "background_loss"])
 
-def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Places of values in a sorted array, its length for those not in it."""
-    if not len(known):
-        return np.zeros(len(values), dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[at] == values, at, len(known))
+    return scores
 
 
-def _items(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All items of the texts, and the text of each."""
-    hashes, text = word_hashes(words), words.text_of_word()
-    pairs, second = _pairs(words, hashes)
-    last = words.offsets[1:][np.diff(words.offsets) > 0] - 1
-    return np.concatenate([hashes, ~hashes[last], pairs]).astype(np.int64), np.concatenate([text, text[last], text[second]])
-
-
-def _common_part(shared):
-    """Each text's number of words and the part of its loss that common items make."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unseen, known, terms, _ = shared.value
-        for batch in batches:
-            for piece in text_slices(batch, "text"):
-                words = find_words(piece.column("text"), lower=True)
-                n, (items, text) = np.diff(words.offsets), _items(words)
-                half = piece.column("key").to_numpy() & 1
-                found = terms[_find(known, items), half[text]]
-                sums = [n * unseen[half, k] + np.bincount(text, found[:, k], len(n)) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), piece.column("key"), pa.array(n), *map(pa.array, sums)],
-                    ["id", "key", "n_words", "target", "background"],
-                )
-
-    return rows
-
-
-def _rarer_items(shared, negative: bool):
-    """Each text's other items of one sign that may be in the table, and how often it has them."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, known, _, bitmap = shared.value
-        for batch in batches:
-            for piece in text_slices(batch, "text"):
-                items, text = _items(find_words(piece.column("text"), lower=True))
-                turn = (items < 0) == negative
-                items, text = items[turn], text[turn]
-                bits = bitmap[items & (BITMAP_WORDS - 1)] >> (items.view(np.uint64) >> np.uint64(58))
-                rare = ((bits & np.uint64(1)) == 1) & (_find(known, items) == len(known))
-                items, text = items[rare], text[rare]
-                _, first, n = np.unique(items.view(np.uint64) ^ mix(text.astype(np.uint64)), return_index=True, return_counts=True)
-                keys = piece.column("key").to_numpy()[text[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(items[first]), pa.array(n)], ["key", "item", "n"])
-
-    return rows
-
-
-def score_domain(docs: DataFrame, in_target: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_domain(docs: DataFrame, in_target: Column | DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: id, ``n_words``, ``target_loss``, ``background_loss`` and ``score``.
 
     ``in_target`` is true for the texts of the target domain; null counts as
-    false. Losses are means per word in nats; ``score`` is their difference. A
-    text without words has null losses and score. Equal texts get equal scores. A
+    false. It may also be a table with their ids in ``id_column``, which saves a
+    join with the texts; rows with equal ids are then worked on together, so they
+    should be few. Losses are means per word in nats; ``score`` is their difference.
+    A text without words has null losses and score. Equal texts get equal scores. A
     target without texts is allowed, and an empty table gives an empty result.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    text = [F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")]
-    unseen, table = _item_terms(docs.select(*text, F.coalesce(in_target, F.lit(False)).alias("in_target")))
-    held = table.where("common").toArrow()
-    order = np.argsort(held.column("item").to_numpy())
-    terms = np.stack([held.column(c).to_numpy() for c in TERMS], axis=1)[order].reshape(-1, 2, 2)
-    terms = np.concatenate([terms, np.zeros((1, 2, 2))])
-    rarer = table.where("not common")
-    shared = docs.sparkSession.sparkContext.broadcast((unseen, held.column("item").to_numpy()[order], terms, _bitmap(rarer)))
-
-    texts = docs.select(F.col(id_column).alias("id"), *text)
-    parts = finished(
-        texts.mapInArrow(_common_part(shared), f"id {kind}, key long, n_words long, target double, background double")
+    size = finished(docs.select(F.sum(F.octet_length(text_column)))).first()[0] or 0
+    slices = size // (2 * COMMON) + 1  # in each half
+    by_id = isinstance(in_target, DataFrame)
+    place = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(slices)) * 2
+    number = place(id_column) if by_id else place(id_column, text_column)
+    half = F.xxhash64(text_column).bitwiseAND(1)
+    texts = [(number + half).alias("slice"), F.col(id_column).alias("id"), F.col(text_column).alias("text")]
+
+    inside = F.lit(False) if by_id else F.coalesce(in_target, F.lit(False))
+    ids = (in_target if by_id else docs.where("false")).select(F.col(id_column).cast(kind).alias(id_column))
+    ids = ids.select(F.explode(F.array(place(id_column), place(id_column) + 1)).alias("slice"), F.col(id_column).alias("id"))
+    counted = docs.select(*texts, inside.alias("in_target")).groupBy("slice").cogroup(ids.groupBy("slice")).applyInArrow(
+        _count_slice(2 * slices // BUCKET_SLICES + 1), BLOCKS
     )
-    of_half = lambda model: F.when(F.col("key").bitwiseAND(1) == 0, F.col(f"{model}_0")).otherwise(F.col(f"{model}_1"))
-
-    def look_up(negative: bool) -> DataFrame:
-        items = texts.select("key", "text").mapInArrow(_rarer_items(shared, negative), "key long, item long, n long")
-        found = items.join(rarer.where((F.col("item") < 0) == F.lit(negative)), "item").groupBy("key")
-        sums = found.agg(*[F.sum(F.col("n") * of_half(model)).alias(model) for model in ("target", "background")])
-        return finished(sums.select("key", F.lit(0).cast("long").alias("n_words"), "target", "background"))
+    found = finished(counted.groupBy("bucket").applyInArrow(_count_bucket, ", ".join([BLOCKS, *[f"{c} long" for c in TOTALS]])))
+    *totals, distinct = found.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in TOTALS]).first()
+    # The half that a text lies in is scored by the counts of the other one.
+    sizes = np.array(totals, dtype=float).reshape(2, 2)[::-1] + distinct + 1
 
-    # Equal texts share a key; their sums and their words grow alike, so the means stay.
-    sums = reduce(DataFrame.union, [parts.where("n_words > 0").drop("id"), look_up(False), look_up(True)]).groupBy("key").agg(
-        *[(F.sum(c) / F.sum("n_words")).alias(f"{c}_loss") for c in ("target", "background")]
-    )
-    scored = parts.select("id", "key", "n_words").join(sums, "key", "left")
-    return scored.select(
-        F.col("id").alias(id_column), "n_words", "target_loss", "background_loss",
-        (F.col("target_loss") - F.col("background_loss")).alias("score"),
+    blocks = found.drop(*TOTALS).groupBy("slice")
+    scored = docs.select(*texts).groupBy("slice").cogroup(blocks).applyInArrow(
+        _score_slice(sizes), f"id {kind}, n_words long, target_loss double, background_loss double"
     )
+    score = (F.col("target_loss") - F.col("background_loss")).alias("score")
+    return scored.select(F.col("id").alias(id_column), "n_words", "target_loss", "background_loss", score)

@@ -15,7 +15,6 @@ from statpanel.llm.bpe import decode_tokens, encode_texts, vocabulary_json
 from statpanel.llm.centroids import cluster_vectors
 from statpanel.llm.domain_score import score_domain
 from statpanel.llm.hard_negatives import mine_hard_negatives
-from statpanel.llm.keys import join_wide
 from statpanel.llm.language import fit_language_model, predict_language
 from statpanel.llm.lines import without_repeated_lines
 from statpanel.llm.main_text import extract_main_text, train_page_model
@@ -49,8 +48,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good, against all documents."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    good = _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    return score_domain(join_wide(docs, good, "doc_id", "left"), F.col("good"))
+    return score_domain(docs, _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id"))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

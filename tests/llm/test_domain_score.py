@@ -57,6 +57,16 @@ def test_empty_table_and_empty_target(spark):
     assert score_domain(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_target_may_be_a_table_of_ids_and_no_text_is_joined_for_it(spark):
+    texts = [f"a b c{k % 4} d e{k % 7}" for k in range(60)]
+    rows = [(k, text, k % 3 == 0) for k, text in enumerate(texts)] + [(None, "a b", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    ids = docs.where("good").select("doc_id").union(spark.createDataFrame([(3,), (None,), (999,)], "doc_id long"))
+    by_id, by_flag = score_domain(docs, ids), score_domain(docs, F.col("good"))
+    assert sorted(by_id.collect(), key=str) == sorted(by_flag.collect(), key=str)
+    assert "Join" not in by_id._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quality_shows_whether_or_not_a_text_is_in_the_target(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
