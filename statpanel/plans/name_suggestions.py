@@ -9,23 +9,17 @@ without comparing all names with each other.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
 
 
-@F.pandas_udf(StringType())
-def _decomposed(names: pd.Series) -> pd.Series:
-    return names.str.normalize("NFD")
-
-
 def reduced(name: str) -> Column:
     """A name's letters and digits in lower case, without accents."""
-    return F.regexp_replace(F.lower(_decomposed(name)), r"[^\p{L}\p{Nd}]", "")
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.col(name), F.lit(False))
+    return F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]", "")
 
 
 def _segment(size: Column, number: Column, shift: Column, text: str) -> Column:
