@@ -30,14 +30,16 @@ class Chains:
 def marginals(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: each item's label probabilities, and the expected number of each transition."""
     chains, labels = Chains.of(offsets), scores.shape[1]
-    local = np.exp(scores - scores.max(axis=1, keepdims=True))
+    local = scores - scores.max(axis=1, keepdims=True)
+    np.exp(local, out=local)
     move = np.exp(transitions - transitions.max())
     forward, expected = np.empty_like(local), np.zeros((labels, labels))
     for t, n in enumerate(chains.active):
         at = chains.first[:n] + t
         now = local[at] if t == 0 else (forward[at - 1] @ move) * local[at]
         forward[at] = now / now.sum(axis=1, keepdims=True)
-    result, backward = forward.copy(), np.ones((len(chains.first), labels))
+    # Going back, a step's forward values are read once and then make room for its result.
+    result, backward = forward, np.ones((len(chains.first), labels))
     for t in range(len(chains.active) - 1, 0, -1):
         n = chains.active[t]
         at = chains.first[:n] + t

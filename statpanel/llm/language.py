@@ -30,6 +30,7 @@ EDGE = 12  # n-grams come from a word's first and last 12 bytes, which are all o
 PIECE = 2 * EDGE
 CHANCES = 1 << 60
 AT_ONCE = 1 << 14
+SLICE_BYTES = 1 << 21  # steps along the chains cost the same for few texts as for many
 PASSAGE_WORDS = 40
 PASSAGES_PER_TEXT = 4
 
@@ -138,13 +139,14 @@ def _predictor(shared) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for piece in text_slices(batch, "text"):
+            for piece in text_slices(batch, "text", SLICE_BYTES):
                 words = find_pieces(piece.column("text"))
                 known = np.array([_has_letter(t) for t in piece.column("text").to_pylist()], dtype=bool)
                 names, score = np.full(piece.num_rows, UNKNOWN, dtype=object), np.zeros(piece.num_rows)
                 if model.languages and len(words.starts):
                     chance, _ = crf.marginals(_word_scores(model, words), model.transitions, words.offsets)
-                    total = np.concatenate([np.zeros((1, chance.shape[1])), np.cumsum(chance, axis=0)])
+                    total = np.zeros((len(chance) + 1, chance.shape[1]))
+                    np.cumsum(chance, axis=0, out=total[1:])
                     mean = (total[words.offsets[1:]] - total[words.offsets[:-1]]) / np.maximum(np.diff(words.offsets), 1)[:, None]
                     names[known] = np.array(model.languages, dtype=object)[mean.argmax(axis=1)][known]
                     score[known] = np.clip(mean.max(axis=1), 0, 1)[known]

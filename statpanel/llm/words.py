@@ -19,7 +19,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 WORDS_AT_ONCE = 1 << 16
 
 
@@ -50,7 +50,11 @@ def coefficients(n: int, seed: int = 0) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges of about ``max_bytes`` of text; a longer text stands alone."""
+    """Cut a batch into row ranges of about ``max_bytes`` of text; a longer text stands alone.
+
+    What is made of a slice takes many times its size, and so much memory stays with
+    a Python worker while it waits for its next task. Arrow's share is given back after each batch.
+    """
     if not batch.num_rows:
         return
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
@@ -58,6 +62,7 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [batch.num_rows]])
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
         yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(texts: pa.Array, lower: bool = False) -> Words:
